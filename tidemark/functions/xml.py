@@ -19,12 +19,15 @@ from __future__ import annotations
 
 import re
 
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.xmlrecord import read_record
+from tidemark.functions import xmlrecord
+
+# Ship the reader to executors inside the UDF itself.
+cloudpickle.register_pickle_by_value(xmlrecord)
 
 # XML white space, and the characters plain text may hold without escaping.
 _WS = r"[ \t\r\n]*"
@@ -56,28 +59,7 @@ def _slow_type(fields) -> T.StructType:
 
 def _slow_tier(root: str, fields: tuple[str, ...]):
     """Pandas UDF running the exact reader on payloads the fast tier left open."""
-
-    def read_batch(payloads: pd.Series) -> pd.DataFrame:
-        accepted, children = [], []
-        values = {f: [] for f in fields}
-        for p in payloads:
-            if p is None:
-                accepted.append(None)
-                children.append(None)
-                for f in fields:
-                    values[f].append(None)
-                continue
-            ok, vals, kids = read_record(p, root, fields)
-            accepted.append(ok)
-            children.append(kids)
-            for f in fields:
-                values[f].append(vals.get(f))
-        out = {"accepted": accepted}
-        out.update(values)
-        out["children"] = children
-        return pd.DataFrame(out)
-
-    return F.pandas_udf(read_batch, _slow_type(fields)).asNondeterministic()
+    return F.pandas_udf(xmlrecord.batch_reader(root, fields), _slow_type(fields)).asNondeterministic()
 
 
 def _decode_predefined(c: Column) -> Column:

@@ -11,8 +11,9 @@ literally, attributes ignored, white space kept. An empty element gives ''; a
 missing one gives None. The names of the root's other direct children are
 reported too, so callers can watch for schema drift.
 
-This module is plain Python (the standard expat binding) so that it can run
-inside Arrow-batched pandas UDFs on the executors.
+This module is plain Python (the standard expat binding and pandas) so that
+it can run inside Arrow-batched pandas UDFs on the executors; it is shipped
+to them by value, so executors need nothing installed.
 """
 
 from __future__ import annotations
@@ -100,3 +101,34 @@ def read_record(payload, root: str = "exampleXML", fields: tuple[str, ...] = ("p
     if not handler.seen_root:
         return False, {}, []
     return True, {f: handler.values.get(f) for f in fields}, handler.children
+
+
+def batch_reader(root: str, fields: tuple[str, ...]):
+    """A function from a pandas Series of payloads to a DataFrame of parse results.
+
+    Null inputs give all-null rows (the caller sends null for payloads it has
+    already settled).
+    """
+    import pandas as pd
+
+    def read_batch(payloads):
+        accepted, children = [], []
+        values = {f: [] for f in fields}
+        for p in payloads:
+            if p is None:
+                accepted.append(None)
+                children.append(None)
+                for f in fields:
+                    values[f].append(None)
+                continue
+            ok, vals, kids = read_record(p, root, fields)
+            accepted.append(ok)
+            children.append(kids)
+            for f in fields:
+                values[f].append(vals.get(f))
+        out = {"accepted": accepted}
+        out.update(values)
+        out["children"] = children
+        return pd.DataFrame(out)
+
+    return read_batch

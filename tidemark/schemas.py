@@ -36,6 +36,7 @@ LEDGER = T.StructType([
 METRICS = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("n_input", T.LongType()),
+    T.StructField("n_parsed", T.LongType()),
     T.StructField("n_written", T.LongType()),
     T.StructField("n_rejected", T.LongType()),
     T.StructField("write_seconds", T.DoubleType()),
