@@ -48,6 +48,28 @@ def start_at_end(spark: SparkSession, source: DataFrame, present: DataFrame, che
     return after_ends(source, ends)
 
 
+def run_batches(spark: SparkSession, source: DataFrame, fn, checkpoint: str,
+                trigger_seconds: float = LOADING_TRIGGER_SECONDS, idle_triggers: int = IDLE_TRIGGERS,
+                max_triggers: int | None = None) -> RunReport:
+    """Run ``fn(batch_df, batch_id)`` over ``source`` on a processing-time trigger until idle."""
+
+    def start():
+        return (source.writeStream.foreachBatch(fn)
+                .option("checkpointLocation", checkpoint)
+                .trigger(processingTime=f"{trigger_seconds} seconds")
+                .start())
+
+    return run_until_idle(spark, start, idle_triggers, max_triggers=max_triggers)
+
+
+def drain(source: DataFrame, fn, checkpoint: str):
+    """Run ``fn`` over everything available now (respecting the source's rate limits), then stop."""
+    query = (source.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return query
+
+
 def ingest(spark: SparkSession, source: DataFrame, out_dir: str, checkpoint: str,
            trigger_seconds: float = LOADING_TRIGGER_SECONDS, idle_triggers: int = IDLE_TRIGGERS,
            max_triggers: int | None = None, wrap=None, **options) -> RunReport:
@@ -58,14 +80,7 @@ def ingest(spark: SparkSession, source: DataFrame, out_dir: str, checkpoint: str
     """
     handler = BatchIngest(out_dir=out_dir, stream_id=stream_key(checkpoint), **options)
     fn = wrap(handler) if wrap else handler
-
-    def start():
-        return (source.writeStream.foreachBatch(fn)
-                .option("checkpointLocation", checkpoint)
-                .trigger(processingTime=f"{trigger_seconds} seconds")
-                .start())
-
-    return run_until_idle(spark, start, idle_triggers, max_triggers=max_triggers)
+    return run_batches(spark, source, fn, checkpoint, trigger_seconds, idle_triggers, max_triggers)
 
 
 def ingest_topic(spark, source, out_dir, checkpoint, **kw) -> RunReport:
