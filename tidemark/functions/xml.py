@@ -2,10 +2,9 @@
 
 ``with_record`` is the one parse used everywhere. It runs in two tiers:
 
-* a JVM-side tier (regular expressions and ``replace``, inside whole-stage
-  codegen) that settles the common shapes exactly: an optional run of white
-  space, the root, one field element holding plain text, the five predefined
-  entities or one CDATA section, or an empty root;
+* a JVM-side tier (one regular expression, inside whole-stage codegen) that
+  settles the common shape exactly: optional white space, the root and one
+  field element holding plain text;
 * an Arrow-batched pandas UDF that runs the exact expat reader
   (:mod:`tidemark.functions.xmlrecord`) on every other payload.
 
@@ -29,14 +28,13 @@ from tidemark.functions import xmlrecord
 # Ship the reader to executors inside the UDF itself.
 cloudpickle.register_pickle_by_value(xmlrecord)
 
-# XML white space, and the characters plain text may hold without escaping.
+# XML white space, and the characters plain text may hold without escaping
+# (no markup, no references, no ']' and no carriage return, which the parser
+# would normalise, and none of the control characters XML forbids).
 _WS = r"[ \t\r\n]*"
 _PLAIN_CHAR = r"[^<&\]\r\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
-_CDATA_CHAR = r"[^\]\r\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
-_ENTITY = r"&(?:amp|lt|gt|quot|apos);"
-
-# The five predefined entities, decoded in this order (ampersand last).
-_PREDEFINED = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&")]
+# Marks a payload the fast tier settled; it cannot start a well-formed document.
+_MARK = "\u0001"
 
 
 def record_type(fields=("property1",)) -> T.StructType:
@@ -62,33 +60,10 @@ def _slow_tier(root: str, fields: tuple[str, ...]):
     return F.pandas_udf(xmlrecord.batch_reader(root, fields), _slow_type(fields)).asNondeterministic()
 
 
-def _decode_predefined(c: Column) -> Column:
-    for entity, char in _PREDEFINED:
-        c = F.replace(c, F.lit(entity), F.lit(char))
-    return c
-
-
-def _fast_tier(payload: Column, root: str, fields: tuple[str, ...]):
-    """Return ``(settled, {field: value})`` for the shapes settled on the JVM."""
-    r = re.escape(root)
-    empty_root = f"^{_WS}(?:<{r}{_WS}/>|<{r}>{_WS}</{r}>){_WS}\\z"
-    if len(fields) != 1:
-        return payload.rlike(empty_root), {f: F.lit(None).cast("string") for f in fields}
-    f = re.escape(fields[0])
-    # Unrolled and possessive, so long values never recurse in the regex engine.
-    text = f"({_PLAIN_CHAR}*+(?:{_ENTITY}{_PLAIN_CHAR}*+)*+)"
-    text_form = f"^{_WS}<{r}>{_WS}<{f}>{text}</{f}>{_WS}</{r}>{_WS}\\z"
-    cdata_form = (f"^{_WS}<{r}>{_WS}<{f}><!\\[CDATA\\[({_CDATA_CHAR}*+)\\]\\]></{f}>"
-                  f"{_WS}</{r}>{_WS}\\z")
-    empty_field = f"^{_WS}<{r}>{_WS}<{f}{_WS}/>{_WS}</{r}>{_WS}\\z"
-    is_text = payload.rlike(text_form)
-    is_cdata = payload.rlike(cdata_form)
-    is_empty_field = payload.rlike(empty_field)
-    settled = is_text | is_cdata | is_empty_field | payload.rlike(empty_root)
-    value = (F.when(is_text, _decode_predefined(F.regexp_extract(payload, text_form, 1)))
-             .when(is_cdata, F.regexp_extract(payload, cdata_form, 1))
-             .when(is_empty_field, F.lit("")))
-    return settled, {fields[0]: value}
+def _fast_form(root: str, field: str) -> str:
+    """The common shape: optional white space, the root, one field element of plain text."""
+    r, f = re.escape(root), re.escape(field)
+    return f"^{_WS}<{r}>{_WS}<{f}>({_PLAIN_CHAR}*+)</{f}>{_WS}</{r}>{_WS}\\z"
 
 
 def with_record(df: DataFrame, payload: str = "value", out: str = "record",
@@ -98,28 +73,37 @@ def with_record(df: DataFrame, payload: str = "value", out: str = "record",
     ``reason`` is null for accepted payloads, ``'null_payload'`` for a null
     payload and ``'bad_xml'`` for anything else that is rejected. ``children``
     lists the root's other direct child element names (empty on the fast tier,
-    where there are none). The exact reader runs once per unsettled payload.
+    where there are none).
+
+    The fast tier is one ``regexp_replace`` pass that both recognises the
+    common shape and extracts its text (prefixed with a marker character);
+    it is kept as a column so the regular expression runs once per row. The
+    exact reader then runs once per payload the fast tier did not settle.
     """
     fields = tuple(fields)
     p = F.col(payload)
-    settled, fast_values = _fast_tier(p, root, fields)
-    hidden = f"__{out}_exact"
-    staged = df.withColumn(hidden, _slow_tier(root, fields)(F.when(p.isNotNull() & ~settled, p)))
-    slow = F.col(hidden)
+    fast_col, exact_col = f"__{out}_fast", f"__{out}_exact"
+    if len(fields) == 1:
+        fast = F.regexp_replace(p, _fast_form(root, fields[0]), _MARK + "$1")
+    else:
+        fast = F.lit(None).cast("string")
+    staged = df.withColumn(fast_col, fast)
+    settled = F.col(fast_col).startswith(_MARK) & ~p.startswith(_MARK)
+    staged = staged.withColumn(exact_col, _slow_tier(root, fields)(F.when(p.isNotNull() & ~settled, p)))
+    slow = F.col(exact_col)
     slow_ok = F.coalesce(slow["accepted"], F.lit(False))
     no_children = F.array().cast(T.ArrayType(T.StringType(), False))
     cols = [
-        F.when(p.isNull(), F.lit(False)).when(settled, F.lit(True)).otherwise(slow_ok)
-        .alias("accepted"),
+        F.when(p.isNull(), F.lit(False)).when(settled, F.lit(True)).otherwise(slow_ok).alias("accepted"),
         F.when(p.isNull(), F.lit("null_payload"))
         .when(settled | slow_ok, F.lit(None).cast("string"))
         .otherwise(F.lit("bad_xml")).alias("reason"),
     ]
     for f in fields:
-        cols.append(F.when(settled, fast_values[f]).otherwise(slow[f]).alias(f))
+        cols.append(F.when(settled, F.substring(F.col(fast_col), 2, 1 << 30)).otherwise(slow[f]).alias(f))
     cols.append(F.when(p.isNull() | settled, no_children)
                 .otherwise(F.coalesce(slow["children"], no_children)).alias("children"))
-    return staged.withColumn(out, F.struct(*cols)).drop(hidden)
+    return staged.withColumn(out, F.struct(*cols)).drop(fast_col, exact_col)
 
 
 def root_tag(payload: Column) -> Column:

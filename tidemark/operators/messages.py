@@ -15,6 +15,20 @@ from tidemark.functions.xml import with_record
 from tidemark.schemas import POSITION
 
 
+def spread_by_position(log: DataFrame, position=POSITION) -> DataFrame:
+    """Hash-partition by message position when the input has fewer partitions than cores.
+
+    Parsing is CPU work; a small archive stored as one row group would parse
+    in one task. Spreading by position lets the later deduplication reuse
+    the partitioning instead of shuffling again. Large inputs already have
+    more partitions than cores and are left alone (no extra shuffle).
+    """
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    if log.rdd.getNumPartitions() < cores:
+        return log.repartition(cores, *position)
+    return log
+
+
 def distinct_messages(log: DataFrame, position=POSITION) -> DataFrame:
     """One row per message position; repeated archive copies are identical, so any one stands.
 
@@ -32,7 +46,7 @@ def with_insert_id(df: DataFrame, name: str = "insertId") -> DataFrame:
 def parse_messages(log: DataFrame, payload: str = "value", root: str = "exampleXML",
                    fields=("property1",)) -> DataFrame:
     """Add ``record``: the parse of each payload (see :func:`tidemark.functions.xml.with_record`)."""
-    return with_record(log, payload=payload, out="record", root=root, fields=fields)
+    return with_record(spread_by_position(log), payload=payload, out="record", root=root, fields=fields)
 
 
 def accepted_messages(log: DataFrame, root: str = "exampleXML", fields=("property1",),

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.ids import insert_id
 from tidemark.functions.xml import with_record
+from tidemark.operators.messages import spread_by_position
 from tidemark.schemas import METRICS, POSITION
 from tidemark.streaming.sinks import replace_batch
 
@@ -64,7 +65,7 @@ class BatchIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = with_record(batch.select(*POSITION, "value"), out="record",
+        parsed = with_record(spread_by_position(batch.select(*POSITION, "value")), out="record",
                              root=self.root, fields=self.fields)
         parsed = parsed.select(*POSITION, "value", "record.accepted", "record.reason",
                                *[F.col(f"record.{f}").alias(f) for f in self.fields]).persist()

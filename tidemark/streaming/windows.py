@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.xml import with_record
+from tidemark.operators.messages import parse_messages
 from tidemark.schemas import POSITION
 from tidemark.streaming.sinks import replace_batch
 
@@ -28,7 +28,7 @@ _MICROS = 1_000_000
 
 def hourly_partials(messages: DataFrame) -> DataFrame:
     """Messages per topic and UTC hour, with accepted and rejected counts (distinct positions)."""
-    parsed = with_record(messages.select(*POSITION, "timestamp", "value"), out="record")
+    parsed = parse_messages(messages.select(*POSITION, "timestamp", "value"))
     slim = parsed.select(*POSITION, "timestamp", F.col("record.accepted").alias("accepted")).dropDuplicates(POSITION)
     return slim.groupBy("topic", F.window("timestamp", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_messages"), F.count_if("accepted").alias("n_accepted"),
