@@ -23,6 +23,8 @@ def spread_by_position(log: DataFrame, position=POSITION) -> DataFrame:
     the partitioning instead of shuffling again. Large inputs already have
     more partitions than cores and are left alone (no extra shuffle).
     """
+    if log.isStreaming:
+        return log
     cores = log.sparkSession.sparkContext.defaultParallelism
     if log.rdd.getNumPartitions() < cores:
         return log.repartition(cores, *position)

@@ -64,47 +64,55 @@ class BatchIngest:
         return f"{self.out_dir}/{name}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         parsed = with_record(spread_by_position(batch.select(*POSITION, "value")), out="record",
                              root=self.root, fields=self.fields)
-        parsed = parsed.select(*POSITION, "value", "record.accepted", "record.reason",
-                               *[F.col(f"record.{f}").alias(f) for f in self.fields]).persist()
+        slim = parsed.select(*POSITION, "value", "record.accepted", "record.reason",
+                             *[F.col(f"record.{f}").alias(f) for f in self.fields])
+        # One row per position, with the number of archived copies delivered.
+        if self.dedupe:
+            firsts = [F.first(c).alias(c) for c in slim.columns if c not in POSITION]
+            messages = slim.groupBy(*POSITION).agg(*firsts, F.count(F.lit(1)).alias("copies"))
+        else:
+            messages = slim.withColumn("copies", F.lit(1).cast("bigint"))
+        messages = messages.persist()
         try:
-            self._write(spark, parsed, batch_id)
+            self._write(batch.sparkSession, messages, batch_id)
         finally:
-            parsed.unpersist()
-
-    def _write(self, spark: SparkSession, parsed: DataFrame, batch_id: int) -> None:
-        if self.strict:
-            bad = parsed.where(~F.col("accepted")).select(*POSITION, "reason").first()
-            if bad is not None:
-                raise ValueError(f"rejected payload at {bad.topic} {bad.partition}-{bad.offset}: {bad.reason}")
-        messages = parsed.dropDuplicates(POSITION) if self.dedupe else parsed
-        ids = insert_id(F.col("partition"), F.col("offset")) if self.with_ids else F.lit(None).cast("string")
-        accepted = messages.where(F.col("accepted")).withColumn("insertId", ids)
-        accepted = accepted.select(*(["topic"] if self.keep_topic else []),
-                                   *[F.col(c) for c in self.columns])
-        n_written = accepted.count()
+            messages.unpersist()
+
+    def _write(self, spark: SparkSession, messages: DataFrame, batch_id: int) -> None:
+        counts = messages.agg(
+            F.coalesce(F.sum("copies"), F.lit(0)).alias("n_input"),
+            F.coalesce(F.sum(F.when(F.col("accepted"), F.col("copies"))), F.lit(0)).alias("n_parsed"),
+            F.count_if("accepted").alias("n_written"),
+            F.count_if(~F.col("accepted")).alias("n_rejected"),
+            F.first(F.when(~F.col("accepted"), F.struct(*POSITION, "reason")), ignorenulls=True).alias("bad"),
+        ).first()
+        if self.strict and counts.bad is not None:
+            bad = counts.bad
+            raise ValueError(f"rejected payload at {bad.topic} {bad.partition}-{bad.offset}: {bad.reason}")
+        ids = insert_id(F.col("partition"), F.col("offset"))
+        n_written = counts.n_written
         seconds = None
         if n_written > 0 or not self.skip_empty:
+            accepted = messages.where(F.col("accepted")).withColumn(
+                "insertId", ids if self.with_ids else F.lit(None).cast("string"))
+            accepted = accepted.select(*(["topic"] if self.keep_topic else []),
+                                       *[F.col(c) for c in self.columns])
             seconds = replace_batch(accepted, self.path("accepted"), self.stream_id, batch_id)
-        rejected = messages.where(~F.col("accepted"))
-        n_rejected = rejected.count() if (self.metrics or self.rejects) else 0
-        if self.rejects and n_rejected > 0:
-            replace_batch(rejected.select("topic", "partition", "offset",
-                                          insert_id(F.col("partition"), F.col("offset")).alias("insertId"),
-                                          "value", "reason"),
-                          self.path("rejects"), self.stream_id, batch_id)
-        if self.ledger:
-            ranges = parsed.groupBy("topic", "partition").agg(
+        if self.rejects and counts.n_rejected > 0:
+            rejected = messages.where(~F.col("accepted")).select(
+                "topic", "partition", "offset", ids.alias("insertId"), "value", "reason")
+            replace_batch(rejected, self.path("rejects"), self.stream_id, batch_id)
+        if self.ledger and counts.n_input > 0:
+            ranges = messages.groupBy("topic", "partition").agg(
                 F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
-                F.count_distinct("offset").alias("n_messages"))
+                F.count(F.lit(1)).alias("n_messages"))
             replace_batch(ranges, self.path("ledger"), self.stream_id, batch_id)
         if self.metrics:
-            counts = parsed.agg(F.count(F.lit(1)).alias("n"), F.count_if("accepted").alias("ok")).first()
             row = spark.createDataFrame(
-                [(int(batch_id), counts.n, counts.ok, n_written, n_rejected, seconds)], METRICS
-            ).drop("batch_id")
+                [(int(batch_id), counts.n_input, counts.n_parsed, n_written, counts.n_rejected, seconds)],
+                METRICS).drop("batch_id")
             replace_batch(row.coalesce(1), self.path("metrics"), self.stream_id, batch_id)
 
 

@@ -8,8 +8,9 @@ batch that brings it. Partials are combined map-side, so a hot key costs one
 partial row per task and window, and the rollup shuffles only partials.
 
 Sessions use the same idea: each batch cuts its messages into session
-fragments per key and hour, and the rollup merges fragments whose gap is at
-most the session gap. The merge is exact for any split into batches.
+fragments per key and 10-minute chunk, and the rollup merges fragments whose
+gap is at most the session gap. The merge is exact for any split into
+batches or chunks; the chunks keep a hot key's messages out of one task.
 """
 
 from __future__ import annotations
@@ -66,17 +67,17 @@ def _cut_sessions(points: DataFrame, gap_us: int, first: str, last: str, count:
     ).drop("_sid")
 
 
-def session_fragments(messages: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Session fragments of one batch per key and UTC hour: ``key, first_ts, last_ts, n_messages``.
+def session_fragments(messages: DataFrame, gap_seconds: int = 1800, chunk: str = "10 minutes") -> DataFrame:
+    """Session fragments of one batch per key and time chunk: ``key, first_ts, last_ts, n_messages``.
 
-    Cutting by hour first spreads a hot key over many tasks; the rollup joins
-    fragments across hours and batches.
+    Cutting by chunk first spreads a hot key over many tasks; the rollup joins
+    fragments across chunks and batches.
     """
     msgs = (messages.select(*POSITION, "key", "timestamp").where(F.col("key").isNotNull())
             .dropDuplicates(POSITION)
             .select("key", F.col("timestamp").alias("t"), F.lit(1).cast("bigint").alias("one"),
-                    F.date_trunc("hour", "timestamp").alias("hour")))
-    return _cut_sessions(msgs, gap_seconds * _MICROS, "t", "t", "one", ["hour"]).drop("hour")
+                    F.window("timestamp", chunk).start.alias("chunk")))
+    return _cut_sessions(msgs, gap_seconds * _MICROS, "t", "t", "one", ["chunk"]).drop("chunk")
 
 
 def session_rollup(fragments: DataFrame, gap_seconds: int = 1800) -> DataFrame:
