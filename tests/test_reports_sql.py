@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.helpers import duckdb_rows, spark_rows
-from tidemark.plans import commit_reports, file_reports, topic_reports, warehouse_reports
+from tidemark.plans import audit_reports, commit_reports, file_reports, topic_reports, warehouse_reports
 
 PAIRS = [
     (topic_reports.assign_insert_id, topic_reports.ASSIGN_INSERT_ID_SQL),
@@ -27,6 +27,7 @@ PAIRS = [
     (warehouse_reports.warehouse_daily_counts, warehouse_reports.WAREHOUSE_DAILY_COUNTS_SQL),
     (file_reports.file_inventory_by_folder, file_reports.FILE_INVENTORY_BY_FOLDER_SQL),
     (file_reports.duplicate_file_contents, file_reports.DUPLICATE_FILE_CONTENTS_SQL),
+    (audit_reports.resent_payloads, audit_reports.RESENT_PAYLOADS_SQL),
 ]
 
 

@@ -37,16 +37,6 @@ _PLAIN_CHAR = r"[^<&\]\r\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
 _MARK = "\u0001"
 
 
-def record_type(fields=("property1",)) -> T.StructType:
-    """Type of :func:`parse_record`'s result."""
-    return T.StructType(
-        [T.StructField("accepted", T.BooleanType(), False),
-         T.StructField("reason", T.StringType(), True)]
-        + [T.StructField(f, T.StringType(), True) for f in fields]
-        + [T.StructField("children", T.ArrayType(T.StringType(), False), False)]
-    )
-
-
 def _slow_type(fields) -> T.StructType:
     return T.StructType(
         [T.StructField("accepted", T.BooleanType(), True)]
@@ -106,6 +96,15 @@ def with_record(df: DataFrame, payload: str = "value", out: str = "record",
     return staged.withColumn(out, F.struct(*cols)).drop(fast_col, exact_col)
 
 
+def reject_cause(payload: Column, root: str = "exampleXML") -> Column:
+    """Why a payload is rejected, as a short code (see :func:`tidemark.functions.xmlrecord.reject_cause`).
+
+    Runs the exact reader in an Arrow-batched pandas UDF; apply it to rejected
+    rows only.
+    """
+    return F.pandas_udf(xmlrecord.cause_reader(root), T.StringType())(payload)
+
+
 def root_tag(payload: Column) -> Column:
     """Name in the payload's first start tag, or null when there is none.
 

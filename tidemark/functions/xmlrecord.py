@@ -132,3 +132,82 @@ def batch_reader(root: str, fields: tuple[str, ...]):
         return pd.DataFrame(out)
 
     return read_batch
+
+
+_NAME_START = set("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ_:")
+
+
+def reject_cause(payload, root: str = "exampleXML"):
+    """Why a payload is not an accepted record, as a short code; None when it is accepted.
+
+    Codes: ``null_payload``, ``empty``, ``byte_order_mark``, ``not_xml``,
+    ``dtd``, ``wrong_root``, ``namespaced_root``, ``multiple_roots``,
+    ``trailing_content``, ``truncated``, ``mismatched_tag``, ``bad_reference``
+    and ``malformed`` for anything else.
+    """
+    if payload is None:
+        return "null_payload"
+    if not payload.strip():
+        return "empty"
+    if payload.startswith(_BOM):
+        return "byte_order_mark"
+    if not payload.lstrip().startswith("<"):
+        return "not_xml"
+    handler = _RecordHandler(root, ())
+    parser = expat.ParserCreate(namespace_separator=_NS_SEP)
+    parser.StartDoctypeDeclHandler = handler.doctype
+    parser.ProcessingInstructionHandler = handler.pi
+    parser.StartElementHandler = handler.start
+    parser.EndElementHandler = handler.end
+    try:
+        parser.Parse(payload, True)
+    except _Reject as r:
+        reason = str(r)
+        if reason == "wrong root":
+            return "namespaced_root" if _root_name(payload, parser) == "ns" else "wrong_root"
+        return "dtd" if reason.startswith("document type") else "trailing_content"
+    except expat.ExpatError as e:
+        message = expat.errors.messages[e.code]
+        raw = payload.encode("utf-8")
+        rest = raw[parser.ErrorByteIndex:].decode("utf-8", "ignore")
+        near = raw[max(0, parser.ErrorByteIndex - 1):parser.ErrorByteIndex + 1]
+        if message == expat.errors.XML_ERROR_JUNK_AFTER_DOC_ELEMENT:
+            s = rest.lstrip()
+            return "multiple_roots" if len(s) > 1 and s[0] == "<" and s[1] in _NAME_START else "trailing_content"
+        if message == expat.errors.XML_ERROR_NO_ELEMENTS:
+            return "truncated"
+        if message == expat.errors.XML_ERROR_TAG_MISMATCH:
+            return "mismatched_tag"
+        if message == expat.errors.XML_ERROR_UNDEFINED_ENTITY or b"&" in near:
+            return "bad_reference"
+        return "malformed"
+    return None if handler.seen_root else "malformed"
+
+
+def _root_name(payload, parser):
+    # The reader rejected the first element: tell a namespaced root from another name.
+    p = expat.ParserCreate(namespace_separator=_NS_SEP)
+    names = []
+
+    def start(name, attrs):
+        names.append(name)
+        raise _Reject("stop")
+
+    p.StartElementHandler = start
+    try:
+        p.Parse(payload, True)
+    except (_Reject, expat.ExpatError):
+        pass
+    if names and _NS_SEP in names[0]:
+        return "ns"
+    return names[0] if names else None
+
+
+def cause_reader(root: str):
+    """A function from a pandas Series of payloads to a Series of reject causes."""
+    import pandas as pd
+
+    def read_causes(payloads):
+        return pd.Series([reject_cause(p, root) for p in payloads], dtype=object)
+
+    return read_causes

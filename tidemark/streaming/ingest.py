@@ -25,7 +25,6 @@ from pyspark.sql import types as T
 
 from tidemark.functions.ids import insert_id
 from tidemark.functions.xml import with_record
-from tidemark.operators.messages import spread_by_position
 from tidemark.schemas import METRICS, POSITION
 from tidemark.streaming.sinks import replace_batch
 
@@ -64,7 +63,9 @@ class BatchIngest:
         return f"{self.out_dir}/{name}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = with_record(spread_by_position(batch.select(*POSITION, "value")), out="record",
+        # A micro-batch already has one input partition per topic partition (or
+        # per file), so it is parsed where it lies, without a repartition.
+        parsed = with_record(batch.select(*POSITION, "value"), out="record",
                              root=self.root, fields=self.fields)
         slim = parsed.select(*POSITION, "value", "record.accepted", "record.reason",
                              *[F.col(f"record.{f}").alias(f) for f in self.fields])
