@@ -1,0 +1,22 @@
+"""Joining a large table with a small one without funnelling a hot key into one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a lookup table is broadcast. Tables here have one row per
+# topic partition or per consumer and partition, so they stay far below it.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``small`` for broadcast when a count proves it has at most ``max_rows`` rows.
+
+    Joins keyed by (topic, partition) would otherwise hash a large partition
+    into one task. Beyond the bound the join stays a shuffle join, where
+    adaptive execution splits skewed partitions.
+    """
+    if small.isStreaming:
+        return small
+    return F.broadcast(small) if small.count() <= max_rows else small

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import utc_date
 from tidemark.functions.xml import root_tag
+from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.messages import distinct_messages, parse_messages
 from tidemark.schemas import POSITION
 
@@ -44,19 +45,19 @@ def offset_gaps(log: DataFrame) -> DataFrame:
     """Maximal runs of offsets missing between a partition's least and greatest offset.
 
     The window is partitioned by (topic, partition) *and* a coarse offset
-    bucket, so one large partition spreads over many tasks; each bucket's
-    first offset is then compared with the previous bucket's last offset,
-    which joins the per-bucket edges (a small table) back in.
+    bucket, so one large partition spreads over many tasks. The same window
+    pass yields each bucket's first and last offset; a small table of those
+    edges finds the gaps that cross bucket boundaries. The log is read once.
     """
-    bucket = F.floor(F.col("offset") / F.lit(1 << 20))
-    offsets = log.select("topic", "partition", "offset").distinct().withColumn("bucket", bucket)
+    offsets = (log.select("topic", "partition", "offset").distinct()
+               .withColumn("bucket", F.floor(F.col("offset") / F.lit(1 << 20))))
     w = Window.partitionBy("topic", "partition", "bucket").orderBy("offset")
-    inner = (offsets.withColumn("prev", F.lag("offset").over(w))
-             .where(F.col("prev").isNotNull() & (F.col("offset") > F.col("prev") + 1))
-             .select("topic", "partition", (F.col("prev") + 1).alias("gap_from"),
-                     F.col("offset").alias("gap_until")))
-    edges = offsets.groupBy("topic", "partition", "bucket").agg(
-        F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    marked = (offsets.withColumn("prev", F.lag("offset").over(w))
+              .withColumn("hi", F.max("offset").over(Window.partitionBy("topic", "partition", "bucket"))))
+    inner = (marked.where(F.col("prev").isNotNull() & (F.col("offset") > F.col("prev") + 1))
+             .select("topic", "partition", (F.col("prev") + 1).alias("gap_from"), F.col("offset").alias("gap_until")))
+    edges = marked.where(F.col("prev").isNull()).select("topic", "partition", "bucket",
+                                                        F.col("offset").alias("lo"), "hi")
     we = Window.partitionBy("topic", "partition").orderBy("bucket")
     across = (edges.withColumn("prev_hi", F.lag("hi").over(we))
               .where(F.col("prev_hi").isNotNull() & (F.col("lo") > F.col("prev_hi") + 1))
@@ -69,20 +70,20 @@ def offset_gaps(log: DataFrame) -> DataFrame:
 def late_messages(log: DataFrame, tolerance_seconds: int = 3600) -> DataFrame:
     """Messages more than ``tolerance_seconds`` older than the newest earlier message of their partition.
 
-    The running maximum is computed per (topic, partition, offset bucket) and
-    the maximum of all earlier buckets is carried in from a small per-bucket
-    table, so a big partition is not one task.
+    The running maximum is computed per (topic, partition, offset bucket), so
+    a big partition is not one task. The maximum of all earlier buckets comes
+    from a per-bucket table built by a map-side-combined aggregation (no sort)
+    and broadcast once its size is checked.
     """
     msgs = log.select("topic", "partition", "offset", "timestamp").dropDuplicates(POSITION)
     msgs = msgs.withColumn("bucket", F.floor(F.col("offset") / F.lit(1 << 18)))
-    w = (Window.partitionBy("topic", "partition", "bucket").orderBy("offset")
-         .rowsBetween(Window.unboundedPreceding, -1))
+    key = ["topic", "partition", "bucket"]
+    w = Window.partitionBy(*key).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     in_bucket = msgs.withColumn("max_in_bucket", F.max("timestamp").over(w))
-    bucket_max = msgs.groupBy("topic", "partition", "bucket").agg(F.max("timestamp").alias("bmax"))
-    wb = (Window.partitionBy("topic", "partition").orderBy("bucket")
-          .rowsBetween(Window.unboundedPreceding, -1))
+    bucket_max = msgs.groupBy(*key).agg(F.max("timestamp").alias("bmax"))
+    wb = Window.partitionBy("topic", "partition").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = bucket_max.withColumn("max_before", F.max("bmax").over(wb)).drop("bmax")
-    joined = in_bucket.join(carried, ["topic", "partition", "bucket"], "left")
+    joined = in_bucket.join(broadcast_if_small(carried), key, "left")
     max_earlier = F.greatest(F.col("max_in_bucket"), F.col("max_before"))
     lateness = (F.unix_micros(max_earlier) - F.unix_micros(F.col("timestamp"))) / F.lit(1e6)
     return (joined.withColumn("max_earlier", max_earlier)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.ids import id_offset, id_partition
 from tidemark.functions.times import utc_date
+from tidemark.operators.joins import broadcast_if_small
 
 COLUMNS = ["insert_id", "property1", "ingest_date", "batch_id", "load_id", "loaded_at"]
 
@@ -72,7 +73,7 @@ def skipped_messages(table: DataFrame, accepted: DataFrame) -> DataFrame:
               .where(F.col("partition").isNotNull())
               .groupBy("partition").agg(F.max("offset").alias("max_loaded")))
     missing = accepted.join(ids.withColumnRenamed("insert_id", "insertId"), "insertId", "left_anti")
-    return (missing.join(loaded, "partition")
+    return (missing.join(broadcast_if_small(loaded), "partition")
             .where(F.col("offset") < F.col("max_loaded"))
             .select("insertId", "partition", "offset", "property1"))
 
