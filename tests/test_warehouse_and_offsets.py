@@ -83,3 +83,14 @@ def test_positions_and_rewinds(spark):
     assert pos == {0: (12, 3), 1: (3, 2)}
     back = {(r.partition, r.commit_id): (r.prev_offset, r.start_offset) for r in rewinds(commits).collect()}
     assert back == {(1, 2): (5, 3)}
+
+
+def test_merge_into_a_table_twice_adds_once(spark, scratch):
+    path = f"{scratch}/table"
+    warehouse.append_into(path, _table(spark, [_row("0-1", "a"), _row(None, "z")]))
+    acc = spark.createDataFrame([("0-1", "b"), ("0-2", "c")], "insertId string, property1 string")
+    rows = warehouse.new_rows(acc, "merge", 0)
+    assert warehouse.merge_into(spark, path, rows) == 1
+    assert warehouse.merge_into(spark, path, rows) == 0
+    got = sorted((r.insert_id or "", r.property1) for r in spark.read.parquet(path).collect())
+    assert got == [("", "z"), ("0-1", "a"), ("0-2", "c")]

@@ -7,7 +7,7 @@ shuffle joins on both sides: neither the log nor the table is small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.ids import id_offset, id_partition
@@ -47,6 +47,30 @@ def append(table: DataFrame, rows: DataFrame) -> DataFrame:
     return table.select(*COLUMNS).unionByName(rows.select(*COLUMNS))
 
 
+def merge_into(spark: SparkSession, table_path: str, rows: DataFrame, fmt: str = "parquet") -> int:
+    """Append to the table at ``table_path`` only the ``rows`` whose ``insert_id`` it does not hold.
+
+    Reads just the table's id column (pruned at the scan), anti-joins, and
+    appends new files partitioned by ``ingest_date``; existing rows are never
+    rewritten, so running it again adds nothing. Returns the rows added.
+    """
+    held = (spark.read.format(fmt).load(table_path).select("insert_id")
+            .where(F.col("insert_id").isNotNull()).distinct())
+    fresh = rows.select(*COLUMNS).join(held, "insert_id", "left_anti").persist()
+    try:
+        n = fresh.count()
+        if n:
+            fresh.write.format(fmt).mode("append").partitionBy("ingest_date").save(table_path)
+        return n
+    finally:
+        fresh.unpersist()
+
+
+def append_into(table_path: str, rows: DataFrame, fmt: str = "parquet") -> None:
+    """Append ``rows`` to the table at ``table_path`` as they are."""
+    rows.select(*COLUMNS).write.format(fmt).mode("append").partitionBy("ingest_date").save(table_path)
+
+
 def merge_new(table: DataFrame, rows: DataFrame) -> DataFrame:
     """The table plus the ``rows`` whose ``insert_id`` it does not hold yet; nothing is overwritten."""
     held = table.select("insert_id").where(F.col("insert_id").isNotNull())

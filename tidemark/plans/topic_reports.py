@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import messages, topic_log
 from tidemark.plans.tables import table
 from tidemark.schemas import POSITION
+from tidemark.session import new_work_dir
 from tidemark.sources.topics import from_vector
 
 INBOUND = "xml-inbound"
@@ -164,9 +165,16 @@ def parse_xml_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.accepted_messages(_log(spark, data_dir))
 
 
-def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct rejected messages of all topics: position, ``insertId``, payload and reason."""
-    return messages.rejected_messages(_log(spark, data_dir))
+def rejected_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct rejected messages of all topics: position, ``insertId``, payload and reason.
+
+    The rejects are written as their own table (partitioned by topic) under
+    ``out_dir`` or a fresh folder, and returned as read back.
+    """
+    rejects = messages.rejected_messages(_log(spark, data_dir))
+    out = out_dir or new_work_dir(spark, "rejected_records")
+    rejects.write.mode("overwrite").partitionBy("topic").parquet(out)
+    return spark.read.parquet(out).select(*POSITION, "insertId", "value", "reason")
 
 
 def parse_xml_keyed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.ids import insert_id
 from tidemark.functions.xml import with_record
+from tidemark.operators.shape import conform
 from tidemark.schemas import METRICS, POSITION
 from tidemark.streaming.sinks import replace_batch
 
@@ -43,6 +44,8 @@ class BatchIngest:
     ``ledger``, ``metrics``, ``rejects``  which side outputs to keep.
     ``dedupe``       one row per message position (archive copies count once).
     ``keep_topic``   also write the topic, for tables fed by several topics.
+    ``schema``       the declared output table; accepted rows are conformed to
+                     its columns, order and types (overrides ``columns``).
     """
 
     out_dir: str
@@ -58,6 +61,7 @@ class BatchIngest:
     rejects: bool = True
     dedupe: bool = True
     keep_topic: bool = False
+    schema: T.StructType | None = None
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
@@ -98,8 +102,12 @@ class BatchIngest:
         if n_written > 0 or not self.skip_empty:
             accepted = messages.where(F.col("accepted")).withColumn(
                 "insertId", ids if self.with_ids else F.lit(None).cast("string"))
-            accepted = accepted.select(*(["topic"] if self.keep_topic else []),
-                                       *[F.col(c) for c in self.columns])
+            if self.schema is not None:
+                topic = [T.StructField("topic", T.StringType())] if self.keep_topic else []
+                accepted = conform(accepted, T.StructType(topic + list(self.schema.fields)))
+            else:
+                accepted = accepted.select(*(["topic"] if self.keep_topic else []),
+                                           *[F.col(c) for c in self.columns])
             seconds = replace_batch(accepted, self.path("accepted"), self.stream_id, batch_id)
         if self.rejects and counts.n_rejected > 0:
             rejected = messages.where(~F.col("accepted")).select(
