@@ -99,6 +99,29 @@ def load_topic_table(spark, source, out_dir, checkpoint, **kw) -> RunReport:
                   ledger=False, rejects=False, skip_empty=False, **kw)
 
 
+def count_topic(spark, source, out_dir, checkpoint, strict: bool = True,
+                trigger_seconds: float = COUNTING_TRIGGER_SECONDS, **kw) -> RunReport:
+    """Count each micro-batch of a topic (raw rows, parsed records, per partition), zeros included.
+
+    With ``strict`` a rejected payload fails the run.
+    """
+    from tidemark.streaming.capture import BatchCount
+    fn = BatchCount(out_dir, stream_key(checkpoint), parse=True, strict=strict)
+    return run_batches(spark, source, fn, checkpoint, trigger_seconds, **kw)
+
+
+def count_file_stream(source, out_dir, checkpoint):
+    """Count the files of each micro-batch of a whole-file stream without parsing them; drains and stops."""
+    from tidemark.streaming.files import BatchFileCount
+    return drain(source, BatchFileCount(out_dir, stream_key(checkpoint)), checkpoint)
+
+
+def ingest_files(source, out_dir, checkpoint):
+    """Load a whole-file stream tolerantly: accepted files and rejects; drains and stops."""
+    from tidemark.streaming.files import BatchFileIngest
+    return drain(source, BatchFileIngest(out_dir, stream_key(checkpoint)), checkpoint)
+
+
 def accepted_table(spark: SparkSession, out_dir: str, columns=("property1", "insertId")) -> DataFrame:
     """The accepted rows a loading job wrote, in declared column order."""
     return spark.read.parquet(f"{out_dir}/accepted").select(*[F.col(c) for c in columns])
