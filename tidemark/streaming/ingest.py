@@ -17,6 +17,7 @@ out the same however often batches are repeated.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,7 +99,7 @@ class BatchIngest:
             raise ValueError(f"rejected payload at {bad.topic} {bad.partition}-{bad.offset}: {bad.reason}")
         ids = insert_id(F.col("partition"), F.col("offset"))
         n_written = counts.n_written
-        seconds = None
+        writes = {}
         if n_written > 0 or not self.skip_empty:
             accepted = messages.where(F.col("accepted")).withColumn(
                 "insertId", ids if self.with_ids else F.lit(None).cast("string"))
@@ -108,20 +109,23 @@ class BatchIngest:
             else:
                 accepted = accepted.select(*(["topic"] if self.keep_topic else []),
                                            *[F.col(c) for c in self.columns])
-            seconds = replace_batch(accepted, self.path("accepted"), self.stream_id, batch_id)
+            writes["accepted"] = accepted
         if self.rejects and counts.n_rejected > 0:
-            rejected = messages.where(~F.col("accepted")).select(
+            writes["rejects"] = messages.where(~F.col("accepted")).select(
                 "topic", "partition", "offset", ids.alias("insertId"), "value", "reason")
-            replace_batch(rejected, self.path("rejects"), self.stream_id, batch_id)
         if self.ledger and counts.n_input > 0:
-            ranges = messages.groupBy("topic", "partition").agg(
+            writes["ledger"] = messages.groupBy("topic", "partition").agg(
                 F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
                 F.count(F.lit(1)).alias("n_messages"))
-            replace_batch(ranges, self.path("ledger"), self.stream_id, batch_id)
+        # The outputs are independent reads of the persisted batch: write them side by side.
+        with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+            futures = {name: pool.submit(replace_batch, df, self.path(name), self.stream_id, batch_id)
+                       for name, df in writes.items()}
+            seconds = {name: f.result() for name, f in futures.items()}
         if self.metrics:
             row = spark.createDataFrame(
-                [(int(batch_id), counts.n_input, counts.n_parsed, n_written, counts.n_rejected, seconds)],
-                METRICS).drop("batch_id")
+                [(int(batch_id), counts.n_input, counts.n_parsed, n_written, counts.n_rejected,
+                  seconds.get("accepted"))], METRICS).drop("batch_id")
             replace_batch(row.coalesce(1), self.path("metrics"), self.stream_id, batch_id)
 
 
