@@ -19,9 +19,9 @@ def spread_by_position(log: DataFrame, position=POSITION) -> DataFrame:
     """Hash-partition by message position when the input has fewer partitions than cores.
 
     Parsing is CPU work; a small archive stored as one row group would parse
-    in one task. Spreading by position lets the later deduplication reuse
-    the partitioning instead of shuffling again. Large inputs already have
-    more partitions than cores and are left alone (no extra shuffle).
+    in one task. Large inputs already have more partitions than cores and are
+    left alone, so at scale this adds no shuffle: the parse runs where the
+    scan put the rows and only parsed columns are shuffled for deduplication.
     """
     if log.isStreaming:
         return log

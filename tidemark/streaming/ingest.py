@@ -30,9 +30,6 @@ from tidemark.operators.shape import conform
 from tidemark.schemas import METRICS, POSITION
 from tidemark.streaming.sinks import replace_batch
 
-OUTPUTS = ("accepted", "rejects", "ledger", "metrics")
-
-
 @dataclass
 class BatchIngest:
     """Parse, route and write one micro-batch of envelopes.
@@ -69,7 +66,7 @@ class BatchIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # A micro-batch already has one input partition per topic partition (or
-        # per file), so it is parsed where it lies, without a repartition.
+        # per file split), so it is parsed where it lies, without a repartition.
         parsed = with_record(batch.select(*POSITION, "value"), out="record",
                              root=self.root, fields=self.fields)
         slim = parsed.select(*POSITION, "value", "record.accepted", "record.reason",
@@ -116,7 +113,7 @@ class BatchIngest:
         if self.ledger and counts.n_input > 0:
             writes["ledger"] = messages.groupBy("topic", "partition").agg(
                 F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
-                F.count(F.lit(1)).alias("n_messages"))
+                F.count_distinct("offset").alias("n_messages"))
         # The outputs are independent reads of the persisted batch: write them side by side.
         with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
             futures = {name: pool.submit(replace_batch, df, self.path(name), self.stream_id, batch_id)
