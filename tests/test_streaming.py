@@ -141,3 +141,15 @@ def test_partials_rollup_matches_one_pass(spark):
     assert sessions == [("k1", 20)] + [("k2", 1)] * 5
     hourly = windows.hourly_rollup(windows.hourly_partials(df))
     assert hourly.agg(F.sum("n_messages")).first()[0] == 25
+
+
+def test_output_does_not_depend_on_batching(spark, scratch):
+    msgs = [_msg(p, o, GOOD.format(f"{p}.{o}") if o % 3 else "bad") for p in range(3) for o in range(9)]
+    msgs += msgs[:4]  # archived copies
+    _add_batch(spark, f"{scratch}/one/in", "all", msgs, 0)
+    for i in range(3):
+        _add_batch(spark, f"{scratch}/three/in", f"b{i}", [m for m in msgs if m[4] // 3 == i], i)
+    _ingest(spark, f"{scratch}/one")
+    _ingest(spark, f"{scratch}/three")
+    assert _table(spark, f"{scratch}/one") == _table(spark, f"{scratch}/three")
+    assert len(_table(spark, f"{scratch}/one")) == 18
