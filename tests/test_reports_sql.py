@@ -22,6 +22,7 @@ PAIRS = [
     (commit_reports.resume_vector_text, commit_reports.RESUME_VECTOR_TEXT_SQL),
     (commit_reports.offset_rewinds, commit_reports.OFFSET_REWINDS_SQL),
     (commit_reports.consumer_lag, commit_reports.CONSUMER_LAG_SQL),
+    (commit_reports.declared_schema_fields, commit_reports.DECLARED_SCHEMA_FIELDS_SQL),
     (warehouse_reports.dedupe_insert_id, warehouse_reports.DEDUPE_INSERT_ID_SQL),
     (warehouse_reports.warehouse_replay_audit, warehouse_reports.WAREHOUSE_REPLAY_AUDIT_SQL),
     (warehouse_reports.warehouse_daily_counts, warehouse_reports.WAREHOUSE_DAILY_COUNTS_SQL),
