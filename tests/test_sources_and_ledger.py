@@ -30,10 +30,9 @@ def test_start_positions_on_an_archive(spark):
     assert got == [(0, 100), (0, 101), (3, 0)]
     positions = spark.createDataFrame([("t", 2, 5)], "topic string, partition int, start_offset long")
     assert sorted((r.partition, r.offset) for r in from_positions(log, positions).collect()) == [(2, 9)]
-    present = log.where(F.col("offset") < 100)
-    later = _log(spark, [(0, 101), (0, 50), (4, 1)])
-    got = sorted((r.partition, r.offset) for r in after_ends(later, end_offsets(present)).collect())
-    assert got == [(0, 101), (4, 1)]
+    later = _log(spark, [(0, 101), (0, 102), (1, 8), (4, 1)])
+    got = sorted((r.partition, r.offset) for r in after_ends(later, end_offsets(log)).collect())
+    assert got == [(0, 102), (1, 8), (4, 1)]
 
 
 def test_resume_from_ledger_keeps_quiet_partitions(spark):
