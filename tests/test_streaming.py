@@ -5,6 +5,7 @@ import os
 import threading
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.schemas import ENVELOPE
@@ -153,3 +154,18 @@ def test_output_does_not_depend_on_batching(spark, scratch):
     _ingest(spark, f"{scratch}/three")
     assert _table(spark, f"{scratch}/one") == _table(spark, f"{scratch}/three")
     assert len(_table(spark, f"{scratch}/one")) == 18
+
+
+@pytest.mark.parametrize("chunk", ["1 minute", "10 minutes", "1 day"])
+def test_windows_over_the_log_match_sql(spark, data_root, chunk):
+    from tests.helpers import duckdb_rows, spark_rows
+    from tidemark.plans.tables import table
+    from tidemark.streaming import windows
+    data_dir = os.path.join(data_root, "sf0.01")
+    log = table(spark, data_dir, "topic_log")
+    inbound = log.where(F.col("topic") == "xml-inbound")
+    sessions = windows.session_rollup(windows.session_fragments(inbound, chunk=chunk))
+    assert spark_rows(sessions) == duckdb_rows(data_dir, windows.SESSIONS_SQL)
+    if chunk == "1 day":
+        sliding = windows.sliding_rollup(windows.sliding_partials(log))
+        assert spark_rows(sliding) == duckdb_rows(data_dir, windows.SLIDING_COUNTS_SQL)

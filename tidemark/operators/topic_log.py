@@ -41,7 +41,7 @@ def offset_ranges(log: DataFrame) -> DataFrame:
         F.max("tmax").alias("max_timestamp"))
 
 
-def offset_gaps(log: DataFrame) -> DataFrame:
+def offset_gaps(log: DataFrame, bucket_size: int = 1 << 20) -> DataFrame:
     """Maximal runs of offsets missing between a partition's least and greatest offset.
 
     The window is partitioned by (topic, partition) *and* a coarse offset
@@ -50,7 +50,7 @@ def offset_gaps(log: DataFrame) -> DataFrame:
     edges finds the gaps that cross bucket boundaries. The log is read once.
     """
     offsets = (log.select("topic", "partition", "offset").distinct()
-               .withColumn("bucket", F.floor(F.col("offset") / F.lit(1 << 20))))
+               .withColumn("bucket", F.floor(F.col("offset") / F.lit(bucket_size))))
     w = Window.partitionBy("topic", "partition", "bucket").orderBy("offset")
     marked = (offsets.withColumn("prev", F.lag("offset").over(w))
               .withColumn("hi", F.max("offset").over(Window.partitionBy("topic", "partition", "bucket"))))
@@ -67,7 +67,7 @@ def offset_gaps(log: DataFrame) -> DataFrame:
             .withColumn("n_missing", F.col("gap_until") - F.col("gap_from")))
 
 
-def late_messages(log: DataFrame, tolerance_seconds: int = 3600) -> DataFrame:
+def late_messages(log: DataFrame, tolerance_seconds: int = 3600, bucket_size: int = 1 << 18) -> DataFrame:
     """Messages more than ``tolerance_seconds`` older than the newest earlier message of their partition.
 
     The running maximum is computed per (topic, partition, offset bucket), so
@@ -76,7 +76,7 @@ def late_messages(log: DataFrame, tolerance_seconds: int = 3600) -> DataFrame:
     and broadcast once its size is checked.
     """
     msgs = log.select("topic", "partition", "offset", "timestamp").dropDuplicates(POSITION)
-    msgs = msgs.withColumn("bucket", F.floor(F.col("offset") / F.lit(1 << 18)))
+    msgs = msgs.withColumn("bucket", F.floor(F.col("offset") / F.lit(bucket_size)))
     key = ["topic", "partition", "bucket"]
     w = Window.partitionBy(*key).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     in_bucket = msgs.withColumn("max_in_bucket", F.max("timestamp").over(w))

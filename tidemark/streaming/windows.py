@@ -98,3 +98,29 @@ class BatchPartials:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         replace_batch(self.partials(batch), f"{self.out_dir}/partials", self.stream_id, batch_id)
+
+
+# Counts of distinct messages per non-null key in 10-minute windows sliding by 5 minutes,
+# over all topics of the log.
+SLIDING_COUNTS_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", key, "timestamp" FROM topic_log WHERE key IS NOT NULL),
+w AS (SELECT key, time_bucket(INTERVAL 5 MINUTE, "timestamp") - INTERVAL (k * 5) MINUTE AS window_start
+      FROM m, (VALUES (0), (1)) AS v(k))
+SELECT key, window_start, window_start + INTERVAL 10 MINUTE AS window_end, count(*) AS n_messages
+FROM w GROUP BY key, window_start
+"""
+
+# Sessions of the inbound topic: a key's messages in timestamp order, cut where two
+# consecutive ones are more than 30 minutes apart.
+SESSIONS_SQL = """
+WITH m AS (SELECT DISTINCT "partition", "offset", key, "timestamp" FROM topic_log
+           WHERE topic = 'xml-inbound' AND key IS NOT NULL),
+o AS (SELECT *, lag("timestamp") OVER (PARTITION BY key ORDER BY "timestamp", "partition", "offset") AS prev FROM m),
+l AS (SELECT *, CASE WHEN prev IS NULL OR epoch_us("timestamp") - epoch_us(prev) > 1800000000
+                     THEN 1 ELSE 0 END AS new_session FROM o),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY key ORDER BY "timestamp", "partition", "offset"
+                                       ROWS UNBOUNDED PRECEDING) AS sid FROM l)
+SELECT key, min("timestamp") AS session_start, max("timestamp") + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS n_messages
+FROM s GROUP BY key, sid
+"""
