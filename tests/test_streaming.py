@@ -169,3 +169,27 @@ def test_windows_over_the_log_match_sql(spark, data_root, chunk):
     if chunk == "1 day":
         sliding = windows.sliding_rollup(windows.sliding_partials(log))
         assert spark_rows(sliding) == duckdb_rows(data_dir, windows.SLIDING_COUNTS_SQL)
+
+
+def test_idle_from_the_start_stops_on_second_trigger(spark, scratch):
+    os.makedirs(_local(f"{scratch}/in"), exist_ok=True)
+    report = _ingest(spark, scratch)
+    assert report.stopped_idle and report.triggers == 2 and report.input_rows == [0, 0]
+
+
+def test_raw_file_count_counts_what_strict_count_rejects(spark, scratch):
+    from tidemark.operators.files import count_documents
+    from tidemark.sources.files import scan_whole_files, stream_whole_files
+    root = _local(f"{scratch}/files")
+    os.makedirs(root, exist_ok=True)
+    for i, text in enumerate([GOOD.format(1), GOOD.format(2), GOOD.format(3), "<exampleXML><property1>"]):
+        with open(os.path.join(root, f"f{i}.xml"), "w") as fh:
+            fh.write(text)
+    jobs.count_file_stream(stream_whole_files(spark, f"{scratch}/files"), f"{scratch}/out", f"{scratch}/ck")
+    counts = read_output(spark, f"{scratch}/out", "counts").agg(F.sum("n_files")).first()[0]
+    assert counts == 4
+    try:
+        count_documents(scan_whole_files(spark, f"{scratch}/files")).collect()
+        raise AssertionError("the strict count must fail on the malformed file")
+    except Exception as e:
+        assert "rejected document" in str(e)
