@@ -6,7 +6,7 @@ file index skips names starting with '_' or '.', and the visibility rule is
 applied again explicitly so the result never depends on that.
 
 Spark's file sources never produce rows for zero-length files, so the batch
-scan adds them from a directory listing with ``value = ''``.
+scan adds them from the file index's listing with ``value = ''``.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.operators.files import is_visible
 
@@ -32,36 +31,35 @@ def _binary_reader(spark: SparkSession, stream: bool = False):
     return reader.format("binaryFile").option("recursiveFileLookup", "true")
 
 
-def empty_files(spark: SparkSession, directory: str) -> DataFrame:
-    """Zero-length files under ``directory`` (``path`` relative, ``modified_at``), from a listing."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(directory)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(root, True)
-    rows = []
-    while it.hasNext():
-        st = it.next()
-        if st.getLen() == 0:
-            rows.append((st.getPath().toString(), st.getModificationTime()))
-    schema = T.StructType([T.StructField("abs_path", T.StringType()),
-                           T.StructField("mtime_ms", T.LongType())])
-    listed = spark.createDataFrame(rows, schema)
-    return listed.select(_relative(F.col("abs_path"), directory).alias("path"),
-                         F.timestamp_millis("mtime_ms").alias("modified_at"))
+def empty_files(spark: SparkSession, directory: str, raw: DataFrame | None = None) -> DataFrame:
+    """Zero-length files under ``directory`` (``path`` relative).
+
+    Spark's file index lists every file, empty ones included, but its scans
+    skip empty files; the difference is found with an anti-join on paths that
+    reads no file contents.
+    """
+    raw = raw if raw is not None else _binary_reader(spark).load(directory)
+    listed = spark.createDataFrame([(p,) for p in raw.inputFiles()], "abs_path string")
+    # The index and the scan spell URIs differently: compare paths relative to the directory.
+    listed = listed.select(_relative(F.col("abs_path"), directory).alias("path"))
+    scanned = raw.select(_relative(F.col("path"), directory).alias("path"))
+    return listed.join(scanned, "path", "left_anti")
 
 
 def scan_whole_files(spark: SparkSession, directory: str, with_meta: bool = False) -> DataFrame:
     """One row per visible file under ``directory``: ``path`` (relative) and ``value`` (whole text).
 
-    With ``with_meta`` the rows also carry ``length`` (bytes) and ``modified_at``.
+    With ``with_meta`` the rows also carry ``length`` (bytes) and ``modified_at``
+    (null for empty files).
     Works for any Hadoop file system URI (``file://``, object stores).
     """
     raw = _binary_reader(spark).load(directory)
     files = raw.select(_relative(F.col("path"), directory).alias("path"),
                        F.decode(F.col("content"), "UTF-8").alias("value"),
                        F.col("length"), F.col("modificationTime").alias("modified_at"))
-    empties = empty_files(spark, directory).select(
-        "path", F.lit("").alias("value"), F.lit(0).cast("bigint").alias("length"), "modified_at")
+    empties = empty_files(spark, directory, raw).select(
+        "path", F.lit("").alias("value"), F.lit(0).cast("bigint").alias("length"),
+        F.lit(None).cast("timestamp").alias("modified_at"))
     out = files.unionByName(empties).where(is_visible(F.col("path")))
     return out if with_meta else out.select("path", "value")
 
