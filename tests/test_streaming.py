@@ -179,15 +179,23 @@ def test_idle_from_the_start_stops_on_second_trigger(spark, scratch):
 
 def test_raw_file_count_counts_what_strict_count_rejects(spark, scratch):
     from tidemark.operators.files import count_documents
-    from tidemark.sources.files import scan_whole_files, stream_whole_files
+    from tidemark.sources.files import scan_whole_files
+    from tidemark.streaming.files import file_rejects, files_per_day
     root = _local(f"{scratch}/files")
     os.makedirs(root, exist_ok=True)
-    for i, text in enumerate([GOOD.format(1), GOOD.format(2), GOOD.format(3), "<exampleXML><property1>"]):
+    for i, text in enumerate([GOOD.format(1), GOOD.format(2), GOOD.format(3), "<exampleXML><property1>", ""]):
         with open(os.path.join(root, f"f{i}.xml"), "w") as fh:
             fh.write(text)
-    jobs.count_file_stream(stream_whole_files(spark, f"{scratch}/files"), f"{scratch}/out", f"{scratch}/ck")
-    counts = read_output(spark, f"{scratch}/out", "counts").agg(F.sum("n_files")).first()[0]
-    assert counts == 4
+    assert jobs.count_file_stream(spark, f"{scratch}/files", f"{scratch}/out", f"{scratch}/ck") == 1
+    assert files_per_day(spark, f"{scratch}/out").agg(F.sum("n_files")).first()[0] == 5
+    # A rerun with nothing new records nothing twice.
+    assert jobs.count_file_stream(spark, f"{scratch}/files", f"{scratch}/out", f"{scratch}/ck") == 0
+    assert files_per_day(spark, f"{scratch}/out").agg(F.sum("n_files")).first()[0] == 5
+    jobs.ingest_files(spark, f"{scratch}/files", f"{scratch}/load", f"{scratch}/ck2")
+    jobs.ingest_files(spark, f"{scratch}/files", f"{scratch}/load", f"{scratch}/ck2")
+    rejects = sorted((r.path, r.reason) for r in file_rejects(spark, f"{scratch}/load").collect())
+    assert rejects == [("f3.xml", "bad_xml"), ("f4.xml", "empty_file")]
+    assert read_output(spark, f"{scratch}/load", "accepted").count() == 3
     try:
         count_documents(scan_whole_files(spark, f"{scratch}/files")).collect()
         raise AssertionError("the strict count must fail on the malformed file")

@@ -32,7 +32,7 @@ def _binary_reader(spark: SparkSession, stream: bool = False):
 
 
 def empty_files(spark: SparkSession, directory: str, raw: DataFrame | None = None) -> DataFrame:
-    """Zero-length files under ``directory`` (``path`` relative).
+    """Visible zero-length files under ``directory`` (``path`` relative).
 
     Spark's file index lists every file, empty ones included, but its scans
     skip empty files; the difference is found with an anti-join on paths that
@@ -46,6 +46,17 @@ def empty_files(spark: SparkSession, directory: str, raw: DataFrame | None = Non
     return listed.join(scanned, "path", "left_anti")
 
 
+def modification_times(spark: SparkSession, directory: str, paths: list[str]) -> list[tuple[str, int]]:
+    """``(path, modification time in ms)`` of the given files under ``directory`` (a short list)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for rel in paths:
+        p = jvm.org.apache.hadoop.fs.Path(f"{directory.rstrip('/')}/{rel}")
+        out.append((rel, p.getFileSystem(conf).getFileStatus(p).getModificationTime()))
+    return out
+
+
 def scan_whole_files(spark: SparkSession, directory: str, with_meta: bool = False) -> DataFrame:
     """One row per visible file under ``directory``: ``path`` (relative) and ``value`` (whole text).
 

@@ -110,16 +110,40 @@ def count_topic(spark, source, out_dir, checkpoint, strict: bool = True,
     return run_batches(spark, source, fn, checkpoint, trigger_seconds, **kw)
 
 
-def count_file_stream(source, out_dir, checkpoint):
-    """Count the files of each micro-batch of a whole-file stream without parsing them; drains and stops."""
-    from tidemark.streaming.files import BatchFileCount
-    return drain(source, BatchFileCount(out_dir, stream_key(checkpoint)), checkpoint)
+def count_file_stream(spark, directory, out_dir, checkpoint) -> int:
+    """Count the files arriving under ``directory`` per micro-batch, without parsing; drains and stops.
+
+    Empty files, which the stream cannot deliver, are recorded after the
+    drain; returns how many new ones there were.
+    """
+    from tidemark.sources.files import stream_whole_files
+    from tidemark.streaming.files import BatchFileCount, record_empty_files
+    drain(stream_whole_files(spark, directory), BatchFileCount(out_dir, stream_key(checkpoint)), checkpoint)
+    return record_empty_files(spark, directory, out_dir)
+
+
+def capture_files(spark, directory, out_dir, checkpoint) -> int:
+    """Deliver each visible file under ``directory`` once (``path``, ``value``); drains and stops.
+
+    Empty files are recorded after the drain (see :func:`count_file_stream`).
+    """
+    from tidemark.sources.files import stream_whole_files
+    from tidemark.streaming.capture import BatchCapture
+    from tidemark.streaming.files import record_empty_files
+    drain(stream_whole_files(spark, directory), BatchCapture(out_dir, stream_key(checkpoint), ("path", "value")),
+          checkpoint)
+    return record_empty_files(spark, directory, out_dir)
 
 
-def ingest_files(source, out_dir, checkpoint):
-    """Load a whole-file stream tolerantly: accepted files and rejects; drains and stops."""
-    from tidemark.streaming.files import BatchFileIngest
-    return drain(source, BatchFileIngest(out_dir, stream_key(checkpoint)), checkpoint)
+def ingest_files(spark, directory, out_dir, checkpoint) -> int:
+    """Load the files arriving under ``directory`` tolerantly: accepted files and rejects; drains and stops.
+
+    Empty files are recorded after the drain and count as rejects (reason ``empty_file``).
+    """
+    from tidemark.sources.files import stream_whole_files
+    from tidemark.streaming.files import BatchFileIngest, record_empty_files
+    drain(stream_whole_files(spark, directory), BatchFileIngest(out_dir, stream_key(checkpoint)), checkpoint)
+    return record_empty_files(spark, directory, out_dir)
 
 
 def accepted_table(spark: SparkSession, out_dir: str, columns=("property1", "insertId")) -> DataFrame:
