@@ -97,3 +97,14 @@ def test_render_round_trip(spark):
     for row in back:
         assert row.accepted
         assert row.property1 == row.v
+
+
+def test_several_fields_and_another_root(spark):
+    # Made-up records with two fields under a different root.
+    rows = [("<reading><a>1</a><b> x </b><c/></reading>",), ("<reading><b>2</b></reading>",),
+            ("<exampleXML><a>1</a></exampleXML>",), ("<reading/>",)]
+    df = spark.createDataFrame(rows, "value string")
+    got = [tuple(r) for r in with_record(df, root="reading", fields=("a", "b"))
+           .select("record.accepted", "record.a", "record.b", "record.children").collect()]
+    assert got == [(True, "1", " x ", ["c"]), (True, None, "2", []), (False, None, None, []),
+                   (True, None, None, [])]

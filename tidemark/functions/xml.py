@@ -78,7 +78,7 @@ def with_record(df: DataFrame, payload: str = "value", out: str = "record",
     else:
         fast = F.lit(None).cast("string")
     staged = df.withColumn(fast_col, fast)
-    settled = F.col(fast_col).startswith(_MARK) & ~p.startswith(_MARK)
+    settled = F.coalesce(F.col(fast_col).startswith(_MARK) & ~p.startswith(_MARK), F.lit(False))
     staged = staged.withColumn(exact_col, _slow_tier(root, fields)(F.when(p.isNotNull() & ~settled, p)))
     slow = F.col(exact_col)
     slow_ok = F.coalesce(slow["accepted"], F.lit(False))
