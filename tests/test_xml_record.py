@@ -108,3 +108,16 @@ def test_several_fields_and_another_root(spark):
            .select("record.accepted", "record.a", "record.b", "record.children").collect()]
     assert got == [(True, "1", " x ", ["c"]), (True, None, "2", []), (False, None, None, []),
                    (True, None, None, [])]
+
+
+def test_strict_mode_over_the_cases(spark):
+    from tidemark.operators.messages import require_accepted
+    good = [(i, p) for i, (p, ok, _) in enumerate(CASES) if ok]
+    df = spark.createDataFrame(good, "i int, value string")
+    assert require_accepted(with_record(df), "payload", F.col("i")).count() == len(good)
+    for i, (p, ok, _) in enumerate(CASES):
+        if ok:
+            continue
+        bad = spark.createDataFrame([(i, p)], "i int, value string")
+        with pytest.raises(Exception, match=f"rejected payload {i}"):
+            require_accepted(with_record(bad), "payload", F.col("i")).count()
