@@ -41,3 +41,9 @@ def test_resume_from_ledger_keeps_quiet_partitions(spark):
         "batch_id long, topic string, partition int, from_offset long, until_offset long, n_messages long")
     positions = positions_from_ledger(ledger).withColumn("consumer", F.lit("c"))
     assert resume_vector_text(positions).first().offsets == "0:20,1:4"
+
+
+def test_payloads_only(spark):
+    from tidemark.operators.messages import payloads
+    df = _log(spark, [(0, 1)])
+    assert payloads(df).columns == ["value"] and payloads(df).first().value == "v"

@@ -15,6 +15,11 @@ from tidemark.functions.xml import with_record
 from tidemark.schemas import POSITION
 
 
+def payloads(df: DataFrame, payload: str = "value") -> DataFrame:
+    """The payload column alone, as text (drops the key, path and position)."""
+    return df.select(F.col(payload).cast("string").alias("value"))
+
+
 def spread_by_position(log: DataFrame, position=POSITION) -> DataFrame:
     """Hash-partition by message position when the input has fewer partitions than cores.
 
