@@ -4,7 +4,8 @@
 
 ``<report>`` names a function of :mod:`tidemark.plans` taking
 ``(spark, data_dir)``, for example ``partition_offset_gaps`` or
-``parse_xml_tolerant``. ``python -m tidemark --list`` prints them.
+``parse_xml_tolerant``. ``<out_dir>`` must not exist yet.
+``python -m tidemark --list`` prints them.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def main(argv: list[str]) -> int:
         return 2
     from pyspark.sql import SparkSession
     spark = SparkSession.builder.appName(f"tidemark-{argv[0]}").getOrCreate()
-    known[argv[0]](spark, argv[1]).write.mode("overwrite").parquet(argv[2])
+    known[argv[0]](spark, argv[1]).write.parquet(argv[2])
     return 0
 
 

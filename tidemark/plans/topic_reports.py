@@ -168,12 +168,13 @@ def parse_xml_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct rejected messages of all topics: position, ``insertId``, payload and reason.
 
-    The rejects are written as their own table (partitioned by topic) under
-    ``out_dir`` or a fresh folder, and returned as read back.
+    The rejects are written as their own table (partitioned by topic) into
+    ``out_dir``, which must not exist yet, or a fresh folder, and returned as
+    read back.
     """
     rejects = messages.rejected_messages(_log(spark, data_dir))
     out = out_dir or new_work_dir(spark, "rejected_records")
-    rejects.write.mode("overwrite").partitionBy("topic").parquet(out)
+    rejects.write.partitionBy("topic").parquet(out)
     return spark.read.parquet(out).select(*POSITION, "insertId", "value", "reason")
 
 

@@ -43,7 +43,7 @@ def start_at_end(spark: SparkSession, source: DataFrame, present: DataFrame, che
     try:
         ends = spark.read.parquet(ends_path)
     except Exception:  # first start: nothing stored yet
-        end_offsets(present).write.mode("overwrite").parquet(ends_path)
+        end_offsets(present).write.parquet(ends_path)
         ends = spark.read.parquet(ends_path)
     return after_ends(source, ends)
 
