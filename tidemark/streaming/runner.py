@@ -73,10 +73,3 @@ def run_until_idle(spark: SparkSession, start, idle_triggers: int = 2, timeout_s
     if error is not None:
         raise error
     return report
-
-
-def run_available(start) -> StreamingQuery:
-    """Start a query with an ``availableNow`` trigger and wait until it has drained its input."""
-    query = start()
-    query.awaitTermination()
-    return query
