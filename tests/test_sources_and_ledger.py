@@ -47,3 +47,15 @@ def test_payloads_only(spark):
     from tidemark.operators.messages import payloads
     df = _log(spark, [(0, 1)])
     assert payloads(df).columns == ["value"] and payloads(df).first().value == "v"
+
+
+def test_qualified_ids_and_plain_append(spark, scratch):
+    from tidemark.functions.ids import insert_id, qualified_id
+    from tidemark.streaming.sinks import append_batch
+    df = _log(spark, [(3, 1042)])
+    row = df.select(insert_id(F.col("partition"), F.col("offset")).alias("i"),
+                    qualified_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("q")).first()
+    assert (row.i, row.q) == ("3-1042", "t/3-1042")
+    append_batch(df.select("partition", "offset"), f"{scratch}/t")
+    append_batch(df.select("partition", "offset"), f"{scratch}/t")
+    assert spark.read.parquet(f"{scratch}/t").count() == 2
