@@ -115,15 +115,19 @@ class BatchIngest:
                 F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
                 F.count_distinct("offset").alias("n_messages"))
         # The outputs are independent reads of the persisted batch: write them side by side.
-        with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        # The metrics row needs only the accepted write's time, so it starts once that is done.
+        with ThreadPoolExecutor(max_workers=len(writes) + 1) as pool:
             futures = {name: pool.submit(replace_batch, df, self.path(name), self.stream_id, batch_id)
                        for name, df in writes.items()}
-            seconds = {name: f.result() for name, f in futures.items()}
-        if self.metrics:
-            row = spark.createDataFrame(
-                [(int(batch_id), counts.n_input, counts.n_parsed, n_written, counts.n_rejected,
-                  seconds.get("accepted"))], METRICS).drop("batch_id")
-            replace_batch(row.coalesce(1), self.path("metrics"), self.stream_id, batch_id)
+            seconds = futures["accepted"].result() if "accepted" in futures else None
+            if self.metrics:
+                row = spark.createDataFrame(
+                    [(int(batch_id), counts.n_input, counts.n_parsed, n_written, counts.n_rejected, seconds)],
+                    METRICS).drop("batch_id")
+                futures["metrics"] = pool.submit(replace_batch, row.coalesce(1), self.path("metrics"),
+                                                 self.stream_id, batch_id)
+            for f in futures.values():
+                f.result()
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
