@@ -56,19 +56,35 @@ def parse_messages(log: DataFrame, payload: str = "value", root: str = "exampleX
     return with_record(spread_by_position(log), payload=payload, out="record", root=root, fields=fields)
 
 
+def parse_distinct(log: DataFrame, root: str = "exampleXML", fields=("property1",),
+                   project=None) -> DataFrame:
+    """Parse each distinct message once: ``log`` plus ``record``, one row per position.
+
+    ``project(parsed)`` may narrow the parsed rows before deduplication. A
+    small input that is spread by position for parsing is deduplicated right
+    there, which reuses that partitioning (no extra shuffle); a large input is
+    parsed where the scan put it and deduplicated afterwards, so the shuffle
+    carries only the projected columns.
+    """
+    project = project or (lambda df: df)
+    spread = spread_by_position(log)
+    if spread is not log:
+        return project(with_record(distinct_messages(spread), out="record", root=root, fields=fields))
+    return distinct_messages(project(with_record(log, out="record", root=root, fields=fields)))
+
+
 def accepted_messages(log: DataFrame, root: str = "exampleXML", fields=("property1",),
                       keep=("topic", "partition", "offset")) -> DataFrame:
     """Distinct accepted messages: ``keep`` columns, ``insertId`` and the record's fields.
 
-    The parse runs before the shuffle so that deduplication moves the parsed
-    fields rather than raw payloads.
+    See :func:`parse_distinct` for where the deduplication happens.
     """
-    parsed = parse_messages(log.select(*dict.fromkeys(list(keep) + POSITION + ["value"])),
-                            root=root, fields=fields)
-    accepted = parsed.where(F.col("record.accepted")).select(
-        *dict.fromkeys(list(keep) + POSITION), *[F.col(f"record.{f}").alias(f) for f in fields])
-    out = with_insert_id(distinct_messages(accepted))
-    return out.select(*keep, "insertId", *fields)
+    cols = list(dict.fromkeys(list(keep) + POSITION))
+    out = parse_distinct(
+        log.select(*dict.fromkeys(cols + ["value"])), root=root, fields=fields,
+        project=lambda p: p.where(F.col("record.accepted")).select(
+            *cols, *[F.col(f"record.{f}").alias(f) for f in fields]))
+    return with_insert_id(out).select(*keep, "insertId", *fields)
 
 
 def rejected_messages(log: DataFrame, root: str = "exampleXML", fields=("property1",)) -> DataFrame:
@@ -77,11 +93,11 @@ def rejected_messages(log: DataFrame, root: str = "exampleXML", fields=("propert
     ``reason`` is ``'null_payload'`` for a null payload and ``'bad_xml'``
     otherwise (empty strings included).
     """
-    parsed = parse_messages(log.select(*POSITION, "value"), root=root, fields=fields)
-    rejected = parsed.where(~F.col("record.accepted")).select(
-        *POSITION, "value", F.col("record.reason").alias("reason"))
-    out = with_insert_id(distinct_messages(rejected))
-    return out.select(*POSITION, "insertId", "value", "reason")
+    out = parse_distinct(
+        log.select(*POSITION, "value"), root=root, fields=fields,
+        project=lambda p: p.where(~F.col("record.accepted")).select(
+            *POSITION, "value", F.col("record.reason").alias("reason")))
+    return with_insert_id(out).select(*POSITION, "insertId", "value", "reason")
 
 
 def require_accepted(parsed: DataFrame, what: str, label) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.times import utc_date
 from tidemark.functions.xml import root_tag
 from tidemark.operators.joins import broadcast_if_small
-from tidemark.operators.messages import distinct_messages, parse_messages
+from tidemark.operators.messages import distinct_messages, parse_distinct
 from tidemark.schemas import POSITION
 
 
@@ -129,19 +129,17 @@ def key_skew(log: DataFrame) -> DataFrame:
 
 def root_census(log: DataFrame) -> DataFrame:
     """Messages per topic and first opened element name, with how many are accepted."""
-    parsed = parse_messages(log.select(*POSITION, "value"))
-    slim = parsed.select(*POSITION, root_tag(F.col("value")).alias("root"),
-                         F.col("record.accepted").alias("accepted"))
-    return distinct_messages(slim).groupBy("topic", "root").agg(
+    slim = parse_distinct(log.select(*POSITION, "value"), project=lambda p: p.select(
+        *POSITION, root_tag(F.col("value")).alias("root"), F.col("record.accepted").alias("accepted")))
+    return slim.groupBy("topic", "root").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count_if(F.col("accepted")).alias("n_accepted"))
 
 
 def reject_share(log: DataFrame) -> DataFrame:
     """Per topic and UTC day: messages, null payloads, other rejects and the reject share."""
-    parsed = parse_messages(log.select(*POSITION, "timestamp", "value"))
-    slim = distinct_messages(parsed.select(*POSITION, utc_date(F.col("timestamp")).alias("day"),
-                                           F.col("record.reason").alias("reason")))
+    slim = parse_distinct(log.select(*POSITION, "timestamp", "value"), project=lambda p: p.select(
+        *POSITION, utc_date(F.col("timestamp")).alias("day"), F.col("record.reason").alias("reason")))
     return slim.groupBy("topic", "day").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count_if(F.col("reason") == "null_payload").alias("n_null"),

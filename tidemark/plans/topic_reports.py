@@ -181,8 +181,8 @@ def rejected_records(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def parse_xml_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict parse of inbound messages keeping ``insertId``; any rejected payload fails the job."""
     log = _log(spark, data_dir, INBOUND).select(*POSITION, "value")
-    pos = messages.with_insert_id(messages.distinct_messages(log))
-    checked = messages.require_accepted(messages.parse_messages(pos), "payload", F.col("insertId"))
+    parsed = messages.with_insert_id(messages.parse_distinct(log))
+    checked = messages.require_accepted(parsed, "payload", F.col("insertId"))
     return checked.select("insertId", F.col("record.property1").alias("property1"))
 
 
@@ -211,6 +211,6 @@ def reject_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_fields_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child elements other than ``property1`` under the root of accepted inbound payloads."""
     log = _log(spark, data_dir, INBOUND).select(*POSITION, "value")
-    parsed = messages.parse_messages(log).where(F.col("record.accepted"))
-    kids = messages.distinct_messages(parsed.select(*POSITION, F.col("record.children").alias("children")))
+    kids = messages.parse_distinct(log, project=lambda p: p.where(F.col("record.accepted")).select(
+        *POSITION, F.col("record.children").alias("children")))
     return topic_log.unknown_fields(kids)
