@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.messages import parse_messages
+from tidemark.operators.messages import parse_distinct
 from tidemark.schemas import POSITION
 from tidemark.streaming.sinks import replace_batch
 
@@ -29,8 +29,8 @@ _MICROS = 1_000_000
 
 def hourly_partials(messages: DataFrame) -> DataFrame:
     """Messages per topic and UTC hour, with accepted and rejected counts (distinct positions)."""
-    parsed = parse_messages(messages.select(*POSITION, "timestamp", "value"))
-    slim = parsed.select(*POSITION, "timestamp", F.col("record.accepted").alias("accepted")).dropDuplicates(POSITION)
+    slim = parse_distinct(messages.select(*POSITION, "timestamp", "value"), project=lambda p: p.select(
+        *POSITION, "timestamp", F.col("record.accepted").alias("accepted")))
     return slim.groupBy("topic", F.window("timestamp", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_messages"), F.count_if("accepted").alias("n_accepted"),
         F.count_if(~F.col("accepted")).alias("n_rejected")).select(
