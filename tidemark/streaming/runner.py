@@ -71,5 +71,18 @@ def run_until_idle(spark: SparkSession, start, idle_triggers: int = 2, timeout_s
         query.stop()
     error = query.exception()
     if error is not None:
-        raise error
+        raise StreamFailed(_cause(str(error))) from error
     return report
+
+
+class StreamFailed(RuntimeError):
+    """A streaming run ended with an error; the message is the error raised inside the batch."""
+
+
+def _cause(message: str) -> str:
+    # A batch function's exception reaches the caller as the text of its traceback; keep its last line.
+    for line in reversed(message.splitlines()):
+        line = line.strip()
+        if line and not line.startswith(("at ", "File ", "...", "~", "^")) and "Error:" in line.split(" ")[0]:
+            return line
+    return message.splitlines()[0] if message else "streaming query failed"
