@@ -201,3 +201,13 @@ def test_raw_file_count_counts_what_strict_count_rejects(spark, scratch):
         raise AssertionError("the strict count must fail on the malformed file")
     except Exception as e:
         assert "rejected document" in str(e)
+
+
+def test_failure_message_is_the_batch_error():
+    from tidemark.streaming.runner import _cause
+    # A made-up traceback text as a failed query reports it.
+    text = ("An exception was raised by the Python Proxy. Return Message: Traceback (most recent call last):\n"
+            '  File "x.py", line 3, in call\n    raise ValueError(msg)\n'
+            "ValueError: rejected payload at t 1-2: bad_xml\n\n\tat py4j.Protocol.getReturnValue\n")
+    assert _cause(text) == "ValueError: rejected payload at t 1-2: bad_xml"
+    assert _cause("plain failure") == "plain failure"
