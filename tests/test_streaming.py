@@ -211,3 +211,22 @@ def test_failure_message_is_the_batch_error():
             "ValueError: rejected payload at t 1-2: bad_xml\n\n\tat py4j.Protocol.getReturnValue\n")
     assert _cause(text) == "ValueError: rejected payload at t 1-2: bad_xml"
     assert _cause("plain failure") == "plain failure"
+
+
+def test_late_rows_count_in_their_own_window(spark, scratch):
+    from tidemark.streaming import windows
+    on_time = [("k", GOOD.format(i), "t", 0, i, T0 + dt.timedelta(hours=10, minutes=i), 0) for i in range(5)]
+    late = [("k", "bad", "t", 0, 5, T0 + dt.timedelta(hours=1), 0)]  # arrives after newer rows
+    first = windows.hourly_partials(spark.createDataFrame(on_time, ENVELOPE))
+    second = windows.hourly_partials(spark.createDataFrame(late + late, ENVELOPE))  # with an archived copy
+    got = {r.window_start: (r.n_messages, r.n_accepted, r.n_rejected)
+           for r in windows.hourly_rollup(first.unionByName(second)).collect()}
+    assert got == {T0 + dt.timedelta(hours=10): (5, 5, 0), T0 + dt.timedelta(hours=1): (1, 0, 1)}
+
+
+def test_counting_an_empty_batch_writes_zeros(spark, scratch):
+    from tidemark.streaming.capture import BatchCount
+    empty = spark.createDataFrame([], ENVELOPE)
+    BatchCount(f"{scratch}/out", "s", parse=True, strict=True)(empty, 0)
+    row = read_output(spark, f"{scratch}/out", "batches").first()
+    assert (row.batch_id, row.n_input, row.n_parsed) == (0, 0, 0)
