@@ -62,3 +62,19 @@ def test_inventory_and_folder(spark):
     got = {r.folder: tuple(r)[1:] for r in file_ops.inventory(listing).collect()}
     assert got == {"a/b": (2, 1, 1, 3), "": (1, 0, 0, 2)}
     assert listing.select(file_ops.folder(F.col("path"))).first()[0] == "a/b"
+
+
+def test_streamed_directory_restarts_without_repeats(spark, scratch):
+    from tidemark.streaming import jobs
+    from tidemark.streaming.files import delivered_files
+    root = _local(scratch)
+    _write(root, "in/a.xml", b"<exampleXML/>")
+    _write(root, "in/empty.xml", b"")
+    _write(root, "in/_hidden.xml", b"<exampleXML/>")
+    jobs.capture_files(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+    _write(root, "in/b.xml", b"<exampleXML><property1>b</property1></exampleXML>")
+    jobs.capture_files(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+    jobs.capture_files(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+    got = sorted((r.path, r.value) for r in delivered_files(spark, f"{scratch}/out").collect())
+    assert got == [("a.xml", "<exampleXML/>"), ("b.xml", "<exampleXML><property1>b</property1></exampleXML>"),
+                   ("empty.xml", "")]
