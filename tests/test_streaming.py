@@ -230,3 +230,16 @@ def test_counting_an_empty_batch_writes_zeros(spark, scratch):
     BatchCount(f"{scratch}/out", "s", parse=True, strict=True)(empty, 0)
     row = read_output(spark, f"{scratch}/out", "batches").first()
     assert (row.batch_id, row.n_input, row.n_parsed) == (0, 0, 0)
+
+
+def test_session_gap_boundary_and_hot_key(spark):
+    from tidemark.streaming import windows
+    base = T0 + dt.timedelta(hours=5)
+    hot = [("hot", "v", "t", 0, i, base + dt.timedelta(minutes=i), 0) for i in range(600)]
+    exact = [("e", "v", "t", 1, 0, base, 0), ("e", "v", "t", 1, 1, base + dt.timedelta(minutes=30), 0)]
+    over = [("o", "v", "t", 2, 0, base, 0),
+            ("o", "v", "t", 2, 1, base + dt.timedelta(minutes=30, microseconds=1), 0)]
+    df = spark.createDataFrame(hot + exact + over, ENVELOPE)
+    got = sorted((r.key, r.n_messages) for r in
+                 windows.session_rollup(windows.session_fragments(df, chunk="1 minute")).collect())
+    assert got == [("e", 2), ("hot", 600), ("o", 1), ("o", 1)]
