@@ -94,3 +94,14 @@ def test_merge_into_a_table_twice_adds_once(spark, scratch):
     assert warehouse.merge_into(spark, path, rows) == 0
     got = sorted((r.insert_id or "", r.property1) for r in spark.read.parquet(path).collect())
     assert got == [("", "z"), ("0-1", "a"), ("0-2", "c")]
+
+
+def test_consumer_lag_edges(spark):
+    from tidemark.operators.commits import consumer_lag
+    from tidemark.schemas import ENVELOPE
+    log = spark.createDataFrame([(None, "v", "t", 0, o, T0, 0) for o in (0, 1, 2, 2, 5)], ENVELOPE)
+    positions = spark.createDataFrame([("c", "t", 0, 2, 1), ("c", "t", 0 + 7, 4, 1), ("d", "t", 0, 9, 2)],
+                                      "consumer string, topic string, partition int, start_offset long, commit_id long")
+    got = {(r.consumer, r.partition): (r.end_offset, r.lag, r.n_pending) for r in consumer_lag(positions, log).collect()}
+    # Offsets 0, 1, 2, 5 exist (2 twice); partition 7 has no messages; lag never goes below 0.
+    assert got == {("c", 0): (6, 4, 2), ("c", 7): (0, 0, 0), ("d", 0): (6, 0, 0)}
