@@ -59,3 +59,14 @@ def test_qualified_ids_and_plain_append(spark, scratch):
     append_batch(df.select("partition", "offset"), f"{scratch}/t")
     append_batch(df.select("partition", "offset"), f"{scratch}/t")
     assert spark.read.parquet(f"{scratch}/t").count() == 2
+
+
+def test_key_ties_break_by_binary_order(spark):
+    from tidemark.operators import topic_log
+    rows = [("a", 0, 1), ("B", 0, 2), ("a", 0, 3), ("B", 0, 4), (None, 0, 5), ("a", 0, 1)]
+    df = spark.createDataFrame([(k, "v", "t", p, o, None, 0) for k, p, o in rows], ENVELOPE)
+    skew = topic_log.key_skew(df).first()
+    # Copies of offset 1 count once; 'B' sorts before 'a' in binary order.
+    assert (skew.n_messages, skew.n_keys, skew.top_key, skew.top_key_share) == (5, 2, "B", 0.4)
+    top = [(r.rank, r.key, r.n_messages) for r in topic_log.top_keys(df, 10).collect()]
+    assert top == [(1, "B", 2), (2, "a", 2)]
