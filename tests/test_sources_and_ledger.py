@@ -70,3 +70,12 @@ def test_key_ties_break_by_binary_order(spark):
     assert (skew.n_messages, skew.n_keys, skew.top_key, skew.top_key_share) == (5, 2, "B", 0.4)
     top = [(r.rank, r.key, r.n_messages) for r in topic_log.top_keys(df, 10).collect()]
     assert top == [(1, "B", 2), (2, "a", 2)]
+
+
+def test_payload_lengths_count_code_points(spark):
+    from tidemark.operators import topic_log
+    values = ["東京", "é", "abc", None, "😀😀😀😀"]
+    df = spark.createDataFrame([(None, v, "t", 0, i, None, 0) for i, v in enumerate(values)], ENVELOPE)
+    row = topic_log.payload_length_quantiles(df).first()
+    # Lengths 2, 1, 3, 4 (the null payload is left out): median 2, upper percentiles 4.
+    assert (row.n_payloads, row.p50, row.p90, row.p99) == (4, 2, 4, 4)
