@@ -79,3 +79,14 @@ def test_payload_lengths_count_code_points(spark):
     row = topic_log.payload_length_quantiles(df).first()
     # Lengths 2, 1, 3, 4 (the null payload is left out): median 2, upper percentiles 4.
     assert (row.n_payloads, row.p50, row.p90, row.p99) == (4, 2, 4, 4)
+
+
+def test_conform_is_case_sensitive_and_typed(spark):
+    from tidemark.operators.shape import conform, field_list_schema
+    schema = field_list_schema("[{'name': 'insertId', 'type': 'STRING'}, {'name': 'property1', 'type': 'STRING'}, "
+                               "{'name': 'ingest_date', 'type': 'DATE'}]")
+    records = spark.createDataFrame([("0-1", "x", "y")], "InsertId string, property1 string, extra string")
+    out = conform(records, schema)
+    assert out.columns == ["insertId", "property1", "ingest_date"]
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["string", "string", "date"]
+    assert tuple(out.first()) == (None, "x", None)
