@@ -105,3 +105,12 @@ def test_consumer_lag_edges(spark):
     got = {(r.consumer, r.partition): (r.end_offset, r.lag, r.n_pending) for r in consumer_lag(positions, log).collect()}
     # Offsets 0, 1, 2, 5 exist (2 twice); partition 7 has no messages; lag never goes below 0.
     assert got == {("c", 0): (6, 4, 2), ("c", 7): (0, 0, 0), ("d", 0): (6, 0, 0)}
+
+
+def test_rewinds_order_ties_by_commit_id(spark):
+    rows = [(2, "c", "t", T0, "0:9"), (1, "c", "t", T0, "0:4"), (3, "c", "t", T0 + dt.timedelta(hours=1), "0: 7")]
+    commits = spark.createDataFrame(rows, "commit_id long, consumer string, topic string, committed_at timestamp, offsets string")
+    got = [(r.commit_id, r.prev_offset, r.start_offset) for r in rewinds(commits).collect()]
+    # Order: commit 1 (4), commit 2 (9), commit 3 (7): only commit 3 moves backwards.
+    assert got == [(3, 9, 7)]
+    assert {r.partition: r.start_offset for r in resume_positions(commits).collect()} == {0: 7}
