@@ -90,3 +90,15 @@ def test_conform_is_case_sensitive_and_typed(spark):
     assert out.columns == ["insertId", "property1", "ingest_date"]
     assert [f.dataType.simpleString() for f in out.schema.fields] == ["string", "string", "date"]
     assert tuple(out.first()) == (None, "x", None)
+
+
+def test_utc_date_ignores_the_session_time_zone(spark):
+    import datetime as dt
+    from tidemark.functions.times import utc_date
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.sql("SELECT TIMESTAMP '2026-03-02 01:30:00 UTC' AS ts")
+        assert df.select(utc_date(F.col("ts"))).first()[0] == dt.date(2026, 3, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
