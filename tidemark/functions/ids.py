@@ -18,16 +18,16 @@ def qualified_id(topic: Column, partition: Column, offset: Column) -> Column:
     return F.concat(topic, F.lit("/"), insert_id(partition, offset))
 
 
-_ID_FORM = r"^([0-9]+)-([0-9]+)$"
+_ID_FORM = r"^(0|[1-9][0-9]*)-(0|[1-9][0-9]*)\z"
 
 
 def id_partition(insert_id_col: Column) -> Column:
-    """Partition named by an id of the form ``'p-o'``; null for any other form."""
+    """Partition named by an id of the form ``'p-o'`` in plain decimals; null for any other form."""
     return F.when(insert_id_col.rlike(_ID_FORM),
-                  F.regexp_extract(insert_id_col, _ID_FORM, 1).cast("int"))
+                  F.regexp_extract(insert_id_col, _ID_FORM, 1).try_cast("int"))
 
 
 def id_offset(insert_id_col: Column) -> Column:
     """Offset named by an id of the form ``'p-o'``; null for any other form."""
     return F.when(insert_id_col.rlike(_ID_FORM),
-                  F.regexp_extract(insert_id_col, _ID_FORM, 2).cast("bigint"))
+                  F.regexp_extract(insert_id_col, _ID_FORM, 2).try_cast("bigint"))

@@ -113,9 +113,9 @@ def root_tag(payload: Column) -> Column:
     """
     tag = F.regexp_substr(payload, F.lit(r"<[^?!/][^ \t\r\n/>]*"))
     first = F.substring(tag, 2, 1)
-    # A '<' followed by white space opens a tag with an empty name.
+    # A '<' followed by white space or '>' opens a tag with an empty name.
     return F.when(tag.isNull(), F.lit(None).cast("string")).when(
-        F.regexp_like(first, F.lit(r"[ \t\r\n]")), F.lit("")).otherwise(F.substring(tag, 2, 1 << 30))
+        F.regexp_like(first, F.lit(r"[ \t\r\n>]")), F.lit("")).otherwise(F.substring(tag, 2, 1 << 30))
 
 
 def render_record(value: Column, root: str = "exampleXML", field: str = "property1") -> Column:

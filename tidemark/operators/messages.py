@@ -20,22 +20,6 @@ def payloads(df: DataFrame, payload: str = "value") -> DataFrame:
     return df.select(F.col(payload).cast("string").alias("value"))
 
 
-def spread_by_position(log: DataFrame, position=POSITION) -> DataFrame:
-    """Hash-partition by message position when the input has fewer partitions than cores.
-
-    Parsing is CPU work; a small archive stored as one row group would parse
-    in one task. Large inputs already have more partitions than cores and are
-    left alone, so at scale this adds no shuffle: the parse runs where the
-    scan put the rows and only parsed columns are shuffled for deduplication.
-    """
-    if log.isStreaming:
-        return log
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    if log.rdd.getNumPartitions() < cores:
-        return log.repartition(cores, *position)
-    return log
-
-
 def distinct_messages(log: DataFrame, position=POSITION) -> DataFrame:
     """One row per message position; repeated archive copies are identical, so any one stands.
 
@@ -53,23 +37,18 @@ def with_insert_id(df: DataFrame, name: str = "insertId") -> DataFrame:
 def parse_messages(log: DataFrame, payload: str = "value", root: str = "exampleXML",
                    fields=("property1",)) -> DataFrame:
     """Add ``record``: the parse of each payload (see :func:`tidemark.functions.xml.with_record`)."""
-    return with_record(spread_by_position(log), payload=payload, out="record", root=root, fields=fields)
+    return with_record(log, payload=payload, out="record", root=root, fields=fields)
 
 
 def parse_distinct(log: DataFrame, root: str = "exampleXML", fields=("property1",),
                    project=None) -> DataFrame:
     """Parse each distinct message once: ``log`` plus ``record``, one row per position.
 
-    ``project(parsed)`` may narrow the parsed rows before deduplication. A
-    small input that is spread by position for parsing is deduplicated right
-    there, which reuses that partitioning (no extra shuffle); a large input is
-    parsed where the scan put it and deduplicated afterwards, so the shuffle
-    carries only the projected columns.
+    ``project(parsed)`` may narrow the parsed rows before deduplication. Payloads
+    are parsed where the scan put them, so the shuffle carries only the projected
+    columns; ``spark.sql.files.maxPartitionBytes`` sets how many tasks parse.
     """
     project = project or (lambda df: df)
-    spread = spread_by_position(log)
-    if spread is not log:
-        return project(with_record(distinct_messages(spread), out="record", root=root, fields=fields))
     return distinct_messages(project(with_record(log, out="record", root=root, fields=fields)))
 
 

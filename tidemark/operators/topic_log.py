@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import utc_date
 from tidemark.functions.xml import root_tag
-from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.messages import distinct_messages, parse_distinct
 from tidemark.schemas import POSITION
 
@@ -83,7 +82,7 @@ def late_messages(log: DataFrame, tolerance_seconds: int = 3600, bucket_size: in
     bucket_max = msgs.groupBy(*key).agg(F.max("timestamp").alias("bmax"))
     wb = Window.partitionBy("topic", "partition").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = bucket_max.withColumn("max_before", F.max("bmax").over(wb)).drop("bmax")
-    joined = in_bucket.join(broadcast_if_small(carried), key, "left")
+    joined = in_bucket.join(carried, key, "left")
     max_earlier = F.greatest(F.col("max_in_bucket"), F.col("max_before"))
     lateness = (F.unix_micros(max_earlier) - F.unix_micros(F.col("timestamp"))) / F.lit(1e6)
     return (joined.withColumn("max_earlier", max_earlier)
@@ -155,8 +154,7 @@ def unknown_fields(accepted_children: DataFrame) -> DataFrame:
 
 def distinct_keys_per_day(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct non-null keys per topic and UTC day (HyperLogLog++, ``rsd`` error)."""
-    return (log.where(F.col("key").isNotNull())
-            .groupBy("topic", utc_date(F.col("timestamp")).alias("day"))
+    return (log.groupBy("topic", utc_date(F.col("timestamp")).alias("day"))
             .agg(F.approx_count_distinct("key", rsd).cast("double").alias("n_keys_estimate")))
 
 

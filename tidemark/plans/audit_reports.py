@@ -33,9 +33,10 @@ def resent_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identical non-null payloads from one key at more than one position of a topic (producer resends).
 
     Grouped by a SHA-256 digest and the payload itself, so equal digests never
-    merge different payloads; copies of one position count once.
+    merge different payloads; copies of one position count once. Messages without a
+    key have no common producer and are left out.
     """
-    log = table(spark, data_dir, "topic_log").where(F.col("value").isNotNull())
+    log = table(spark, data_dir, "topic_log").where("value is not null and key is not null")
     msgs = messages.distinct_messages(log.select(*POSITION, "key", "value"))
     groups = msgs.groupBy("topic", "key", F.sha2("value", 256).alias("payload_sha256"), "value").agg(
         F.count(F.lit(1)).alias("n_positions"),
@@ -48,7 +49,7 @@ def resent_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RESENT_PAYLOADS_SQL = """
-WITH m AS (SELECT DISTINCT topic, "partition", "offset", key, value FROM topic_log WHERE value IS NOT NULL),
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", key, value FROM topic_log WHERE value IS NOT NULL AND key IS NOT NULL),
 g AS (SELECT topic, key, value, count(*) AS n, min({'p': "partition", 'o': "offset"}) AS f,
              max({'p': "partition", 'o': "offset"}) AS l
       FROM m GROUP BY topic, key, value HAVING count(*) > 1)

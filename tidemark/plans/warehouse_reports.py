@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import warehouse
+from tidemark.operators.messages import accepted_messages
 from tidemark.plans.tables import table
 from tidemark.plans.topic_reports import inbound_accepted
 
@@ -84,7 +85,8 @@ def merge_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_offset_range(spark: SparkSession, data_dir: str, partition: int = 0,
                           start: int = 0, end: int = 5000) -> DataFrame:
     """The table after reloading partition ``partition``'s offsets ``[start, end)`` from the log."""
-    acc = inbound_accepted(spark, data_dir).where(
-        (F.col("partition") == partition) & (F.col("offset") >= start) & (F.col("offset") < end))
+    log = table(spark, data_dir, "topic_log").where(
+        (F.col("topic") == "xml-inbound") & (F.col("partition") == partition) & (F.col("offset") >= start) & (F.col("offset") < end))
+    acc = accepted_messages(log, keep=("partition", "offset", "timestamp", "key"))
     rows = warehouse.new_rows(acc, load_id="backfill", batch_id=0)
     return warehouse.replace_range(_rows(spark, data_dir), rows, partition, start, end)

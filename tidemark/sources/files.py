@@ -1,9 +1,10 @@
 """Whole-file sources: one record per file, holding its path and exact text.
 
-Files are read as bytes (``binaryFile``) and decoded as UTF-8, so line breaks,
+Files are read as bytes (``binaryFile``) and taken as UTF-8, so line breaks,
 CRLF, a leading byte-order mark and trailing newlines are kept exactly. Spark's
 file index skips names starting with '_' or '.', and the visibility rule is
-applied again explicitly so the result never depends on that.
+applied again explicitly so the result never depends on that. A file whose bytes
+are not UTF-8 has a null text, which every parse rejects.
 
 Spark's file sources never produce rows for zero-length files, so the batch
 scan adds them from the file index's listing with ``value = ''``.
@@ -11,13 +12,15 @@ scan adds them from the file index's listing with ``value = ''``.
 
 from __future__ import annotations
 
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.files import is_visible
 
+ANY_AGE = "36500d"
+
 
 def _relative(path_col, directory: str):
     """Path of a listed file relative to ``directory``, whatever the URI scheme."""
@@ -28,7 +31,13 @@ def _relative(path_col, directory: str):
 
 def _binary_reader(spark: SparkSession, stream: bool = False):
     reader = spark.readStream if stream else spark.read
-    return reader.format("binaryFile").option("recursiveFileLookup", "true")
+    # A file is new until it was read, however old it is.
+    return reader.format("binaryFile").option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
+
+
+def _text(content):
+    """The file's text, or null when its bytes are not UTF-8."""
+    return F.try_validate_utf8(content.cast("string"))
 
 
 def empty_files(spark: SparkSession, directory: str, raw: DataFrame | None = None) -> DataFrame:
@@ -39,8 +48,8 @@ def empty_files(spark: SparkSession, directory: str, raw: DataFrame | None = Non
     reads no file contents.
     """
     raw = raw if raw is not None else _binary_reader(spark).load(directory)
-    listed = spark.createDataFrame([(p,) for p in raw.inputFiles()], "abs_path string")
-    # The index and the scan spell URIs differently: compare paths relative to the directory.
+    # The index gives percent-encoded URIs, the scan plain paths.
+    listed = spark.createDataFrame([(unquote(p),) for p in raw.inputFiles()], "abs_path string")
     listed = listed.select(_relative(F.col("abs_path"), directory).alias("path"))
     scanned = raw.select(_relative(F.col("path"), directory).alias("path"))
     return listed.join(scanned, "path", "left_anti")
@@ -66,7 +75,7 @@ def scan_whole_files(spark: SparkSession, directory: str, with_meta: bool = Fals
     """
     raw = _binary_reader(spark).load(directory)
     files = raw.select(_relative(F.col("path"), directory).alias("path"),
-                       F.decode(F.col("content"), "UTF-8").alias("value"),
+                       _text(F.col("content")).alias("value"),
                        F.col("length"), F.col("modificationTime").alias("modified_at"))
     empties = empty_files(spark, directory, raw).select(
         "path", F.lit("").alias("value"), F.lit(0).cast("bigint").alias("length"),
@@ -86,5 +95,5 @@ def stream_whole_files(spark: SparkSession, directory: str, max_files_per_trigge
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.load(directory)
     return raw.select(_relative(F.col("path"), directory).alias("path"),
-                      F.decode(F.col("content"), "UTF-8").alias("value"),
+                      _text(F.col("content")).alias("value"),
                       F.col("modificationTime").alias("modified_at")).where(is_visible(F.col("path")))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.offsets import vector_map
-from tidemark.operators.joins import broadcast_if_small
+from tidemark.sources.files import ANY_AGE
 from tidemark.schemas import ENVELOPE
 
 
@@ -63,7 +63,7 @@ def read_archive(spark: SparkSession, path: str, topic: str | None = None) -> Da
 def stream_archive(spark: SparkSession, path: str, topic: str | None = None,
                    max_files_per_trigger: int | None = 1, **options) -> DataFrame:
     """Archived message files as a stream, oldest file first, ``max_files_per_trigger`` per batch."""
-    reader = spark.readStream.schema(ENVELOPE).options(**options)
+    reader = spark.readStream.schema(ENVELOPE).option("maxFileAge", ANY_AGE).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.parquet(path)
@@ -83,9 +83,9 @@ def from_positions(log: DataFrame, positions: DataFrame) -> DataFrame:
     """Rows at or after a stored position (``topic, partition, start_offset``); others are not read.
 
     ``positions`` holds one row per partition with a position, a table as
-    large as the partitions of a topic, broadcast once its size is checked.
+    large as the partitions of a topic.
     """
-    pos = broadcast_if_small(positions.select("topic", "partition", "start_offset"))
+    pos = positions.select("topic", "partition", "start_offset")
     return (log.join(pos, ["topic", "partition"])
             .where(F.col("offset") >= F.col("start_offset")).drop("start_offset"))
 
@@ -97,7 +97,7 @@ def end_offsets(log: DataFrame) -> DataFrame:
 
 def after_ends(log: DataFrame, ends: DataFrame) -> DataFrame:
     """Rows at or after their partition's end offset in ``ends``; partitions missing there are read whole."""
-    e = broadcast_if_small(ends.select("topic", "partition", "end_offset"))
+    e = ends.select("topic", "partition", "end_offset")
     return (log.join(e, ["topic", "partition"], "left")
             .where(F.col("end_offset").isNull() | (F.col("offset") >= F.col("end_offset")))
             .drop("end_offset"))

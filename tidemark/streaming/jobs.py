@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.topics import after_ends, end_offsets
 from tidemark.streaming.ingest import BatchIngest
+from tidemark.streaming.once import FirstDelivery
 from tidemark.streaming.runner import RunReport, run_until_idle
 
 # Processing-time trigger intervals of the two job families, in seconds.
@@ -79,7 +80,8 @@ def ingest(spark: SparkSession, source: DataFrame, out_dir: str, checkpoint: str
     ``wrap`` may wrap the batch function (for instance to observe each batch).
     """
     handler = BatchIngest(out_dir=out_dir, stream_id=stream_key(checkpoint), **options)
-    fn = wrap(handler) if wrap else handler
+    fn = FirstDelivery(handler, f"{out_dir}/positions", handler.stream_id) if handler.dedupe else handler
+    fn = wrap(fn) if wrap else fn
     return run_batches(spark, source, fn, checkpoint, trigger_seconds, idle_triggers, max_triggers)
 
 

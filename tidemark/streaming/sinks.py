@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_date_partitions(df: DataFrame, path: str, date_col: str, fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``date_col``, replacing only the dates it holds."""
-    (df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(date_col).save(path))
+def write_date_partitions(df: DataFrame, path: str, date_col: str, load_id: str, fmt: str = "parquet") -> None:
+    """Write ``df`` partitioned by ``date_col`` and load; repeating a load replaces its own rows only."""
+    (df.withColumn("load_id", F.lit(load_id)).write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(date_col, "load_id").save(path))
 
 
 def replace_batch(df: DataFrame, path: str, stream_id: str, batch_id: int, fmt: str = "parquet",

@@ -1,12 +1,11 @@
-"""Keyed views kept up to date in place as micro-batches arrive.
-
-A view holds one row per key: the row that is greatest (or least) by an
-ordering column. The table is partitioned by a hash bucket of the key, and
-each batch rewrites only the buckets its keys fall in: it reads those
-buckets, merges them with the batch's own best row per key, and overwrites
-them (dynamic partition overwrite). Because the merge takes the greatest
-(least) of old and new, the view does not depend on arrival order, and a
-replayed batch changes nothing.
+"""Views with one row per key, kept up to date as micro-batches arrive.
+
+A view holds, for every key, the row that is greatest (or least) by an ordering
+column. Each batch writes only the best rows of its own keys, as its own
+partition of the table; reading the view takes the best of all batches. So the
+result does not depend on arrival order, a replayed batch replaces its own rows
+alone, and a crash never touches what earlier batches wrote. Write ``read()`` to a
+new folder from time to time to merge the batches.
 """
 
 from __future__ import annotations
@@ -16,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.streaming.sinks import replace_batch
+
 
 def _best(rows: DataFrame, key: str, order: str, keep: str) -> DataFrame:
     agg = F.max if keep == "max" else F.min
@@ -31,7 +32,7 @@ class KeyedView:
 
     ``candidates(batch)`` returns the batch's rows with columns ``key``,
     ``order`` and payload columns; ``order`` must be orderable (a struct of
-    tie-breakers works).
+    tie-breakers works). ``stream_id`` names the stream that writes.
     """
 
     path: str
@@ -39,34 +40,11 @@ class KeyedView:
     order: str
     candidates: object
     keep: str = "max"
-    buckets: int = 32
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+    stream_id: str = "view"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark: SparkSession = batch.sparkSession
-        fresh = _best(self.candidates(batch), self.key, self.order, self.keep).withColumn("_bucket", self._bucket())
-        fresh = fresh.persist()
-        try:
-            touched = [r._bucket for r in fresh.select("_bucket").distinct().collect()]
-            if not touched:
-                return
-            try:
-                old = spark.read.parquet(self.path).where(F.col("_bucket").isin(touched))
-                merged = _best(old.drop("_bucket").unionByName(fresh.drop("_bucket")),
-                               self.key, self.order, self.keep).withColumn("_bucket", self._bucket())
-            except Exception as e:  # the view does not exist yet
-                if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-                    raise
-                merged = fresh
-            # Materialise before overwriting the buckets it was read from.
-            merged = merged.checkpoint(eager=True)
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("_bucket").parquet(self.path))
-        finally:
-            fresh.unpersist()
-
+        replace_batch(_best(self.candidates(batch), self.key, self.order, self.keep), self.path, self.stream_id, batch_id)
 
-def read_view(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("_bucket")
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The view: one row per key over all batches."""
+        return _best(spark.read.parquet(self.path).drop("stream_id", "batch_id"), self.key, self.order, self.keep)
