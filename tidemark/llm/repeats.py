@@ -29,7 +29,7 @@ from tidemark.llm.tables import stored
 
 LENGTH, ANCHOR = 100, 32
 _SPAN = LENGTH - ANCHOR + 1  # anchors in one stretch
-_PIECE = 1 << 20
+_PIECE = 1 << 16  # working arrays stay in the processor's cache
 _BASE = 0x9E3779B97F4A7C15 | 1
 _RUN = np.dtype([("anchor", "<i8"), ("run", "<i8"), ("doc", "<i8"), ("mark", "<i4"), ("start", "<i8"), ("size", "<i2")])
 _LAST = (1 << 63) - 1
@@ -198,8 +198,18 @@ def repeated_stretches(texts: list[bytes], length: int = LENGTH) -> np.ndarray:
 
 
 def _index(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values(["doc", "mark", "start"])
-    size = rows["text"].str.len().to_numpy()
+    """Repeated spans among runs that share anchors, with one small index per few anchors."""
+    rows = rows.sort_values(["anchor", "doc", "mark", "start"], ignore_index=True)
+    anchor, size = rows["anchor"].to_numpy(), rows["text"].str.len().to_numpy()
+    edges = np.append(np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])), len(rows))
+    _, first = np.unique(np.append(0, np.cumsum(size))[edges] >> 15, return_index=True)
+    cuts = np.unique(np.append(edges[first], len(rows)))
+    return pd.concat([_spans(rows.iloc[lo:hi], size[lo:hi]) for lo, hi in zip(cuts, cuts[1:])])
+
+
+def _spans(rows: pd.DataFrame, size: np.ndarray) -> pd.DataFrame:
+    order = np.lexsort([rows[c] for c in ("start", "mark", "doc")])
+    rows, size = rows.iloc[order], size[order]
     found, begin = repeated_stretches(list(rows["text"])), np.cumsum(size) - size
     who = np.searchsorted(begin, found, side="right") - 1
     first = np.concatenate([[True], (found[1:] != found[:-1] + 1) | (who[1:] != who[:-1])]) if len(found) else np.zeros(0, bool)
@@ -259,7 +269,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         _fetch, "anchor long, crowded boolean, doc long, mark int, start long, text binary"), "passages")
     indexes = 64 + (open_.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0] // index_bytes)
     indexed = (passages.where("not crowded").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(indexes)).alias("part"))
-               .applyInPandas(lambda part: _index(part), _SPANS))
+               .applyInPandas(_index, _SPANS))
     single = passages.where("crowded").mapInPandas(_single_stretches, "key binary, doc long, mark int, start long")
     place = F.struct("doc", "mark", "start")
     first = single.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
