@@ -10,6 +10,7 @@ either side, so only the last window needs padding.
 from __future__ import annotations
 
 import os
+from array import array
 
 import numpy as np
 import pandas as pd
@@ -26,17 +27,44 @@ class WordIds(dict):
     """Token ids, as little-endian bytes, of the runs between ASCII white space.
 
     Only for tokenizers that drop white space and so never join two runs. Runs
-    repeat, so most are looked up instead of being tokenised again.
+    repeat, so most are looked up instead of being tokenised again. Where the
+    tokenizer proves to fold case and to part words from a comma or full stop,
+    runs that differ in these share their work, and Latin words go straight to
+    its last step.
     """
 
     def __init__(self, tokenizer):
         super().__init__()
-        self.encode = tokenizer.encode
+        self.encode, self.model, self.before = tokenizer.encode, tokenizer.model, {}
+        latin = [chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha()]
+        pieces = {c: tokenizer.pre_tokenizer.pre_tokenize_str(c) if tokenizer.pre_tokenizer else [] for c in latin}
+        self.letters = str.maketrans({c: p[0][0] for c, p in pieces.items() if len(p) == 1})
+        samples = ["the", "Running", "ZEITGEIST", "".join(map(chr, range(97, 123))), *("ma" + c + "an" for c in latin)]
+        self.plain = all(self._word(w) == self._ids(w) for w in samples)
+        self.parts = all(self._ids(w + m) == self._ids(w) + self._ids(m) for m in ",." for w in samples)
+
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        return array("I", [t.id for t in self.model.tokenize(word.lower().translate(self.letters))]).tobytes()
+
+    def _find(self, run: bytes) -> bytes:
+        text = run.decode("utf-8", "replace")
+        if self.parts and text[-1] in ",." and text[:-1].isalpha():
+            return self[run[:-1]] + self[run[-1:]]
+        if self.plain and text.isalpha() and max(text) < "\u0100" and not set(text) & set("ªµº"):
+            small = text.lower()
+            return self._word(small) if small == text else self[small.encode()]
+        return self._ids(text)
 
     def __missing__(self, run: bytes) -> bytes:
-        ids = np.array(self.encode(run.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.before.get(run)
+        if ids is None:
+            ids = self._find(run)
         if len(run) <= _LONGEST_KEPT:
-            if len(self) >= _MOST_KEPT:
+            if len(self) >= _MOST_KEPT:  # what is in use moves back from the older half
+                self.before = dict(self)
                 self.clear()
             self[run] = ids
         return ids
