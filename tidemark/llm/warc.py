@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.tables import stored
 from tidemark.session import new_work_dir
 
 _START = "WARC/1.1\r\n"
@@ -176,8 +177,9 @@ def page_archive_audit(spark, data_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'archives')}/warc"
     archive_pages(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
     page = lambda c: F.split_part(F.col(c), F.lit(":"), F.lit(3)).cast("long")
-    records = read_archives(spark, path).select(
-        "record_id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
+    records = stored(read_archives(spark, path).select(
+        "record_id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest")), "archive-records")
     responses = records.where("record_type = 'response'")
     sources = responses.select(F.col("record_id").alias("refers_to"), "payload_bytes", "payload_digest").distinct()
     revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(sources, "refers_to", "left")
