@@ -39,3 +39,15 @@ def test_odd_vectors(spark, block):
 
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_links_at_the_threshold_are_found(spark):
+    rng = np.random.default_rng(8)
+    points = rng.normal(size=(1500, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    aside = rng.normal(size=points.shape)
+    aside -= (aside * points).sum(axis=1, keepdims=True) * points
+    aside *= np.sqrt(1 / 0.951 ** 2 - 1) / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = list(enumerate(np.concatenate([points, points + aside]).tolist()))  # pairs with a cosine of 0.951
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).where("n_links = 1").count()
+    assert found >= 0.99 * len(rows)

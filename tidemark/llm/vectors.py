@@ -2,10 +2,13 @@
 
 Unit vectors are filed in coarse lists around trained centroids; what separates a
 vector from its centroid is stored as one short code per subspace. A vector is
-compared with every list that can hold a neighbour: those whose border lies
-within reach. Table lookups give its distance to each coded vector, and pairs
-that the code's known error cannot rule out are checked by exact cosine. Both
-filters keep all true pairs; training on a sample only affects speed.
+compared with the lists likely to hold a neighbour. A neighbour lies at most a known
+distance away, but seldom straight towards a border: in ``d`` dimensions a step in
+a random direction covers about ``1 / sqrt(d)`` of its length that way, so lists are
+probed up to ``deviations`` times that far. Table lookups give the distance to each
+coded vector, and pairs that the code's known error cannot rule out are checked by
+exact cosine. Every reported link is therefore true; at three deviations about one
+in a thousand may be missed where a vector lies right at a border, fewer elsewhere.
 """
 
 from __future__ import annotations
@@ -40,8 +43,9 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 class Index:
     """Centroids of the lists and of each subspace's residuals, for links of cosine at least ``least``."""
 
-    def __init__(self, sample: np.ndarray, lists: int, least: float, codes: int = 256, width: int = 8):
+    def __init__(self, sample: np.ndarray, lists: int, least: float, deviations: float, codes: int = 256, width: int = 8):
         self.least, self.reach = least, float(np.sqrt(max(0.0, 2 - 2 * least))) + 1e-9
+        self.border = self.reach * min(1.0, deviations / np.sqrt(sample.shape[1]))
         self.lists = centroids(sample, lists)
         rest = sample - self.lists[nearest(sample, self.lists)]
         self.parts = np.array_split(np.arange(sample.shape[1]), -(-sample.shape[1] // width))
@@ -55,12 +59,12 @@ class Index:
         return code.astype(np.uint8), np.sqrt(off)
 
     def probes(self, points: np.ndarray, home: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(point, list)`` pairs for the later lists whose border with the point's own is within reach."""
+        """``(point, list)`` pairs for the later lists whose border with the point's own is near enough."""
         square = (self.lists ** 2).sum(axis=1)
         away = square - 2 * points @ self.lists.T
         away -= away[np.arange(len(points)), home][:, None]
         apart = np.sqrt(np.maximum(square[home][:, None] + square - 2 * self.lists[home] @ self.lists.T, 0))
-        return np.nonzero((away <= 2 * self.reach * apart + 1e-9) & (np.arange(len(square)) > home[:, None]))
+        return np.nonzero((away <= 2 * self.border * apart + 1e-9) & (np.arange(len(square)) > home[:, None]))
 
     def distances(self, points: np.ndarray, at: int, codes: np.ndarray) -> np.ndarray:
         """Squared distances from points to coded members of list ``at``, by table lookup."""
@@ -77,7 +81,7 @@ def _unit(vectors) -> np.ndarray:
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
-def _filed(index: Index):
+def _filed(index: Index, kind: str):
     def filed(batches):
         step = max(1, (1 << 21) // len(index.lists))
         for b in batches:
@@ -87,25 +91,26 @@ def _filed(index: Index):
                 home = nearest(points, index.lists)
                 who, where = index.probes(points, home)
                 code, off = index.encode(points, home)
-                packed = [p.tobytes() for p in points]
+                packed = [np.asarray(v, kind).tobytes() for v in rows["vec"]]
                 own = pd.DataFrame({"list": home, "node": rows["node"].array, "copies": rows["copies"].array, "home": True,
                                     "point": packed, "code": [c.tobytes() for c in code], "off": off})
                 yield pd.concat([own, own.iloc[who].assign(list=where, home=False)])
     return filed
 
 
-def _links(index: Index):
+def _links(index: Index, kind: str):
     """Links within one tile: per vector how many it has, and the least vector it is connected to."""
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("home", ascending=False, kind="stable").reset_index(drop=True)
         members, at, one_block = int(rows["home"].sum()), int(rows["list"].iloc[0]), rows["i"].iloc[0] == rows["j"].iloc[0]
         found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         if members:
-            points = np.frombuffer(b"".join(rows["point"]), np.float64).reshape(len(rows), -1)
+            points = _unit(np.frombuffer(b"".join(rows["point"]), kind).reshape(len(rows), -1))
             codes = np.frombuffer(b"".join(rows["code"][:members]), np.uint8).reshape(members, -1)
             limit, block = (index.reach + rows["off"].to_numpy()[:members]) ** 2 + 1e-9, rows["own"].to_numpy()
-            for lo in range(0, len(rows), 512):
-                part = slice(lo, lo + 512)
+            step = max(64, (1 << 21) // members)
+            for lo in range(0, len(rows), step):
+                part = slice(lo, lo + step)
                 a, b = np.nonzero(index.distances(points[part], at, codes) <= limit)
                 a += lo
                 once = (a > b) & (one_block | (block[a] != block[b]))
@@ -125,7 +130,7 @@ def _links(index: Index):
 
 
 def near_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least: float = 0.95,
-                 sample_rows: int = 20_000, block: int = 1024) -> DataFrame:
+                 sample_rows: int = 20_000, block: int = 8192, deviations: float = 3.0) -> DataFrame:
     """Link vectors whose cosine is at least ``least`` and name the groups that the links form.
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other rows linked
@@ -134,9 +139,11 @@ def near_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str
     non-finite components link with nothing, as do those whose length is not the
     table's most frequent one. Equal vectors are compared once and counted as
     often as they occur. A list of more than ``block`` rows is compared block
-    against block. Other columns are not read.
+    against block. ``deviations`` sets how far lists are probed (see above; infinity
+    finds every link). Other columns are not read.
     """
     vec = F.col(vector_col).cast("array<double>")
+    kind = "<f4" if dict(embeddings.dtypes)[vector_col] == "array<float>" else "<f8"  # as exact as the input
     rows = embeddings.select(F.col(id_col).cast("long").alias("vec_id"), vec.alias("vec"))
     usable = (F.forall("vec", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vec", lambda x: x != 0))
     usual = rows.where(usable).groupBy(F.size("vec").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -147,14 +154,14 @@ def near_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str
     total = nodes.count()
     if total:
         sample = _unit([r["vec"] for r in bounded_sample(nodes, sample_rows, F.col("node")).select("vec").toLocalIterator()])
-        index = Index(sample, int(np.ceil(np.sqrt(total) / 2)), least)
+        index = Index(sample, int(np.ceil(np.sqrt(total) / 2)), least, deviations)
         filed = stored(nodes.select("node", "copies", "vec").mapInPandas(
-            _filed(index), "list int, node long, copies long, home boolean, point binary, code binary, off double"), "vector-lists")
+            _filed(index, kind), "list int, node long, copies long, home boolean, point binary, code binary, off double"), "vector-lists")
         crowded = filed.groupBy("list").count().select("list", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
         tiles = (filed.join(crowded, "list").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                  .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("other", "blocks"))
-        links = stored(tiles.groupBy("list", "i", "j").applyInPandas(_links(index), "node long, links long, least long"), "vector-links")
+        links = stored(tiles.groupBy("list", "i", "j").applyInPandas(_links(index, kind), "node long, links long, least long"), "vector-links")
         groups = components(links.select(F.col("node").alias("a"), F.col("least").alias("b")))
         named = (nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
                  .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
