@@ -15,6 +15,7 @@ from tidemark.sources.files import scan_whole_files
 from tidemark.sources.topics import stream_archive
 from tidemark.streaming import jobs
 from tidemark.streaming.sinks import write_date_partitions
+from tidemark.streaming.windows import lag_rollup
 
 GOOD = "<exampleXML><property1>1</property1></exampleXML>"
 T0 = dt.datetime(2026, 3, 1)
@@ -78,3 +79,32 @@ def test_odd_forms(spark):
     assert of(root_tag(F.col("v")), "<>abc<x", "<a>", "< b") == ["", "a", ""]
     keys = distinct_keys_per_day(_log(spark, [1]).withColumn("key", F.lit(None).cast("string")))
     assert [r["n_keys_estimate"] for r in keys.collect()] == [0.0]
+
+
+def test_restart_keeps_the_first_start_positions(spark, scratch):
+    positions = "topic string, partition int, start_offset long"
+    for offsets, start in (([1, 5], 1), ([6, 9], 8)):  # the offset store moves on between the runs
+        _log(spark, offsets).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        source = jobs.start_at_positions(spark, stream_archive(spark, f"{scratch}/in"),
+                                         spark.createDataFrame([("t", 0, start)], positions), f"{scratch}/ck")
+        jobs.ingest_topic(spark, source, f"{scratch}/out", f"{scratch}/ck", trigger_seconds=0.2)
+    assert sorted(r["insertId"] for r in jobs.accepted_table(spark, f"{scratch}/out").collect()) == ["0-1", "0-5", "0-6", "0-9"]
+
+
+def test_declared_tables_are_loaded_by_date(spark, scratch):
+    fields = "[{'name': 'insertId', 'type': 'STRING'}, {'name': 'ingest_date', 'type': 'DATE'}, {'name': 'property1', 'type': 'STRING'}]"
+    schemas = spark.createDataFrame([("dated", "t", "exampleXML", fields), ("plain", "t", "exampleXML", "[{'name': 'property1', 'type': 'STRING'}]")],
+                                    "table_name string, topic string, root_tag string, field_list string")
+    for offsets in ([1, 2], [2, 3]):
+        _log(spark, offsets).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        jobs.load_declared_tables(spark, schemas, lambda topic: stream_archive(spark, f"{scratch}/in", topic),
+                                  f"{scratch}/out", f"{scratch}/ck", trigger_seconds=0.2, fmt="orc", options={"compression": "zlib"})
+    dated = spark.read.orc(f"{scratch}/out/dated/accepted").select("insertId", "ingest_date", "property1")
+    assert sorted(tuple(r) for r in dated.collect()) == [(f"0-{o}", T0.date(), "1") for o in (1, 2, 3)]
+    assert spark.read.orc(f"{scratch}/out/plain/accepted").count() == 3
+
+
+def test_lag_behind_the_newest_message(spark):
+    at = [T0 + dt.timedelta(seconds=s) for s in (0, 10, 4.5)]
+    partials = spark.createDataFrame([(0, 0, at[0]), (0, 1, at[1]), (1, 0, at[2])], "batch_id long, partition int, batch_newest timestamp")
+    assert sorted((r["batch_id"], r["partition"], r["lag_seconds"]) for r in lag_rollup(partials).collect()) == [(0, 0, 10.0), (0, 1, 0.0), (1, 0, 5.5)]

@@ -46,6 +46,11 @@ def kafka_options(topic: str, bootstrap_servers: str, starting: str | dict = "la
     return opts
 
 
+def start_vector(positions: DataFrame) -> dict[int, int]:
+    """Stored positions of one topic as a start for :func:`kafka_options`; one row per partition."""
+    return {r["partition"]: r["start_offset"] for r in positions.select("partition", "start_offset").collect()}
+
+
 def kafka_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     """A live topic as envelopes (key and value decoded as UTF-8 strings)."""
     raw = spark.readStream.format("kafka").options(**options).load()

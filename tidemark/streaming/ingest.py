@@ -18,13 +18,14 @@ out the same however often batches are repeated.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.ids import insert_id
+from tidemark.functions.times import utc_date
 from tidemark.functions.xml import with_record
 from tidemark.operators.shape import conform
 from tidemark.schemas import METRICS, POSITION
@@ -43,7 +44,10 @@ class BatchIngest:
     ``dedupe``       one row per message position (archive copies count once).
     ``keep_topic``   also write the topic, for tables fed by several topics.
     ``schema``       the declared output table; accepted rows are conformed to
-                     its columns, order and types (overrides ``columns``).
+                     its columns, order and types (overrides ``columns``). A
+                     declared ``ingest_date`` is the UTC date of the message time,
+                     which a replay does not change, and partitions the table.
+    ``fmt``, ``options``  format of the accepted table and options for its writer.
     """
 
     out_dir: str
@@ -60,6 +64,13 @@ class BatchIngest:
     dedupe: bool = True
     keep_topic: bool = False
     schema: T.StructType | None = None
+    fmt: str = "parquet"
+    options: dict = field(default_factory=dict)
+
+    @property
+    def dates(self) -> tuple:
+        """The declared date column, if the table has one."""
+        return ("ingest_date",) if self.schema is not None and "ingest_date" in self.schema.fieldNames() else ()
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
@@ -67,9 +78,10 @@ class BatchIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # A micro-batch already has one input partition per topic partition (or
         # per file split), so it is parsed where it lies, without a repartition.
-        parsed = with_record(batch.select(*POSITION, "value"), out="record",
+        dates = [utc_date(F.col("timestamp")).alias(c) for c in self.dates]
+        parsed = with_record(batch.select(*POSITION, "value", *dates), out="record",
                              root=self.root, fields=self.fields)
-        slim = parsed.select(*POSITION, "value", "record.accepted", "record.reason",
+        slim = parsed.select(*POSITION, "value", *self.dates, "record.accepted", "record.reason",
                              *[F.col(f"record.{f}").alias(f) for f in self.fields])
         # One row per position, with the number of archived copies delivered.
         if self.dedupe:
@@ -117,7 +129,9 @@ class BatchIngest:
         # The outputs are independent reads of the persisted batch: write them side by side.
         # The metrics row needs only the accepted write's time, so it starts once that is done.
         with ThreadPoolExecutor(max_workers=len(writes) + 1) as pool:
-            futures = {name: pool.submit(replace_batch, df, self.path(name), self.stream_id, batch_id)
+            declared = dict(fmt=self.fmt, partition_by=self.dates, **self.options)
+            futures = {name: pool.submit(replace_batch, df, self.path(name), self.stream_id, batch_id,
+                                         **(declared if name == "accepted" else {}))
                        for name, df in writes.items()}
             seconds = futures["accepted"].result() if "accepted" in futures else None
             if self.metrics:

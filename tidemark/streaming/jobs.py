@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.topics import after_ends, end_offsets
+from tidemark.operators.shape import field_list_schema
+from tidemark.sources.topics import after_ends, end_offsets, from_positions
 from tidemark.streaming.ingest import BatchIngest
 from tidemark.streaming.once import FirstDelivery
 from tidemark.streaming.runner import RunReport, run_until_idle
@@ -32,6 +34,27 @@ def stream_key(checkpoint: str) -> str:
     return hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:16]
 
 
+def _as_first_stored(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:
+    """``table`` as it was when first stored at ``path``; later calls read it back unchanged."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:  # first start, or one that stopped before the table was complete
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+    table.coalesce(1).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def start_at_positions(spark: SparkSession, source: DataFrame, positions: DataFrame, checkpoint: str) -> DataFrame:
+    """Read ``source`` from stored ``positions`` (``topic, partition, start_offset``) at *first* start, on an archive.
+
+    The positions are kept beside the checkpoint: the offset store moves on
+    while the stream runs, and a restart must not skip what lies in between.
+    """
+    positions = positions.select("topic", "partition", "start_offset")
+    return from_positions(source, _as_first_stored(spark, positions, checkpoint.rstrip("/") + "_start_positions"))
+
+
 def start_at_end(spark: SparkSession, source: DataFrame, present: DataFrame, checkpoint: str) -> DataFrame:
     """Read ``source`` from each partition's end at *first* start, on an archive.
 
@@ -40,13 +63,7 @@ def start_at_end(spark: SparkSession, source: DataFrame, present: DataFrame, che
     position instead of taking a new end. Partitions missing from the stored
     ends are read from their first offset.
     """
-    ends_path = checkpoint.rstrip("/") + "_start_ends"
-    try:
-        ends = spark.read.parquet(ends_path)
-    except Exception:  # first start: nothing stored yet
-        end_offsets(present).write.parquet(ends_path)
-        ends = spark.read.parquet(ends_path)
-    return after_ends(source, ends)
+    return after_ends(source, _as_first_stored(spark, end_offsets(present), checkpoint.rstrip("/") + "_start_ends"))
 
 
 def run_batches(spark: SparkSession, source: DataFrame, fn, checkpoint: str,
@@ -101,6 +118,22 @@ def load_topic_table(spark, source, out_dir, checkpoint, **kw) -> RunReport:
                   ledger=False, rejects=False, skip_empty=False, **kw)
 
 
+def load_declared_tables(spark, schemas, source_for, out_dir, checkpoint, **kw) -> dict:
+    """Load every declared table of ``schemas`` from its topic with :func:`ingest_topic`.
+
+    ``schemas`` has a row per table (``table_name, topic, root_tag, field_list``);
+    ``source_for(topic)`` gives the topic's stream. Each table has a folder of its
+    own with its rejects, ledger and metrics. Returns each table's declared schema.
+    """
+    tables = {}
+    for t in schemas.select("table_name", "topic", "root_tag", "field_list").orderBy("table_name").collect():
+        schema = tables[t.table_name] = field_list_schema(t.field_list)
+        fields = tuple(f for f in schema.fieldNames() if f not in ("insertId", "ingest_date"))
+        ingest_topic(spark, source_for(t.topic), f"{out_dir}/{t.table_name}", f"{checkpoint}/{t.table_name}",
+                     root=t.root_tag, fields=fields, schema=schema, **kw)
+    return tables
+
+
 def count_topic(spark, source, out_dir, checkpoint, strict: bool = True,
                 trigger_seconds: float = COUNTING_TRIGGER_SECONDS, **kw) -> RunReport:
     """Count each micro-batch of a topic (raw rows, parsed records, per partition), zeros included.

@@ -23,16 +23,17 @@ def write_date_partitions(df: DataFrame, path: str, date_col: str, load_id: str,
 
 
 def replace_batch(df: DataFrame, path: str, stream_id: str, batch_id: int, fmt: str = "parquet",
-                  partition_by=()) -> float:
+                  partition_by=(), **options) -> float:
     """Write one micro-batch's rows as the partition ``(stream_id, batch_id)``; returns write seconds.
 
     A replayed batch replaces its own earlier output. The two id columns are
     partition columns of the table; extra ``partition_by`` columns nest below.
+    ``options`` go to the writer of format ``fmt``.
     """
     out = (df.withColumn("stream_id", F.lit(stream_id))
            .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")))
     start = time.monotonic()
-    (out.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (out.write.format(fmt).mode("overwrite").options(**options).option("partitionOverwriteMode", "dynamic")
      .partitionBy("stream_id", "batch_id", *partition_by).save(path))
     return time.monotonic() - start
 

@@ -88,6 +88,25 @@ def session_rollup(fragments: DataFrame, gap_seconds: int = 1800) -> DataFrame:
                          "n_messages")
 
 
+def newest_per_partition(messages: DataFrame) -> DataFrame:
+    """Newest message time that a batch delivered in each partition."""
+    return messages.groupBy("partition").agg(F.max("timestamp").alias("batch_newest"))
+
+
+def lag_rollup(partials: DataFrame) -> DataFrame:
+    """How far each partition's batch ran behind the newest time the stream had delivered by then.
+
+    ``partials`` are those of one stream (:func:`newest_per_partition`). The running
+    maximum is taken over one row per batch.
+    """
+    so_far = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    newest = partials.groupBy("batch_id").agg(F.max("batch_newest").alias("newest")).select(
+        "batch_id", F.max("newest").over(so_far).alias("stream_newest"))
+    lag = (F.unix_micros("stream_newest") - F.unix_micros("batch_newest")) / _MICROS
+    return partials.join(newest, "batch_id").select(
+        "batch_id", "partition", "batch_newest", "stream_newest", lag.alias("lag_seconds"))
+
+
 @dataclass
 class BatchPartials:
     """``foreachBatch`` callable writing one batch's partial aggregate (``partials(batch)``)."""
