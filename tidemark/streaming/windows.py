@@ -104,7 +104,7 @@ def lag_rollup(partials: DataFrame) -> DataFrame:
         "batch_id", F.max("newest").over(so_far).alias("stream_newest"))
     lag = (F.unix_micros("stream_newest") - F.unix_micros("batch_newest")) / _MICROS
     return partials.join(newest, "batch_id").select(
-        "batch_id", "partition", "batch_newest", "stream_newest", lag.alias("lag_seconds"))
+        F.col("batch_id").cast("bigint"), "partition", "batch_newest", "stream_newest", lag.alias("lag_seconds"))
 
 
 @dataclass
