@@ -108,3 +108,10 @@ def test_lag_behind_the_newest_message(spark):
     at = [T0 + dt.timedelta(seconds=s) for s in (0, 10, 4.5)]
     partials = spark.createDataFrame([(0, 0, at[0]), (0, 1, at[1]), (1, 0, at[2])], "batch_id long, partition int, batch_newest timestamp")
     assert sorted((r["batch_id"], r["partition"], r["lag_seconds"]) for r in lag_rollup(partials).collect()) == [(0, 0, 10.0), (0, 1, 0.0), (1, 0, 5.5)]
+
+
+def test_a_run_without_new_files_reports_zero(spark, tmp_path, scratch):
+    (tmp_path / "a.xml").write_text(GOOD)
+    for _ in range(2):
+        jobs.count_file_stream(spark, str(tmp_path), f"{scratch}/out", f"{scratch}/ck")
+    assert sorted(r["n_files"] for r in spark.read.parquet(f"{scratch}/out/counts").collect()) == [0, 1]

@@ -13,9 +13,11 @@ from __future__ import annotations
 import inspect
 import sys
 
-from tidemark.plans import audit_reports, commit_reports, file_reports, record_jobs, topic_reports, warehouse_reports
+from tidemark.plans import audit_reports, commit_reports, file_reports, history_reports, record_jobs, topic_reports
+from tidemark.plans import warehouse_reports
 
-_MODULES = [topic_reports, commit_reports, warehouse_reports, file_reports, record_jobs, audit_reports]
+_MODULES = [topic_reports, commit_reports, warehouse_reports, file_reports, record_jobs, audit_reports,
+            history_reports]
 
 
 def reports() -> dict:

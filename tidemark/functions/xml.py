@@ -73,10 +73,7 @@ def with_record(df: DataFrame, payload: str = "value", out: str = "record",
     fields = tuple(fields)
     p = F.col(payload)
     fast_col, exact_col = f"__{out}_fast", f"__{out}_exact"
-    if len(fields) == 1:
-        fast = F.regexp_replace(p, _fast_form(root, fields[0]), _MARK + "$1")
-    else:
-        fast = F.lit(None).cast("string")
+    fast = F.regexp_replace(p, _fast_form(root, fields[0]), _MARK + "$1") if fields else F.lit(None).cast("string")
     staged = df.withColumn(fast_col, fast)
     settled = F.coalesce(F.col(fast_col).startswith(_MARK) & ~p.startswith(_MARK), F.lit(False))
     staged = staged.withColumn(exact_col, _slow_tier(root, fields)(F.when(p.isNotNull() & ~settled, p)))
@@ -90,12 +87,24 @@ def with_record(df: DataFrame, payload: str = "value", out: str = "record",
         .otherwise(F.lit("bad_xml")).alias("reason"),
     ]
     for f in fields:
-        cols.append(F.when(settled, F.substring(F.col(fast_col), 2, 1 << 30)).otherwise(slow[f]).alias(f))
+        # The common shape holds the first field alone.
+        text = F.substring(F.col(fast_col), 2, 1 << 30) if f == fields[0] else F.lit(None).cast("string")
+        cols.append(F.when(settled, text).otherwise(slow[f]).alias(f))
     cols.append(F.when(p.isNull() | settled, no_children)
                 .otherwise(F.coalesce(slow["children"], no_children)).alias("children"))
     return staged.withColumn(out, F.struct(*cols)).drop(fast_col, exact_col)
 
 
+def any_namespace_record(payload: Column, roots, fields=("property1",)) -> Column:
+    """``struct<accepted, <fields>, children>`` of a payload whose root may have any of the names ``roots``.
+
+    Elements are known by their local names; prefixes and namespaces are ignored. All
+    other rules are those of :func:`with_record`. Always runs the exact reader.
+    """
+    reader = xmlrecord.batch_reader(tuple(roots), tuple(fields), namespaces=False)
+    return F.pandas_udf(reader, _slow_type(fields)).asNondeterministic()(payload)
+
+
 def reject_cause(payload: Column, root: str = "exampleXML") -> Column:
     """Why a payload is rejected, as a short code (see :func:`tidemark.functions.xmlrecord.reject_cause`).
 

@@ -29,11 +29,12 @@ class _Reject(Exception):
 
 
 class _RecordHandler:
-    __slots__ = ("root", "fields", "depth", "seen_root", "after_root",
+    __slots__ = ("roots", "namespaces", "fields", "depth", "seen_root", "after_root",
                  "current", "buffer", "values", "children")
 
-    def __init__(self, root: str, fields: tuple[str, ...]):
-        self.root = root
+    def __init__(self, root, fields: tuple[str, ...], namespaces: bool = True):
+        self.roots = (root,) if isinstance(root, str) else root
+        self.namespaces = namespaces
         self.fields = fields
         self.depth = 0
         self.seen_root = False
@@ -51,8 +52,10 @@ class _RecordHandler:
             raise _Reject("processing instruction after the root")
 
     def start(self, name, attrs):
+        if not self.namespaces:
+            name = name.rsplit(":", 1)[-1]
         if self.depth == 0:
-            if self.seen_root or name != self.root:
+            if self.seen_root or name not in self.roots:
                 raise _Reject("wrong root")
             self.seen_root = True
         elif self.depth == 1:
@@ -65,6 +68,8 @@ class _RecordHandler:
         self.depth += 1
 
     def end(self, name):
+        if not self.namespaces:
+            name = name.rsplit(":", 1)[-1]
         self.depth -= 1
         if self.depth == 1 and self.current is not None and name == self.current:
             self.values[self.current] = "".join(self.buffer)
@@ -77,17 +82,18 @@ class _RecordHandler:
             self.buffer.append(data)
 
 
-def read_record(payload, root: str = "exampleXML", fields: tuple[str, ...] = ("property1",)):
+def read_record(payload, root="exampleXML", fields: tuple[str, ...] = ("property1",), namespaces: bool = True):
     """Return ``(accepted, values, children)`` for one payload.
 
     ``values`` maps each field to its text or None; ``children`` lists the
     local names of the root's other direct child elements in document order.
-    A rejected payload returns ``(False, {}, [])``.
+    A rejected payload returns ``(False, {}, [])``. ``root`` may be a tuple of allowed
+    names. Without ``namespaces`` elements are known by their local names alone.
     """
     if payload is None or payload.startswith(_BOM):
         return False, {}, []
-    handler = _RecordHandler(root, tuple(fields))
-    parser = expat.ParserCreate(namespace_separator=_NS_SEP)
+    handler = _RecordHandler(root, tuple(fields), namespaces)
+    parser = expat.ParserCreate(namespace_separator=_NS_SEP if namespaces else None)
     parser.buffer_text = True
     parser.StartDoctypeDeclHandler = handler.doctype
     parser.ProcessingInstructionHandler = handler.pi
@@ -103,7 +109,7 @@ def read_record(payload, root: str = "exampleXML", fields: tuple[str, ...] = ("p
     return True, {f: handler.values.get(f) for f in fields}, handler.children
 
 
-def batch_reader(root: str, fields: tuple[str, ...]):
+def batch_reader(root, fields: tuple[str, ...], namespaces: bool = True):
     """A function from a pandas Series of payloads to a DataFrame of parse results.
 
     Null inputs give all-null rows (the caller sends null for payloads it has
@@ -121,7 +127,7 @@ def batch_reader(root: str, fields: tuple[str, ...]):
                 for f in fields:
                     values[f].append(None)
                 continue
-            ok, vals, kids = read_record(p, root, fields)
+            ok, vals, kids = read_record(p, root, fields, namespaces)
             accepted.append(ok)
             children.append(kids)
             for f in fields:

@@ -32,13 +32,13 @@ def reject_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 def resent_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identical non-null payloads from one key at more than one position of a topic (producer resends).
 
-    Grouped by a SHA-256 digest and the payload itself, so equal digests never
-    merge different payloads; copies of one position count once. Messages without a
-    key have no common producer and are left out.
+    Payloads count as identical when their SHA-256 digests are, so none is shuffled;
+    copies of one position count once. Messages without a key have no common
+    producer and are left out.
     """
     log = table(spark, data_dir, "topic_log").where("value is not null and key is not null")
-    msgs = messages.distinct_messages(log.select(*POSITION, "key", "value"))
-    groups = msgs.groupBy("topic", "key", F.sha2("value", 256).alias("payload_sha256"), "value").agg(
+    msgs = messages.distinct_messages(log.select(*POSITION, "key", F.sha2("value", 256).alias("payload_sha256")))
+    groups = msgs.groupBy("topic", "key", "payload_sha256").agg(
         F.count(F.lit(1)).alias("n_positions"),
         F.min(F.struct("partition", "offset")).alias("_first"),
         F.max(F.struct("partition", "offset")).alias("_last"))

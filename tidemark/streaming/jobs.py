@@ -148,12 +148,14 @@ def count_topic(spark, source, out_dir, checkpoint, strict: bool = True,
 def count_file_stream(spark, directory, out_dir, checkpoint) -> int:
     """Count the files arriving under ``directory`` per micro-batch, without parsing; drains and stops.
 
-    Empty files, which the stream cannot deliver, are recorded after the
-    drain; returns how many new ones there were.
+    A run that finds no new file reports zero. Empty files, which the stream cannot
+    deliver, are recorded after the drain; returns how many new ones there were.
     """
     from tidemark.sources.files import stream_whole_files
-    from tidemark.streaming.files import BatchFileCount, record_empty_files
-    drain(stream_whole_files(spark, directory), BatchFileCount(out_dir, stream_key(checkpoint)), checkpoint)
+    from tidemark.streaming.files import BatchFileCount, record_empty_files, record_quiet_run
+    query = drain(stream_whole_files(spark, directory), BatchFileCount(out_dir, stream_key(checkpoint)), checkpoint)
+    if not any(p["numInputRows"] for p in query.recentProgress):
+        record_quiet_run(spark, out_dir, str(query.runId))
     return record_empty_files(spark, directory, out_dir)
 
 

@@ -7,10 +7,10 @@ of all partials. A late message simply adds to its window's partial in the
 batch that brings it. Partials are combined map-side, so a hot key costs one
 partial row per task and window, and the rollup shuffles only partials.
 
-Sessions use the same idea: each batch cuts its messages into session
-fragments per key and 10-minute chunk, and the rollup merges fragments whose
-gap is at most the session gap. The merge is exact for any split into
-batches or chunks; the chunks keep a hot key's messages out of one task.
+Sessions use the same idea: each batch reduces its messages to one fragment per
+key and time slice no longer than the session gap, and the rollup merges
+fragments whose gap is at most the session gap. The merge is exact for any split
+into batches or slices, and a hot key costs one partial row per task and slice.
 """
 
 from __future__ import annotations
@@ -55,34 +55,28 @@ def sliding_rollup(partials: DataFrame) -> DataFrame:
     return partials.groupBy("key", "window_start", "window_end").agg(F.sum("n_messages").alias("n_messages"))
 
 
-def _cut_sessions(points: DataFrame, gap_us: int, first: str, last: str, count: str, part_cols) -> DataFrame:
-    """Merge intervals [first, last] of each key whose gap to all earlier ones is <= ``gap_us``."""
-    w = Window.partitionBy("key", *part_cols).orderBy(first, last)
-    prev_last = F.max(last).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = points.withColumn("_new", F.when(
-        prev_last.isNull() | (F.unix_micros(F.col(first)) - F.unix_micros(prev_last) > gap_us), 1).otherwise(0))
-    sid = starts.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return sid.groupBy("key", *part_cols, "_sid").agg(
-        F.min(first).alias("first_ts"), F.max(last).alias("last_ts"), F.sum(count).alias("n_messages")
-    ).drop("_sid")
-
-
 def session_fragments(messages: DataFrame, gap_seconds: int = 1800, chunk: str = "10 minutes") -> DataFrame:
-    """Session fragments of one batch per key and time chunk: ``key, first_ts, last_ts, n_messages``.
+    """Session fragments of one batch per key and time slice: ``key, first_ts, last_ts, n_messages``.
 
-    Cutting by chunk first spreads a hot key over many tasks; the rollup joins
-    fragments across chunks and batches.
+    Slices end at every multiple of ``chunk`` and of the gap, so messages of one
+    slice always belong to one session and need no sorting.
     """
-    msgs = (messages.select(*POSITION, "key", "timestamp").where(F.col("key").isNotNull())
-            .dropDuplicates(POSITION)
-            .select("key", F.col("timestamp").alias("t"), F.lit(1).cast("bigint").alias("one"),
-                    F.window("timestamp", chunk).start.alias("chunk")))
-    return _cut_sessions(msgs, gap_seconds * _MICROS, "t", "t", "one", ["chunk"]).drop("chunk")
+    msgs = messages.select(*POSITION, "key", "timestamp").where(F.col("key").isNotNull()).dropDuplicates(POSITION)
+    gap_slice = F.floor(F.unix_micros("timestamp") / F.lit(gap_seconds * _MICROS))
+    return msgs.groupBy("key", F.window("timestamp", chunk).alias("chunk"), gap_slice.alias("gap_slice")).agg(
+        F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
+        F.count(F.lit(1)).alias("n_messages")).drop("chunk", "gap_slice")
 
 
 def session_rollup(fragments: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Whole sessions from fragments: ``key, session_start, session_end (last + gap), n_messages``."""
-    merged = _cut_sessions(fragments, gap_seconds * _MICROS, "first_ts", "last_ts", "n_messages", [])
+    by_time = Window.partitionBy("key").orderBy("first_ts", "last_ts")
+    before = F.max("last_ts").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.unix_micros("first_ts") - F.unix_micros(before) > gap_seconds * _MICROS
+    numbered = fragments.withColumn("opens", F.coalesce(apart, F.lit(True)).cast("int")).withColumn(
+        "session", F.sum("opens").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = numbered.groupBy("key", "session").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("n_messages").alias("n_messages"))
     return merged.select("key", F.col("first_ts").alias("session_start"),
                          (F.col("last_ts") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),
                          "n_messages")
