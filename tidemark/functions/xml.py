@@ -17,6 +17,7 @@ apply source filters *before* parsing so they still reach the scan.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -99,7 +100,8 @@ def any_namespace_record(payload: Column, roots, fields=("property1",)) -> Colum
     """``struct<accepted, <fields>, children>`` of a payload whose root may have any of the names ``roots``.
 
     Elements are known by their local names; prefixes and namespaces are ignored. All
-    other rules are those of :func:`with_record`. Always runs the exact reader.
+    other rules are those of :func:`with_record`. Always runs the exact reader; a null
+    payload gives nulls.
     """
     reader = xmlrecord.batch_reader(tuple(roots), tuple(fields), namespaces=False)
     return F.pandas_udf(reader, _slow_type(fields)).asNondeterministic()(payload)
@@ -127,14 +129,48 @@ def root_tag(payload: Column) -> Column:
         F.regexp_like(first, F.lit(r"[ \t\r\n>]")), F.lit("")).otherwise(F.substring(tag, 2, 1 << 30))
 
 
-def render_record(value: Column, root: str = "exampleXML", field: str = "property1") -> Column:
-    """Render one string field as an XML record, escaped as XML requires.
+def with_groups(df: DataFrame, head: T.StructType, group: str, rows: T.StructType, root: str,
+                payload: str = "value") -> DataFrame:
+    """Add ``reason``, ``head`` (struct) and ``rows`` (array of structs) read from nested documents.
 
-    A null value omits the element. Carriage returns are written as character
-    references so that they survive the parser's line-end normalisation.
+    ``head`` declares the root's own fields and ``rows`` those of its repeated child
+    ``group``; all are typed. ``reason`` is null for an accepted document, ``'bad_xml'``
+    for a malformed one and ``'bad_value'`` where a text does not fit its declared type.
     """
-    escaped = value
+    texts = T.ArrayType(T.StringType())
+    read = F.pandas_udf(
+        xmlrecord.group_reader(root, tuple(head.fieldNames()), group, tuple(rows.fieldNames())),
+        T.StructType().add("accepted", T.BooleanType()).add("head", texts).add("rows", T.ArrayType(texts))
+    ).asNondeterministic()
+    document = df.withColumn("__document", read(F.col(payload)))
+
+    def typed(values, schema):
+        return F.struct(*[values[i].try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
+
+    def misfits(values, schema):
+        checks = [values[i].isNotNull() & values[i].try_cast(f.dataType).isNull() for i, f in enumerate(schema.fields)]
+        return reduce(Column.__or__, checks)
+
+    own, repeated = F.col("__document.head"), F.col("__document.rows")
+    reason = F.when(~F.col("__document.accepted"), "bad_xml").when(
+        misfits(own, head) | F.exists(repeated, lambda r: misfits(r, rows)), "bad_value")
+    return document.withColumns({"reason": reason, "head": typed(own, head),
+                                 "rows": F.transform(repeated, lambda r: typed(r, rows))}).drop("__document")
+
+
+def element(name: str, value: Column) -> Column:
+    """``value`` as the text of an XML element, or null when it is null."""
+    return F.concat(F.lit(f"<{name}>"), escaped(value), F.lit(f"</{name}>"))
+
+
+def escaped(value: Column) -> Column:
+    """``value`` as XML text; carriage returns become references, which line-end normalisation keeps."""
     for char, ref in [("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;")]:
-        escaped = F.replace(escaped, F.lit(char), F.lit(ref))
+        value = F.replace(value, F.lit(char), F.lit(ref))
+    return value
+
+
+def render_record(value: Column, root: str = "exampleXML", field: str = "property1") -> Column:
+    """Render one string field as an XML record, escaped as XML requires; a null value omits the element."""
     return F.when(value.isNull(), F.lit(f"<{root}/>")).otherwise(
-        F.concat(F.lit(f"<{root}><{field}>"), escaped, F.lit(f"</{field}></{root}>")))
+        F.concat(F.lit(f"<{root}>"), element(field, value), F.lit(f"</{root}>")))

@@ -82,18 +82,38 @@ class _RecordHandler:
             self.buffer.append(data)
 
 
-def read_record(payload, root="exampleXML", fields: tuple[str, ...] = ("property1",), namespaces: bool = True):
-    """Return ``(accepted, values, children)`` for one payload.
+class _GroupHandler(_RecordHandler):
+    """Also collects the root's repeated children named ``group``, each with fields of its own."""
 
-    ``values`` maps each field to its text or None; ``children`` lists the
-    local names of the root's other direct child elements in document order.
-    A rejected payload returns ``(False, {}, [])``. ``root`` may be a tuple of allowed
-    names. Without ``namespaces`` elements are known by their local names alone.
-    """
+    def __init__(self, root: str, fields: tuple[str, ...], group: str, group_fields: tuple[str, ...]):
+        super().__init__(root, fields)
+        self.group = group
+        self.group_fields = group_fields
+        self.in_group = False
+        self.rows: list[dict[str, str]] = []
+
+    def start(self, name, attrs):
+        if self.depth == 1:
+            self.in_group = name == self.group
+            if self.in_group:
+                self.rows.append({})
+        elif self.depth == 2 and self.in_group and name in self.group_fields:
+            self.current = name
+            self.buffer = []
+        super().start(name, attrs)
+
+    def end(self, name):
+        if self.depth == 3 and self.in_group and name == self.current:
+            self.rows[-1][name] = "".join(self.buffer)
+            self.current = None
+        super().end(name)
+
+
+def _well_formed(payload, handler: _RecordHandler) -> bool:
+    """Run ``handler`` over the payload; False when it is not one document by the rules above."""
     if payload is None or payload.startswith(_BOM):
-        return False, {}, []
-    handler = _RecordHandler(root, tuple(fields), namespaces)
-    parser = expat.ParserCreate(namespace_separator=_NS_SEP if namespaces else None)
+        return False
+    parser = expat.ParserCreate(namespace_separator=_NS_SEP if handler.namespaces else None)
     parser.buffer_text = True
     parser.StartDoctypeDeclHandler = handler.doctype
     parser.ProcessingInstructionHandler = handler.pi
@@ -103,12 +123,46 @@ def read_record(payload, root="exampleXML", fields: tuple[str, ...] = ("property
     try:
         parser.Parse(payload, True)
     except (_Reject, expat.ExpatError, ValueError):
-        return False, {}, []
-    if not handler.seen_root:
+        return False
+    return handler.seen_root
+
+
+def read_record(payload, root="exampleXML", fields: tuple[str, ...] = ("property1",), namespaces: bool = True):
+    """Return ``(accepted, values, children)`` for one payload.
+
+    ``values`` maps each field to its text or None; ``children`` lists the
+    local names of the root's other direct child elements in document order.
+    A rejected payload returns ``(False, {}, [])``. ``root`` may be a tuple of allowed
+    names. Without ``namespaces`` elements are known by their local names alone.
+    """
+    handler = _RecordHandler(root, tuple(fields), namespaces)
+    if not _well_formed(payload, handler):
         return False, {}, []
     return True, {f: handler.values.get(f) for f in fields}, handler.children
 
 
+def group_reader(root: str, fields: tuple[str, ...], group: str, group_fields: tuple[str, ...]):
+    """A function from a pandas Series of payloads to their root fields and repeated groups.
+
+    The DataFrame has ``accepted``, ``head`` (the root's field texts in order) and ``rows``
+    (the same for each ``group`` element); a rejected payload has null for both.
+    """
+    import pandas as pd
+
+    def read_batch(payloads):
+        out = []
+        for p in payloads:
+            handler = _GroupHandler(root, fields, group, group_fields)
+            if _well_formed(p, handler):
+                out.append((True, [handler.values.get(f) for f in fields],
+                            [[row.get(f) for f in group_fields] for row in handler.rows]))
+            else:
+                out.append((False, None, None))
+        return pd.DataFrame(out, columns=["accepted", "head", "rows"])
+
+    return read_batch
+
+
 def batch_reader(root, fields: tuple[str, ...], namespaces: bool = True):
     """A function from a pandas Series of payloads to a DataFrame of parse results.
 

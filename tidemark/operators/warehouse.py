@@ -88,6 +88,20 @@ def replace_range(table: DataFrame, rows: DataFrame, partition: int, start: int,
     return kept.select(*COLUMNS).unionByName(rows.select(*COLUMNS))
 
 
+def whole_number(text: Column) -> Column:
+    """A decimal whole number with an optional sign, XML white space around it ignored; else null."""
+    return F.regexp_extract(text, r"^[ \t\r\n]*([+-]?[0-9]+)[ \t\r\n]*\z", 1).try_cast("bigint")
+
+
+def add_fields(table: DataFrame, found: DataFrame) -> DataFrame:
+    """The table plus the columns of ``found``, which has one row per ``insert_id``; no row is added or lost.
+
+    Rows without an id are set apart, so that they do not meet in one task of the join.
+    """
+    known = table.where(F.col("insert_id").isNotNull()).select(*COLUMNS).join(found, "insert_id", "left")
+    return known.unionByName(table.where(F.col("insert_id").isNull()).select(*COLUMNS), allowMissingColumns=True)
+
+
 def skipped_messages(table: DataFrame, accepted: DataFrame) -> DataFrame:
     """Accepted messages missing from the table below the greatest offset it loaded per partition."""
     ids = table.select("insert_id").where(F.col("insert_id").isNotNull()).distinct()

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.xml import any_namespace_record
 from tidemark.operators import warehouse
-from tidemark.operators.messages import accepted_messages
+from tidemark.operators.messages import accepted_messages, rejected_messages
 from tidemark.plans.tables import table
-from tidemark.plans.topic_reports import inbound_accepted
+from tidemark.plans.topic_reports import INBOUND, inbound_accepted
+from tidemark.schemas import POSITION, REJECTS
+from tidemark.session import new_work_dir
+from tidemark.streaming.sinks import replace_batch
 
 
 def _rows(spark, data_dir) -> DataFrame:
@@ -90,3 +94,41 @@ def backfill_offset_range(spark: SparkSession, data_dir: str, partition: int = 0
     acc = accepted_messages(log, keep=("partition", "offset", "timestamp", "key"))
     rows = warehouse.new_rows(acc, load_id="backfill", batch_id=0)
     return warehouse.replace_range(_rows(spark, data_dir), rows, partition, start, end)
+
+
+def backfill_new_fields(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The warehouse table widened by the record fields ``source`` and ``seq``, filled from the log.
+
+    Loaded values stay as they are. The widened table is written to ``out_dir`` (a fresh
+    folder by default), partitioned by ingestion date, and returned as read back.
+    """
+    log = table(spark, data_dir, "topic_log").where(F.col("topic") == INBOUND)
+    found = accepted_messages(log, fields=("property1", "source", "seq"), keep=()).where(
+        "source is not null or seq is not null")
+    wide = warehouse.add_fields(_rows(spark, data_dir), found.select(
+        F.col("insertId").alias("insert_id"), "source", warehouse.whole_number(F.col("seq")).alias("seq")))
+    out = out_dir or new_work_dir(spark, "backfill_new_fields")
+    wide.write.partitionBy("ingest_date").parquet(out)
+    columns = [*warehouse.COLUMNS, "source", "seq"]
+    return spark.read.schema(wide.schema).parquet(out).select(*columns)
+
+
+def reprocess_rejects(spark: SparkSession, data_dir: str, roots=("exampleXML", "readingXML"),
+                      out_dir: str | None = None) -> DataFrame:
+    """Rejected messages judged again with a wider record definition: any of ``roots``, in any namespace.
+
+    Under ``out_dir`` (a fresh folder by default) the job keeps every verdict in ``verdicts``,
+    adds the messages that now pass to ``accepted`` and writes the others to ``rejects`` with
+    payload and reason. A repeated run with the same folder replaces its own rows.
+    """
+    out = out_dir or new_work_dir(spark, "reprocess_rejects")
+    load_id = "reprocessed-" + "-".join(roots)
+    judged = rejected_messages(table(spark, data_dir, "topic_log")).withColumn(
+        "record", any_namespace_record(F.col("value"), roots))
+    judged = judged.select(*POSITION, "insertId", "value", "reason", F.coalesce("record.accepted", F.lit(False)).alias("accepted"),
+                           "record.property1")
+    replace_batch(judged, f"{out}/verdicts", load_id, 0)
+    verdicts = spark.read.schema(judged.schema).parquet(f"{out}/verdicts/stream_id={load_id}/batch_id=0")
+    replace_batch(verdicts.where("accepted").select(*POSITION, "insertId", "property1"), f"{out}/accepted", load_id, 0)
+    replace_batch(verdicts.where("not accepted").select(*REJECTS.fieldNames()), f"{out}/rejects", load_id, 0)
+    return verdicts.select(*POSITION, "insertId", "accepted", "property1")
