@@ -10,7 +10,9 @@ either side, so only the last window needs padding.
 from __future__ import annotations
 
 import os
+import re
 from array import array
+from codecs import charmap_decode
 
 import numpy as np
 import pandas as pd
@@ -21,6 +23,9 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import stored
 
 _LONGEST_KEPT, _MOST_KEPT = 48, 400_000
+_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# ASCII punctuation but the apostrophe, which may belong to the word before it.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class WordIds(dict):
@@ -28,9 +33,9 @@ class WordIds(dict):
 
     Only for tokenizers that drop white space and so never join two runs. Runs
     repeat, so most are looked up instead of being tokenised again. Where the
-    tokenizer proves to fold case and to part words from a comma or full stop,
-    runs that differ in these share their work, and Latin words go straight to
-    its last step.
+    tokenizer proves to fold case and to part words from the punctuation after
+    them, runs that differ in these share their work, and Latin words go straight
+    to its last step.
     """
 
     def __init__(self, tokenizer):
@@ -38,24 +43,28 @@ class WordIds(dict):
         self.encode, self.model, self.before = tokenizer.encode, tokenizer.model, {}
         latin = [chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha()]
         pieces = {c: tokenizer.pre_tokenizer.pre_tokenize_str(c) if tokenizer.pre_tokenizer else [] for c in latin}
-        self.letters = str.maketrans({c: p[0][0] for c, p in pieces.items() if len(p) == 1})
+        # How the tokenizer writes each byte of a Latin letter.
+        letters = {b: p[0][0][i:i + 1] for c, p in pieces.items() if len(p) == 1 for i, b in enumerate(c.encode())}
+        self.letters = "".join(letters.get(b) or chr(b) for b in range(256))
         samples = ["the", "Running", "ZEITGEIST", "".join(map(chr, range(97, 123))), *("ma" + c + "an" for c in latin)]
-        self.plain = all(self._word(w) == self._ids(w) for w in samples)
-        self.parts = all(self._ids(w + m) == self._ids(w) + self._ids(m) for m in ",." for w in samples)
+        self.plain = all(self._word(w.lower().encode()) == self._ids(w) for w in samples)
+        self.parts = all(self._ids(w + m) == self._ids(w) + self._ids(m) for m in [*_MARKS, _MARKS] for w in samples)
 
     def _ids(self, text: str) -> bytes:
         return array("I", self.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _word(self, word: str) -> bytes:
-        return array("I", [t.id for t in self.model.tokenize(word.lower().translate(self.letters))]).tobytes()
+    def _word(self, small: bytes) -> bytes:
+        return array("I", [t.id for t in self.model.tokenize(charmap_decode(small, "strict", self.letters)[0])]).tobytes()
 
     def _find(self, run: bytes) -> bytes:
         text = run.decode("utf-8", "replace")
-        if self.parts and text[-1] in ",." and text[:-1].isalpha():
-            return self[run[:-1]] + self[run[-1:]]
-        if self.plain and text.isalpha() and max(text) < "\u0100" and not set(text) & set("ªµº"):
+        if self.plain and _LATIN_WORD.fullmatch(text):
             small = text.lower()
-            return self._word(small) if small == text else self[small.encode()]
+            return self._word(run) if small == text else self[small.encode()]
+        word = text.rstrip(_MARKS)
+        if self.parts and word != text and word.isalpha():
+            marks = len(text) - len(word)
+            return self[run[:-marks]] + self[run[-marks:]]
         return self._ids(text)
 
     def __missing__(self, run: bytes) -> bytes:
