@@ -9,6 +9,7 @@ from tidemark.operators.documents import load_order_documents
 from tidemark.operators.warehouse import whole_number
 from tidemark.plans import warehouse_reports
 from tidemark.plans.tables import table
+from tidemark.schemas import ENVELOPE, WAREHOUSE
 
 
 def test_order_documents(spark, scratch):
@@ -71,3 +72,15 @@ def test_whole_numbers(spark):
     texts = [" +7\n", "-07", "7.0", "", "9223372036854775808", "7 7", "٧", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string").coalesce(1)
     assert [r[0] for r in df.select(whole_number(F.col("t"))).collect()] == [7, -7] + [None] * 6
+
+
+def test_a_reloaded_range_replaces_its_own_rows_only(spark, tmp_path):
+    at = dt.datetime(2026, 3, 1)
+    log = [("k", f"<exampleXML><property1>{o}</property1></exampleXML>", "xml-inbound", p, o, at, 0)
+           for p, o in [(0, 1), (0, 3), (0, 3), (0, 9), (1, 2)]]
+    spark.createDataFrame(log, ENVELOPE).write.parquet(f"{tmp_path}/topic_log.parquet")
+    loaded = [(i, "old", at.date(), 7, "run", at) for i in ("0-1", "0-1", "0-2", "0-5", "1-2", "00-3", None)]
+    spark.createDataFrame(loaded, WAREHOUSE).write.parquet(f"{tmp_path}/warehouse_rows.parquet")
+    got = warehouse_reports.backfill_offset_range(spark, str(tmp_path), partition=0, start=0, end=5).collect()
+    assert sorted(((r["insert_id"], r["property1"]) for r in got), key=str) == sorted(
+        [("0-1", "1"), ("0-3", "3"), ("0-5", "old"), ("1-2", "old"), ("00-3", "old"), (None, "old")], key=str)

@@ -20,6 +20,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,9 +29,12 @@ from tidemark.functions.ids import insert_id
 from tidemark.functions.times import utc_date
 from tidemark.functions.xml import with_record
 from tidemark.operators.shape import conform
-from tidemark.schemas import METRICS, POSITION
+from tidemark.schemas import LEDGER, METRICS, POSITION, REJECTS
 from tidemark.streaming.sinks import replace_batch
 
+_OUTPUTS = {"accepted": "property1 string, insertId string", "rejects": REJECTS, "ledger": LEDGER, "metrics": METRICS}
+
+
 @dataclass
 class BatchIngest:
     """Parse, route and write one micro-batch of envelopes.
@@ -145,6 +149,15 @@ class BatchIngest:
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """One output table of a loading job, all streams and batches together."""
+    """One output table of a loading job, all streams and batches together.
+
+    An output that no batch has written yet is an empty table.
+    """
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{out_dir}/{name}")
+    try:
+        return reader.parquet(f"{out_dir}/{name}")
+    except AnalysisException as e:
+        schema = schema or _OUTPUTS.get(name)
+        if schema is None or e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

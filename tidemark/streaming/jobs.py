@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.shape import field_list_schema
 from tidemark.sources.topics import after_ends, end_offsets, from_positions
-from tidemark.streaming.ingest import BatchIngest
+from tidemark.streaming.ingest import BatchIngest, read_output
 from tidemark.streaming.once import FirstDelivery
 from tidemark.streaming.runner import RunReport, run_until_idle
 
@@ -185,4 +185,4 @@ def ingest_files(spark, directory, out_dir, checkpoint) -> int:
 
 def accepted_table(spark: SparkSession, out_dir: str, columns=("property1", "insertId")) -> DataFrame:
     """The accepted rows a loading job wrote, in declared column order."""
-    return spark.read.parquet(f"{out_dir}/accepted").select(*[F.col(c) for c in columns])
+    return read_output(spark, out_dir, "accepted").select(*[F.col(c) for c in columns])
