@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.exact_dedup import exact_groups
@@ -20,9 +20,18 @@ from tidemark.llm.simhash import near_groups
 from tidemark.llm.tables import stored
 
 
-def _with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``chosen(chosen_id)``; a null id matches a null one."""
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["chosen_id"]), "left_semi")
+_ROW = "_row"
+
+
+def _numbered(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a number of its own for every row, stored so that it stays the same; ids may repeat or be null."""
+    return stored(docs.withColumn(_ROW, F.monotonically_increasing_id()), name)
+
+
+def _best_rows(rows: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
+    """The row of every group of ``groups(_row, group)`` that ``best``, an aggregate of structs with ``_row``, picks."""
+    chosen = rows.select(_ROW, "doc_id").join(groups, _ROW).groupBy("group").agg(best.alias("best"))
+    return rows.join(chosen.select(F.col("best")[_ROW].alias(_ROW)), _ROW, "left_semi").drop(_ROW)
 
 
 def drop_junk(spark, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,21 +41,27 @@ def drop_junk(spark, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_copies(spark, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the largest id of every set of equal texts."""
-    return _with_ids(docs, exact_groups(docs).where("kept").select(F.col("doc_id").alias("chosen_id")))
+    """Keep one row of every set of equal texts, the one with the largest id."""
+    rows = _numbered(docs, "rows-with-copies")
+    groups = exact_groups(rows, id_col=_ROW).select(F.col("doc_id").alias(_ROW), F.col("keep_id").alias("group"))
+    return _best_rows(rows, groups, F.max(F.struct("doc_id", _ROW)))
 
 
 def drop_near_copies(spark, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of every group of near copies."""
-    groups = near_groups(docs, words=3, max_bits=3)
-    return _with_ids(docs, groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("chosen_id")))
+    """Keep one row of every group of near copies, the one with the least id."""
+    rows = _numbered(docs, "rows-with-near-copies")
+    groups = near_groups(rows, id_col=_ROW, words=3, max_bits=3).select(
+        F.col("doc_id").alias(_ROW), F.col("component_id").alias("group"))
+    return _best_rows(rows, groups, F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", _ROW)))
 
 
 def mix(spark, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat and leave out documents so that the sources follow their weights."""
-    copies = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("chosen_id"), "copies")
-    rows = docs.join(copies, docs["doc_id"].eqNullSafe(copies["chosen_id"]))
-    return rows.withColumn("chosen_id", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    """Repeat and leave out rows so that the sources follow their weights."""
+    rows = _numbered(docs, "rows-to-mix")
+    # Rows without an id are drawn by their text, so that they spread like others.
+    drawn = rows.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))
+    copies = mix_sources(drawn, carried=(_ROW,)).where("copies > 0").select(_ROW, "copies")
+    return rows.join(copies, _ROW).withColumn(_ROW, F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 
 def pack_sequences(spark, docs: DataFrame, data_dir: str) -> DataFrame:

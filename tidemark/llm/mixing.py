@@ -109,21 +109,23 @@ def _choices(targets: dict[str, tuple[int, float]]):
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, max_passes: int = 2,
-                seed: int = 42) -> DataFrame:
+                seed: int = 42, carried: tuple[str, ...] = ()) -> DataFrame:
     """How often each document enters a mix whose sources follow ``weights``.
 
     Sources in code point order, null last, take the weights in turn and share
     ``share`` times all words. Returns one row per input row: ``doc_id``,
     ``size`` (words; null text: 0), ``source_size``, ``target`` (both of its
     source) and ``copies`` (0 to ``max_passes``). Documents without words are
-    never part of a partial pass. Other columns are not read. One row per source
-    reaches the driver; one task handles a source's table of distinct lengths.
+    never part of a partial pass. Columns named in ``carried`` are returned too,
+    so that rows which share an id can be told apart; others are not read. One row
+    per source reaches the driver; one task handles a source's table of distinct
+    lengths.
     """
     words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
     order = F.xxhash64(F.col(id_col), F.lit(seed))
     sizes = stored(docs.select(
         F.col(id_col).alias("doc_id"), words.alias("size"), order.alias("order"), F.shiftrightunsigned(order, 54).alias("bucket"),
-        F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")).alias("source_key")), "mix-sizes")
+        F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")).alias("source_key"), *carried), "mix-sizes")
     cells = stored(sizes.groupBy("source_key", "size", "bucket").agg(F.count("*").alias("n")), "mix-lengths")
     found = cells.groupBy("source_key").agg(F.sum(F.col("size") * F.col("n"))).collect()
     found = sorted(found, key=lambda r: (r[0] == "", r[0]))
@@ -135,10 +137,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # A length shared by many documents is ranked in 1024 pieces; `before` counts those in earlier pieces.
     plan = (cells.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
             .join(choices, ["source_key", "size"]).drop("n"))
-    rank = F.row_number().over(Window.partitionBy("source_key", "size", "bucket").orderBy("order", "doc_id"))
+    rank = F.row_number().over(Window.partitionBy("source_key", "size", "bucket").orderBy("order", "doc_id", *carried))
     return (sizes.withColumn("rank", rank).join(plan, ["source_key", "size", "bucket"])
             .select("doc_id", "size", "source_size", "target",
-                    (F.col("passes") + (F.col("before") + F.col("rank") <= F.col("extra")).cast("int")).alias("copies")))
+                    (F.col("passes") + (F.col("before") + F.col("rank") <= F.col("extra")).cast("int")).alias("copies"), *carried))
 
 
 def source_mix(spark, data_dir: str) -> DataFrame:
