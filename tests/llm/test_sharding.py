@@ -37,6 +37,12 @@ def test_odd_rows(spark):
     assert max(sizes) <= 1.05 * sum(sizes) / 3
 
 
+def test_one_text_above_an_even_share(spark):
+    rows = [(i, "copy" * 25) for i in range(1000)] + [(i, f"{i:0100}") for i in range(1000, 3000)]
+    sizes = sorted(check(rows, shard_by_bytes(spark.createDataFrame(rows, "doc_id long, text string"), range_rows=100).collect(), 8))
+    assert sizes[-1] == 101_000 and sizes[-2] - sizes[0] <= 0.03 * sizes[0]
+
+
 def test_empty_table(spark):
     assert shard_by_bytes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

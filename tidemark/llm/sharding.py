@@ -2,13 +2,14 @@
 
 Equal texts form atomic groups, put in a fixed order and summed up along it. The
 smallest shard capacity for which a greedy walk needs no more shards than asked
-for is found by binary search; the shards are cut where that walk stops. Only
-running totals of the few ranges in which a cut can fall reach the driver.
+for is found by binary search; within it, each shard is cut near an even share of
+the bytes that are left. Only running totals of the few ranges in which a cut can
+fall reach the driver.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,19 +40,39 @@ class _Ends:
 
 
 def minimax_cuts(ends, shards: int) -> list[int]:
-    """Running totals at which to cut so that the largest shard is as small as the order allows."""
-    def walk(capacity):
-        cuts, at = [], 0
+    """Running totals at which to cut so that the largest shard is as small as the order allows.
+
+    Within that bound every shard gets an even share of what the ones before it
+    left, so that a group above an even share does not leave other shards empty.
+    """
+    def reached(capacity):
+        at = 0
         for _ in range(shards):
             at = ends.last_within(at + capacity)
-            cuts.append(at)
-        return cuts
+        return at
+
+    def first_from(least):
+        """The smallest group end that is at least ``least``."""
+        more = 0
+        while ends.last_within(least + more) < least:
+            more = 2 * more + 1
+        return least + bisect_left(range(least, least + more + 1), least, key=ends.last_within)
 
     low, high = max(ends.largest, -(-ends.total // shards)), ends.largest + -(-ends.total // shards)
     while low < high:
         middle = (low + high) // 2
-        low, high = (low, middle) if walk(middle)[-1] == ends.total else (middle + 1, high)
-    return walk(low)
+        low, high = (low, middle) if reached(middle) == ends.total else (middle + 1, high)
+    floors = [ends.total]  # the earliest cuts, last first, after which the rest still fits
+    while len(floors) < shards:
+        floors.append(first_from(max(0, floors[-1] - low)))
+    cuts, at = [], 0
+    for left, floor in zip(range(shards, 0, -1), reversed(floors)):
+        even = at + (ends.total - at) // left
+        below, above = ends.last_within(even), first_from(even)
+        near = above if below == at or above - even < even - below else below
+        at = max(floor, min(near, ends.last_within(at + low)))
+        cuts.append(at)
+    return cuts
 
 
 def shard_by_bytes(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text",
@@ -63,7 +84,8 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", tex
     Returns one row per input row: ``doc_id``, ``size`` (the text's UTF-8 bytes
     plus 1; null texts count as empty), ``text_crc32``, ``shard`` and ``slot``,
     gapless from 0 within the shard. Rows without an id are placed like others.
-    A group larger than an even share makes its shard larger than the others.
+    A group larger than an even share makes its shard larger than the others, which
+    share the rest evenly.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     members = stored(docs.select(
