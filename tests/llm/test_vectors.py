@@ -37,6 +37,20 @@ def test_odd_vectors(spark, block):
     assert sorted((tuple(r) for r in near_vectors(table, block=block).collect()), key=str) == expected(rows)
 
 
+def test_each_length_is_searched(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(size=(6, 6, 9, 2)[i % 4]).tolist()) for i in range(400)] + [(900, [1.0])]
+    rows += [(1000 + i, (np.array(v) + 0.01).tolist()) for i, v in rows[:200]]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = near_vectors(table, deviations=float("inf")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted_by_length(rows)
+
+
+def sorted_by_length(rows):
+    lengths = {len(v) for _, v in rows}
+    return sorted((r for n in lengths for r in expected([x for x in rows if len(x[1]) == n])), key=str)
+
+
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 

@@ -31,3 +31,17 @@ def bounded_sample(df: DataFrame, rows: int, key: Column) -> DataFrame:
         return df
     steps = 1 << 30
     return df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(steps)) < int(steps * rows / total))
+
+
+def spread_sample(df: DataFrame, rows: int, key: Column, group: Column, least: int) -> DataFrame:
+    """Like :func:`bounded_sample`, but with about ``least`` rows of every value of ``group`` or more.
+
+    Values that have no more than ``least`` rows are taken whole. ``group`` is never
+    null; one row per value reaches the driver.
+    """
+    sizes = df.groupBy(group.alias("group")).agg(F.count("*").alias("n")).collect()
+    total, steps = sum(r["n"] for r in sizes), 1 << 30
+    if total <= rows:
+        return df
+    parts = F.create_map(*(F.lit(x) for r in sizes for x in (r["group"], int(steps * min(1, max(rows / total, least / r["n"]))))))
+    return df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(steps)) < parts[group])

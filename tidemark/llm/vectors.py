@@ -9,6 +9,7 @@ probed up to ``deviations`` times that far. Table lookups give the distance to e
 coded vector, and pairs that the code's known error cannot rule out are checked by
 exact cosine. Every reported link is therefore true; at three deviations about one
 in a thousand may be missed where a vector lies right at a border, fewer elsewhere.
+Vectors of different lengths never link; each length has an index and lists of its own.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.graph import components, spanning_links
-from tidemark.llm.tables import bounded_sample, stored
+from tidemark.llm.tables import spread_sample, stored
 
 
 def centroids(points: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -41,10 +42,10 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 class Index:
-    """Centroids of the lists and of each subspace's residuals, for links of cosine at least ``least``."""
+    """Centroids of the lists, numbered from ``first``, and of each subspace's residuals, for links of cosine at least ``least``."""
 
-    def __init__(self, sample: np.ndarray, lists: int, least: float, deviations: float, codes: int = 256, width: int = 8):
-        self.least, self.reach = least, float(np.sqrt(max(0.0, 2 - 2 * least))) + 1e-9
+    def __init__(self, sample: np.ndarray, lists: int, least: float, deviations: float, first: int = 0, codes: int = 256, width: int = 8):
+        self.first, self.least, self.reach = first, least, float(np.sqrt(max(0.0, 2 - 2 * least))) + 1e-9
         self.border = self.reach * min(1.0, deviations / np.sqrt(sample.shape[1]))
         self.lists = centroids(sample, lists)
         rest = sample - self.lists[nearest(sample, self.lists)]
@@ -81,10 +82,12 @@ def _unit(vectors) -> np.ndarray:
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
-def _filed(index: Index, kind: str):
+def _filed(indexes: dict[int, Index], kind: str):
+    """Vectors with their lists and codes; ``indexes`` has one index for each length."""
     def filed(batches):
-        step = max(1, (1 << 21) // len(index.lists))
-        for b in batches:
+        for length, b in (part for b in batches for part in b.groupby(b["vec"].map(len))):
+            index = indexes[length]
+            step = max(1, (1 << 21) // len(index.lists))
             for lo in range(0, len(b), step):
                 rows = b.iloc[lo:lo + step]
                 points = _unit(rows["vec"])
@@ -92,17 +95,18 @@ def _filed(index: Index, kind: str):
                 who, where = index.probes(points, home)
                 code, off = index.encode(points, home)
                 packed = [np.asarray(v, kind).tobytes() for v in rows["vec"]]
-                own = pd.DataFrame({"list": home, "node": rows["node"].array, "copies": rows["copies"].array, "home": True,
+                own = pd.DataFrame({"list": index.first + home, "node": rows["node"].array, "copies": rows["copies"].array, "home": True,
                                     "point": packed, "code": [c.tobytes() for c in code], "off": off})
-                yield pd.concat([own, own.iloc[who].assign(list=where, home=False)])
+                yield pd.concat([own, own.iloc[who].assign(list=index.first + where, home=False)])
     return filed
 
 
-def _links(index: Index, kind: str):
+def _links(indexes: dict[int, Index], kind: str):
     """Links within one tile: per vector how many it has, and the least vector it is connected to."""
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("home", ascending=False, kind="stable").reset_index(drop=True)
-        members, at, one_block = int(rows["home"].sum()), int(rows["list"].iloc[0]), rows["i"].iloc[0] == rows["j"].iloc[0]
+        index = indexes[len(rows["point"].iloc[0]) // np.dtype(kind).itemsize]
+        members, at, one_block = int(rows["home"].sum()), int(rows["list"].iloc[0]) - index.first, rows["i"].iloc[0] == rows["j"].iloc[0]
         found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         if members:
             points = _unit(np.frombuffer(b"".join(rows["point"]), kind).reshape(len(rows), -1))
@@ -136,9 +140,8 @@ def near_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str
     Returns one row per input row: ``vec_id``, ``n_links`` (other rows linked
     directly), ``component_id`` (the least id reachable) and ``kept`` (whether that
     is the row's own). Vectors that are null, empty, zero or hold null or
-    non-finite components link with nothing, as do those whose length is not the
-    table's most frequent one. Equal vectors are compared once and counted as
-    often as they occur. A list of more than ``block`` rows is compared block
+    non-finite components link with nothing; all others link with vectors of their
+    own length. Equal vectors are compared once and counted as often as they occur. A list of more than ``block`` rows is compared block
     against block. ``deviations`` sets how far lists are probed (see above; infinity
     finds every link). Other columns are not read.
     """
@@ -146,22 +149,25 @@ def near_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str
     kind = "<f4" if dict(embeddings.dtypes)[vector_col] == "array<float>" else "<f8"  # as exact as the input
     rows = embeddings.select(F.col(id_col).cast("long").alias("vec_id"), vec.alias("vec"))
     usable = (F.forall("vec", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vec", lambda x: x != 0))
-    usual = rows.where(usable).groupBy(F.size("vec").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = F.coalesce(usable & (F.size("vec") == (usual["n"] if usual else -1)), F.lit(False))
+    usable = F.coalesce(usable, F.lit(False))
     nodes = stored(rows.where(usable).groupBy("vec").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
                    .withColumn("node", F.monotonically_increasing_id()), "vectors")
     alone = rows.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    total = nodes.count()
-    if total:
-        sample = _unit([r["vec"] for r in bounded_sample(nodes, sample_rows, F.col("node")).select("vec").toLocalIterator()])
-        index = Index(sample, int(np.ceil(np.sqrt(total) / 2)), least, deviations)
+    lengths = dict(map(tuple, nodes.groupBy(F.size("vec")).count().collect()))
+    if lengths:
+        sample, indexes, first = {n: [] for n in lengths}, {}, 0
+        for r in spread_sample(nodes, sample_rows, F.col("node"), F.size("vec"), 500).select("vec").toLocalIterator():
+            sample[len(r["vec"])].append(np.array(r["vec"]))
+        for n in sorted(lengths):
+            indexes[n] = Index(_unit(sample.pop(n)), int(np.ceil(np.sqrt(lengths[n]) / 2)), least, deviations, first)
+            first += len(indexes[n].lists)
         filed = stored(nodes.select("node", "copies", "vec").mapInPandas(
-            _filed(index, kind), "list int, node long, copies long, home boolean, point binary, code binary, off double"), "vector-lists")
+            _filed(indexes, kind), "list int, node long, copies long, home boolean, point binary, code binary, off double"), "vector-lists")
         crowded = filed.groupBy("list").count().select("list", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
         tiles = (filed.join(crowded, "list").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                  .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("other", "blocks"))
-        links = stored(tiles.groupBy("list", "i", "j").applyInPandas(_links(index, kind), "node long, links long, least long"), "vector-links")
+        links = stored(tiles.groupBy("list", "i", "j").applyInPandas(_links(indexes, kind), "node long, links long, least long"), "vector-links")
         groups = components(links.select(F.col("node").alias("a"), F.col("least").alias("b")))
         named = (nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
                  .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
