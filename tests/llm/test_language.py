@@ -28,6 +28,15 @@ def test_odd_rows(spark):
     assert {r["lang_pred"] for r in identify(docs, fit(docs.where("lang is null"))).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up texts; 10 of 20,000 documents are in the third language.
+    texts = [("xx", "kala maja suur"), ("yy", "ringen wirft schnell"), ("zz", "quodo vuzem hocip")]
+    rows = [(i, *texts[2 if i % 2000 == 7 else i % 2]) for i in range(20_000)]
+    model = fit(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    found = identify(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string"), model)
+    assert {r["doc_id"]: r["lang_pred"] for r in found.collect()} == {0: "xx", 1: "yy", 2: "zz"}
+
+
 def test_posteriors_match_all_paths():
     rng = np.random.default_rng(2)
     lengths, moves = np.array([3, 0, 1, 4]), rng.normal(size=(2, 2))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.quality import held_out
-from tidemark.llm.tables import bounded_sample
+from tidemark.llm.tables import spread_sample
 
 _SLOTS = 1 << 16
 _UNUSED = _SLOTS + 1000  # a row that stays zero; those before it belong to the lexicons
@@ -204,10 +204,15 @@ def _predictions(model: Model, slice_bytes: int = 4 << 20):
     return predict
 
 
-def fit(docs: DataFrame, rows: int = 1500) -> Model:
-    """Learn from about ``rows`` rows of ``docs(doc_id, text, lang)`` at most; null texts and languages are left out."""
-    known = docs.where("text is not null and lang is not null").select("doc_id", "lang", F.col("text").cast("binary").alias("text"))
-    return learn([(r["lang"], bytes(r["text"])) for r in sorted(bounded_sample(known, rows, F.col("doc_id")).toLocalIterator())])
+def fit(docs: DataFrame, rows: int = 1500, least: int = 200) -> Model:
+    """Learn from a bounded sample of ``docs(doc_id, text, lang)``; null texts and languages are left out.
+
+    It holds about ``rows`` rows in proportion to the languages, and about ``least``
+    rows of each language (all if there are fewer), so that rare ones are learned too.
+    """
+    known = docs.where("text is not null and lang is not null").select(
+        F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), "lang", F.col("text").cast("binary").alias("text"))
+    return learn([(r["lang"], bytes(r["text"])) for r in sorted(spread_sample(known, rows, F.col("doc_id"), F.col("lang"), least).toLocalIterator())])
 
 
 def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
