@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import new_work_dir
@@ -45,3 +45,24 @@ def spread_sample(df: DataFrame, rows: int, key: Column, group: Column, least: i
         return df
     parts = F.create_map(*(F.lit(x) for r in sizes for x in (r["group"], int(steps * min(1, max(rows / total, least / r["n"]))))))
     return df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(steps)) < parts[group])
+
+
+class Rewritten:
+    """A scratch table that every round of a computation reads and writes anew; only the newest version is kept."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name, self.path = spark, name, None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Store ``df``, which may be made from the version before, and remove that version once it isn't needed."""
+        path = new_work_dir(self.spark, self.name)
+        df.write.option("compression", "zstd").parquet(path)
+        self.remove()
+        self.path = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        if self.path:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            self.path = None
