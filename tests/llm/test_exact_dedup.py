@@ -44,3 +44,9 @@ def test_directory_splits_only_overfull_buckets():
         sizes[directory[prefix]] += size
     assert sorted(sizes.values()) == [1, 6, 10, 90]
     assert all(len(np.flatnonzero(directory == b)) & (len(np.flatnonzero(directory == b)) - 1) == 0 for b in set(directory))
+
+
+def test_large_ids_next_to_missing_ones_stay_exact(spark):
+    rows = [(2 ** 60 + 1, "a"), (2 ** 60 + 2, "A"), (None, "a"), (-2 ** 62 - 1, "b"), (None, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert sorted((tuple(r) for r in exact_groups(docs).collect()), key=str) == expected(rows)

@@ -66,3 +66,10 @@ def test_words_share_affixes():
 def test_switches_are_learned():
     model = learn([("a", b"foo bar baz " * 50), ("b", b"uno dos tres " * 50)])
     assert model.moves[0, 0] > model.moves[0, 1] and model.moves[1, 1] > model.moves[1, 0]
+
+
+def test_numerals_are_not_letters(spark):
+    model = learn([("en", b"the cat and the dog"), ("de", b"der Hund und die Katze")] * 20)
+    docs = spark.createDataFrame([(2 ** 60 + 1, "² ½ ①"), (None, "x² ½")], "doc_id long, text string").coalesce(1)
+    found = {r["doc_id"]: r["lang_pred"] for r in identify(docs, model).collect()}
+    assert found[2 ** 60 + 1] == "und" and found[None] != "und" and letters("²a½".encode()) == "a"

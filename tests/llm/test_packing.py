@@ -60,3 +60,13 @@ def test_given_documents(spark, sf001):
     ids = {i: np.array(ids_of(t), "<u4") for i, t in rows}
     for p in packed_pieces(spark, sf001).collect():
         assert p["ids_crc32"] == zlib.crc32(ids[p["doc_id"]][p["start"]:p["start"] + p["length"]].tobytes())
+
+
+def test_letters_from_everywhere(spark):
+    """Random capitals, marks and punctuation, among them letters whose small form has two characters."""
+    rng = np.random.default_rng(4)
+    letters = list("aZéÜİIıßẞŞğΣςЖǅﬁ̇́,.;'-1 ") + [chr(c) for c in rng.integers(0xA1, 0x2000, 60) if chr(c).isprintable()]
+    rows = [(2 ** 60 + 1, "ÜNİVERSİTESİ, İ! (İstanbul)."), (None, "x")] + [(i, "".join(rng.choice(letters, 40))) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    found = {r["doc_id"]: r for r in pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2, length=1 << 20).collect()}
+    assert all(np.frombuffer(found[i]["ids"], "<u4").tolist() == ids_of(text) for i, text in rows)

@@ -4,6 +4,7 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tidemark.llm.repeats import repeated_passages, repeated_stretches, without_repeats
 
@@ -63,3 +64,11 @@ def test_index_finds_every_repeat(texts, length):
             seen.add(text[i:i + length])
         at += len(text)
     assert repeated_stretches(texts, length).tolist() == wanted
+
+
+def test_rows_without_an_id_are_told_apart(spark):
+    """Two different texts with the same 32-bit hash: neither loses what only the other one repeats."""
+    texts = spark.range(200_000).select(F.concat(F.sha2(F.col("id").cast("string"), 256), F.sha2(F.concat(F.lit("x"), "id"), 256)).alias("text"))
+    pair = texts.groupBy(F.hash("text").alias("h")).agg(F.collect_list("text").alias("texts")).where(F.size("texts") > 1).first()["texts"]
+    rows = [(None, pair[0]), (None, pair[1]), (1, pair[0])]
+    assert result(without_repeats(spark.createDataFrame(rows, "doc_id long, text string"))) == expected(rows)

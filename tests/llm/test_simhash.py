@@ -86,3 +86,9 @@ def test_long_chain_is_one_component(spark):
     chain = spark.range(500).selectExpr("id a", "id + 1 b")
     got = components(chain).collect()
     assert len(got) == 501 and {r["component"] for r in got} == {0}
+
+
+def test_large_ids_next_to_missing_ones_stay_exact(spark):
+    rows = [(2 ** 60 + 1, "a"), (None, "a"), (2 ** 60 + 3, "b c d e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert {r["doc_id"] for r in near_groups(docs).collect()} == {r[0] for r in rows}

@@ -65,3 +65,19 @@ def test_links_at_the_threshold_are_found(spark):
     rows = list(enumerate(np.concatenate([points, points + aside]).tolist()))  # pairs with a cosine of 0.951
     found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).where("n_links = 1").count()
     assert found >= 0.99 * len(rows)
+
+
+@pytest.mark.parametrize("directions, clusters", [(4, 1), (8, 1), (4, 12)])
+def test_vectors_that_vary_in_few_directions(spark, directions, clusters):
+    rng = np.random.default_rng(directions)
+    frames = [np.linalg.qr(rng.normal(size=(64, directions)))[0].T for _ in range(clusters)]
+    near = rng.normal(size=(1500, directions)) / np.sqrt(directions)
+    aside = rng.normal(size=near.shape)
+    near /= np.linalg.norm(near, axis=1, keepdims=True)
+    aside -= (aside * near).sum(axis=1, keepdims=True) * near
+    aside *= np.sqrt(1 / 0.951 ** 2 - 1) / np.linalg.norm(aside, axis=1, keepdims=True)
+    points = np.concatenate([[p @ frames[i % clusters] for i, p in enumerate(side)] for side in (near, near + aside)])
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum() - len(unit)
+    found = near_vectors(spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>"))
+    assert sum(r["n_links"] for r in found.collect()) >= 0.99 * links

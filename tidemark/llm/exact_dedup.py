@@ -19,9 +19,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import stored
+from tidemark.llm.tables import stored, with_ids
 
-_ENTRY = "bucket int, key long, text binary, keep_id long, group_size long"
+_ENTRY = "bucket int, key long, text binary, keep_id string, group_size long"
 
 
 def split_buckets(load: dict[int, int], bits: int, capacity: int) -> np.ndarray:
@@ -72,34 +72,36 @@ def _entries(directory: np.ndarray, bits: int):
     """Distinct texts of each batch with their largest id and number of copies."""
     def entries(batches):
         for b in batches:
-            found = (pd.DataFrame({"doc_id": b["doc_id"].astype("Int64"), "text": _normalised(b["text"])})
+            ids = pd.array([None if i is None else int(i) for i in b["doc_id"]], "Int64")
+            found = (pd.DataFrame({"doc_id": ids, "text": _normalised(b["text"])})
                      .groupby("text", sort=False)["doc_id"].agg(["max", "size"]))
             keys = _keys(list(found.index))
             yield pd.DataFrame({
                 "bucket": directory[(keys >> np.uint64(64 - bits)).astype(np.int64)], "key": keys.view(np.int64),
-                "text": found.index, "keep_id": found["max"].to_numpy(), "group_size": found["size"].to_numpy()})
+                "text": found.index, "keep_id": [None if i is pd.NA else str(i) for i in found["max"]], "group_size": found["size"].to_numpy()})
     return entries
 
 
 def _resolve(batches):
     """Walk keys in order; texts that share a key are chained and told apart by their bytes."""
     def closed(key, chain):
-        return [(key, hashlib.sha256(t).hexdigest(), top, n) for t, (top, n) in chain.items()]
+        return [(key, hashlib.sha256(t).hexdigest(), None if top is None else str(top), n) for t, (top, n) in chain.items()]
 
     names = ["key", "text_sha256", "keep_id", "group_size"]
     current, chain = None, {}
     for b in batches:
         out = []
-        for key, text, top, n in zip(b["key"], b["text"], b["keep_id"].astype("Int64"), b["group_size"]):
+        for key, text, top, n in zip(b["key"], b["text"], b["keep_id"], b["group_size"]):
+            top = None if top is None else int(top)
             if key != current:
                 out += closed(current, chain)
                 current, chain = key, {}
             old = chain.get(text)
             if old:
-                top, n = (old[0] if top is pd.NA or (old[0] is not None and old[0] > top) else top), old[1] + n
-            chain[text] = (None if top is pd.NA else top, n)
-        yield pd.DataFrame(out, columns=names).astype({"keep_id": "Int64"})
-    yield pd.DataFrame(closed(current, chain), columns=names).astype({"keep_id": "Int64"})
+                top, n = max((i for i in (top, old[0]) if i is not None), default=None), old[1] + n
+            chain[text] = (top, n)
+        yield pd.DataFrame(out, columns=names)
+    yield pd.DataFrame(closed(current, chain), columns=names)
 
 
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -114,17 +116,17 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text share one decision. Other columns are not read.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    members = stored(rows.mapInPandas(_members, "doc_id long, key long, n_bytes long, text_sha256 string"),
+    members = stored(with_ids(rows, _members, "key long, n_bytes long, text_sha256 string"),
                      "exact-members")
     distinct = members.select("key", "n_bytes").distinct()
     total = distinct.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
     bits = min(26, (total // bucket_bytes).bit_length() + 3)
     load = distinct.groupBy(F.shiftrightunsigned("key", 64 - bits).alias("prefix")).agg(F.sum("n_bytes").alias("size"))
     directory = split_buckets({r["prefix"]: r["size"] for r in load.toLocalIterator()}, bits, bucket_bytes)
-    index = stored(rows.mapInPandas(_entries(directory, bits), _ENTRY)
+    index = stored(rows.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(_entries(directory, bits), _ENTRY)
                    .repartition("bucket").sortWithinPartitions("bucket", "key")
-                   .mapInPandas(_resolve, "key long, text_sha256 string, keep_id long, group_size long"),
-                   "exact-index")
+                   .mapInPandas(_resolve, "key long, text_sha256 string, keep_id string, group_size long")
+                   .withColumn("keep_id", F.col("keep_id").cast("long")), "exact-index")
     return (members.join(index, ["key", "text_sha256"])
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     "text_sha256"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.quality import held_out
-from tidemark.llm.tables import spread_sample
+from tidemark.llm.tables import spread_sample, with_ids
 
 _SLOTS = 1 << 16
 _UNUSED = _SLOTS + 1000  # a row that stays zero; those before it belong to the lexicons
@@ -34,7 +34,8 @@ _MOST_KEPT = 400_000
 def letters(run: bytes) -> str:
     """The lower-cased letters of a stretch of text without white space."""
     text = run.decode("utf-8", "replace").lower()
-    return text if text.isalpha() else _NOT_LETTERS.sub("", text)
+    text = text if text.isalpha() else _NOT_LETTERS.sub("", text)
+    return text if text.isalpha() else "".join(filter(str.isalpha, text))  # numerals such as ² remain
 
 
 def word_features(words: list[str], lexicon: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -224,7 +225,7 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
     if not model.langs:
         return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInPandas(_predictions(model), "doc_id long, lang_pred string, score double")
+    return with_ids(rows, _predictions(model), "lang_pred string, score double")
 
 
 def document_languages(spark, data_dir: str) -> DataFrame:

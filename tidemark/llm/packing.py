@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import stored
+from tidemark.llm.tables import stored, with_ids
 
 _LONGEST_KEPT, _MOST_KEPT = 48, 400_000
 _LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -62,7 +62,7 @@ class WordIds(dict):
             small = text.lower()
             return self._word(run) if small == text else self[small.encode()]
         word = text.rstrip(_MARKS)
-        if self.parts and word != text and word.isalpha():
+        if self.parts and word != text and word.lower().isalpha():  # some capitals become a letter and a mark
             marks = len(text) - len(word)
             return self[run[:-marks]] + self[run[-marks:]]
         return self._ids(text)
@@ -111,8 +111,8 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = 4096,
     with open(tokenizer_file, encoding="utf-8") as f:
         vocabulary = f.read()
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    tokens = stored(rows.mapInPandas(_tokenised(vocabulary, end_id),
-                                     "doc_id long, part int, at long, doc_tokens long, ids binary"), "tokens")
+    tokens = stored(with_ids(rows, _tokenised(vocabulary, end_id),
+                             "part int, at long, doc_tokens long, ids binary"), "tokens")
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     bases = totals.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))

@@ -19,21 +19,22 @@ Only hashes travel for text that has no repeated anchor.
 from __future__ import annotations
 
 import hashlib
+from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import stored
+from tidemark.llm.tables import stored, with_ids
 
 LENGTH, ANCHOR = 100, 32
 _SPAN = LENGTH - ANCHOR + 1  # anchors in one stretch
 _PIECE = 1 << 16  # working arrays stay in the processor's cache
 _BASE = 0x9E3779B97F4A7C15 | 1
-_RUN = np.dtype([("anchor", "<i8"), ("run", "<i8"), ("doc", "<i8"), ("mark", "<i4"), ("start", "<i8"), ("size", "<i2")])
+_RUN = np.dtype([("anchor", "<i8"), ("run", "<i8"), ("doc", "<i8"), ("mark", "<i8"), ("start", "<i8"), ("size", "<i2")])
 _LAST = (1 << 63) - 1
-_SPANS = "doc long, mark int, start long, size int"
+_SPANS = "doc long, mark long, start long, size int"
 
 
 class _Hashes:
@@ -240,7 +241,17 @@ def _cut(batches):
                 removed += max(0, start + size - max(at, start))
                 at = reach = max(at, start + size)
             out.append((doc_id, len(text), removed, n, b"".join([*kept, text[at:]])))
-        yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]).astype({"doc_id": "Int64"})
+        yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+
+def _marked(rows: DataFrame) -> DataFrame:
+    """``rows`` with a hash ``mark`` that tells different texts of one ``doc`` apart; a hash that two of them share is not used."""
+    for seed in count():
+        mark = F.xxhash64(F.lit(seed), "text")
+        digest = F.sha2("text", 256)
+        groups = rows.groupBy("doc", mark.alias("mark")).agg(F.min(digest).alias("one"), F.max(digest).alias("other"))
+        if groups.where("one <> other").isEmpty():
+            return rows.withColumn("mark", mark)
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", index_bytes: int = 2 << 20,
@@ -256,8 +267,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     columns are not read.
     """
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)).alias("doc"),
-                       F.hash(text).alias("mark"), text.alias("text"))
+    rows = _marked(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)).alias("doc"),
+                               text.alias("text")))
     total = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     runs = stored(rows.select("doc", "mark", "text").mapInPandas(_file_runs(64 + total // (16 << 20)), "bucket int, runs binary"), "runs")
     known = runs.where("bucket = -1").mapInPandas(_known_repeats, _SPANS)
@@ -266,18 +277,17 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     open_ = judged.where("anchor is not null")
     wanted = open_.groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "size", "anchor", "crowded")).alias("wanted"))
     passages = stored(rows.select("doc", "mark", "text").dropDuplicates(["doc", "mark"]).join(wanted, ["doc", "mark"]).mapInPandas(
-        _fetch, "anchor long, crowded boolean, doc long, mark int, start long, text binary"), "passages")
+        _fetch, "anchor long, crowded boolean, doc long, mark long, start long, text binary"), "passages")
     indexes = 64 + (open_.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0] // index_bytes)
     indexed = (passages.where("not crowded").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(indexes)).alias("part"))
                .applyInPandas(_index, _SPANS))
-    single = passages.where("crowded").mapInPandas(_single_stretches, "key binary, doc long, mark int, start long")
+    single = passages.where("crowded").mapInPandas(_single_stretches, "key binary, doc long, mark long, start long")
     place = F.struct("doc", "mark", "start")
     first = single.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = single.join(first, "key").where(place > F.col("first")).select("doc", "mark", "start", F.lit(LENGTH).alias("size"))
     repeats = known.union(judged.where("anchor is null").select("doc", "mark", "start", "size")).union(indexed).union(later)
     spans = repeats.groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
-    return rows.join(spans, ["doc", "mark"], "left").select("doc_id", "text", "spans").mapInPandas(
-        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return with_ids(rows.join(spans, ["doc", "mark"], "left").select("doc_id", "text", "spans"), _cut, "n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeated_passages(spark, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.graph import components, spanning_links
-from tidemark.llm.tables import bounded_sample, stored
+from tidemark.llm.tables import bounded_sample, stored, with_ids
 
 # For every byte value, its eight bits spread over the eight bytes of one integer.
 _SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
@@ -174,7 +174,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     not read.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    prints = stored(rows.mapInPandas(_fingerprints(words, seed), "doc_id long, fp long"), "fingerprints")
+    prints = stored(with_ids(rows, _fingerprints(words, seed), "fp long"), "fingerprints")
     distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     groups = components(near_links(distinct.select("fp"), max_bits))
     named = distinct.join(groups, distinct["fp"] == groups["node"], "left").select(

@@ -47,6 +47,15 @@ def spread_sample(df: DataFrame, rows: int, key: Column, group: Column, least: i
     return df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(steps)) < parts[group])
 
 
+def with_ids(rows: DataFrame, fn, columns: str) -> DataFrame:
+    """``rows.mapInPandas(fn)`` to ``doc_id`` and ``columns``, ids passing as text.
+
+    Pandas holds whole numbers next to nulls as floating-point ones, which would change large ids.
+    """
+    found = rows.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(fn, f"doc_id string, {columns}")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
 class Rewritten:
     """A scratch table that every round of a computation reads and writes anew; only the newest version is kept."""
 

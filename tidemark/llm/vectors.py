@@ -5,7 +5,8 @@ vector from its centroid is stored as one short code per subspace. A vector is
 compared with the lists likely to hold a neighbour. A neighbour lies at most a known
 distance away, but seldom straight towards a border: in ``d`` dimensions a step in
 a random direction covers about ``1 / sqrt(d)`` of its length that way, so lists are
-probed up to ``deviations`` times that far. Table lookups give the distance to each
+probed up to ``deviations`` times that far; ``d`` counts the
+directions in which the vectors around a centroid really vary. Table lookups give the distance to each
 coded vector, and pairs that the code's known error cannot rule out are checked by
 exact cosine. Every reported link is therefore true; at three deviations about one
 in a thousand may be missed where a vector lies right at a border, fewer elsewhere.
@@ -41,14 +42,34 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(square - 2 * points[i:i + step] @ centres.T).argmin(axis=1) for i in range(0, len(points), step)])
 
 
+def directions(rest: np.ndarray, home: np.ndarray, lists: int, least: int = 16) -> np.ndarray:
+    """In how many directions the vectors of each list vary around its centroid.
+
+    Measured by how evenly their variance is spread. Lists with fewer than ``least``
+    sampled vectors take the figure of the whole sample.
+    """
+    def measured(rows):
+        whole, shared = (rows ** 2).sum(), ((rows.T @ rows) ** 2).sum()
+        # So few rows can't show more directions than there are rows; that share is taken out.
+        return 1 / max(shared / whole ** 2 - 1 / len(rows), 1 / rows.shape[1]) if whole else 1.0
+
+    found = np.full(lists, measured(rest))
+    members = np.split(np.argsort(home, kind="stable"), np.cumsum(np.bincount(home, minlength=lists))[:-1])
+    for i, at in enumerate(members):
+        if len(at) >= least:
+            found[i] = measured(rest[at])
+    return found
+
+
 class Index:
     """Centroids of the lists, numbered from ``first``, and of each subspace's residuals, for links of cosine at least ``least``."""
 
     def __init__(self, sample: np.ndarray, lists: int, least: float, deviations: float, first: int = 0, codes: int = 256, width: int = 8):
         self.first, self.least, self.reach = first, least, float(np.sqrt(max(0.0, 2 - 2 * least))) + 1e-9
-        self.border = self.reach * min(1.0, deviations / np.sqrt(sample.shape[1]))
         self.lists = centroids(sample, lists)
-        rest = sample - self.lists[nearest(sample, self.lists)]
+        home = nearest(sample, self.lists)
+        rest = sample - self.lists[home]
+        self.border = self.reach * np.minimum(1.0, deviations / np.sqrt(directions(rest, home, len(self.lists))))
         self.parts = np.array_split(np.arange(sample.shape[1]), -(-sample.shape[1] // width))
         self.words = [centroids(rest[:, p], codes) for p in self.parts]
 
@@ -65,7 +86,7 @@ class Index:
         away = square - 2 * points @ self.lists.T
         away -= away[np.arange(len(points)), home][:, None]
         apart = np.sqrt(np.maximum(square[home][:, None] + square - 2 * self.lists[home] @ self.lists.T, 0))
-        return np.nonzero((away <= 2 * self.border * apart + 1e-9) & (np.arange(len(square)) > home[:, None]))
+        return np.nonzero((away <= 2 * self.border[home][:, None] * apart + 1e-9) & (np.arange(len(square)) > home[:, None]))
 
     def distances(self, points: np.ndarray, at: int, codes: np.ndarray) -> np.ndarray:
         """Squared distances from points to coded members of list ``at``, by table lookup."""
