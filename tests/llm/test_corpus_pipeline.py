@@ -44,3 +44,15 @@ def test_mix_repeats_rows_not_ids(spark, sf001):
         planned = mix_sources(same.withColumn("name", F.col("source")), carried=("name",)).groupBy("name").agg(
             F.sum(F.col("copies") * F.col("size"))).collect()
         assert words == Counter(dict(map(tuple, planned)))
+
+
+def test_other_columns_of_any_name_pass_through(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(200)
+    names = ["copies", "_row", "row", "group", "best", "size", "order", "bucket", "label", "kept"]
+    more = docs.select("*", *(F.lit(name).alias(name) for name in names)).cache()
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, more, sf001)
+        assert got.columns == more.columns
+        assert sorted(map(str, got.select(*docs.columns).collect())) == sorted(map(str, stage(spark, docs, sf001).collect()))
+        assert all(r[name] == name for r in got.limit(3).collect() for name in names)
+    assert corpus_pipeline.pack_sequences(spark, more, sf001).where("start = 0").count() == 200
