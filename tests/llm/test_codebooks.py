@@ -50,7 +50,7 @@ def test_odd_vectors(spark, width):
     rng = np.random.default_rng(width)
     rows = [(i, np.round(rng.normal(size=width) * 3).tolist()) for i in range(300)]  # on a grid, so that ties abound
     rows += [(5, rows[9][1]), (5, rows[9][1]), (None, rows[3][1]), (None, [0.1] * width), (700, [-0.0001] * width)]
-    bad = [(800, None), (801, [float("nan")] * width), (802, [None] * width), (803, [float("-inf")] * width)]
+    bad = [(800, None), (801, [float("nan")] * width), (802, [None] * width), (804, [1.0, None, 2.0] + [0.5] * (width - 3)), (805, [1.0, float("inf")] + [None] * (width - 2)), (803, [float("-inf")] * width)]
     table = spark.createDataFrame([(*r, 7, 0.5) for r in rows + bad], "vec_id long, embedding array<double>, code int, point double")
     got, books = coded(table.repartition(5), carried=("code", "point"))
     want, digest = expected(rows)

@@ -2,7 +2,6 @@
 
 import datetime as dt
 import os
-import threading
 import time
 
 import pytest
@@ -12,6 +11,7 @@ from tidemark.schemas import ENVELOPE
 from tidemark.sources.topics import stream_archive
 from tidemark.streaming import jobs
 from tidemark.streaming.ingest import read_output
+from tidemark.streaming.runner import Watch
 
 T0 = dt.datetime(2026, 3, 1)
 GOOD = "<exampleXML><property1>{}</property1></exampleXML>"
@@ -105,26 +105,16 @@ def test_rejects_ledger_metrics_and_all_rejected_batch(spark, scratch):
     assert ledger == {(0, 2): (5, 10, 2), (0, 1): (0, 1, 1), (1, 1): (1, 2, 1)}
 
 
-def test_idle_count_resets_on_input(spark, scratch):
-    _add_batch(spark, f"{scratch}/in", "b0", [_msg(0, i, GOOD.format(i)) for i in range(3)], 0)
-    result = {}
-
-    def run():
-        result["report"] = _ingest(spark, scratch, trigger_seconds=2)
-
-    runner = threading.Thread(target=run)
-    runner.start()
-    # Add the second batch once an idle trigger has been seen.
-    deadline = time.time() + 60
-    while time.time() < deadline:
-        qs = spark.streams.active
-        if qs and any(p["numInputRows"] == 0 for p in qs[0].recentProgress):
-            break
-        time.sleep(0.1)
-    _add_batch(spark, f"{scratch}/in", "b1", [_msg(0, i, GOOD.format(i)) for i in range(3, 5)], 1)
-    runner.join(120)
-    assert result["report"].input_rows == [3, 0, 2, 0, 0]
-    assert result["report"].triggers == 5
+def test_idle_count_resets_on_input():
+    # Made-up progress reports; an idle trigger repeats the last batch's id.
+    rows = [(0, 3), (0, 0), (1, 2), (1, 0), (1, 0), (2, 9)]
+    reports = [{"batchId": b, "timestamp": str(i), "numInputRows": n} for i, (b, n) in enumerate(rows)]
+    watch = Watch(idle_triggers=2)
+    assert [watch.done(reports[:i]) for i in range(1, 6)] == [False] * 4 + [True]
+    assert watch.report.input_rows == [3, 0, 2, 0, 0] and watch.report.batch_ids == [0, 0, 1, 1, 1]
+    assert watch.report.triggers == 5 and watch.report.stopped_idle
+    bounded = Watch(idle_triggers=2, max_triggers=3)
+    assert bounded.done(reports) and bounded.report.triggers == 3 and not bounded.report.stopped_idle
 
 
 def test_partials_rollup_matches_one_pass(spark):

@@ -18,6 +18,7 @@ out the same however often batches are repeated.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -30,6 +31,7 @@ from tidemark.functions.times import utc_date
 from tidemark.functions.xml import with_record
 from tidemark.operators.shape import conform
 from tidemark.schemas import LEDGER, METRICS, POSITION, REJECTS
+from tidemark.streaming.once import SeenOffsets
 from tidemark.streaming.sinks import replace_batch
 
 _OUTPUTS = {"accepted": "property1 string, insertId string", "rejects": REJECTS, "ledger": LEDGER, "metrics": METRICS}
@@ -51,6 +53,8 @@ class BatchIngest:
                      its columns, order and types (overrides ``columns``). A
                      declared ``ingest_date`` is the UTC date of the message time,
                      which a replay does not change, and partitions the table.
+    ``seen``         what the stream has read before: copies of it count as input but
+                     are not written again.
     ``fmt``, ``options``  format of the accepted table and options for its writer.
     """
 
@@ -68,6 +72,7 @@ class BatchIngest:
     dedupe: bool = True
     keep_topic: bool = False
     schema: T.StructType | None = None
+    seen: SeenOffsets | None = None
     fmt: str = "parquet"
     options: dict = field(default_factory=dict)
 
@@ -95,7 +100,10 @@ class BatchIngest:
             messages = slim.withColumn("copies", F.lit(1).cast("bigint"))
         messages = messages.persist()
         try:
-            self._write(batch.sparkSession, messages, batch_id)
+            with self.seen.copies(messages, batch_id) if self.seen else nullcontext() as copies:
+                known = messages.withColumn("known", F.lit(False)) if copies is None else messages.join(
+                    copies.withColumn("_known", F.lit(True)), list(POSITION), "left").withColumn("known", F.isnotnull("_known"))
+                self._write(batch.sparkSession, known, batch_id)
         finally:
             messages.unpersist()
 
@@ -103,13 +111,14 @@ class BatchIngest:
         counts = messages.agg(
             F.coalesce(F.sum("copies"), F.lit(0)).alias("n_input"),
             F.coalesce(F.sum(F.when(F.col("accepted"), F.col("copies"))), F.lit(0)).alias("n_parsed"),
-            F.count_if("accepted").alias("n_written"),
-            F.count_if(~F.col("accepted")).alias("n_rejected"),
+            F.count_if(F.col("accepted") & ~F.col("known")).alias("n_written"),
+            F.count_if(~F.col("accepted") & ~F.col("known")).alias("n_rejected"),
             F.first(F.when(~F.col("accepted"), F.struct(*POSITION, "reason")), ignorenulls=True).alias("bad"),
         ).first()
         if self.strict and counts.bad is not None:
             bad = counts.bad
             raise ValueError(f"rejected payload at {bad.topic} {bad.partition}-{bad.offset}: {bad.reason}")
+        messages = messages.where("not known")
         ids = insert_id(F.col("partition"), F.col("offset"))
         n_written = counts.n_written
         writes = {}
@@ -126,7 +135,7 @@ class BatchIngest:
         if self.rejects and counts.n_rejected > 0:
             writes["rejects"] = messages.where(~F.col("accepted")).select(
                 "topic", "partition", "offset", ids.alias("insertId"), "value", "reason")
-        if self.ledger and counts.n_input > 0:
+        if self.ledger and n_written + counts.n_rejected > 0:
             writes["ledger"] = messages.groupBy("topic", "partition").agg(
                 F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
                 F.count_distinct("offset").alias("n_messages"))
@@ -155,7 +164,11 @@ def read_output(spark: SparkSession, out_dir: str, name: str, schema: T.StructTy
     """
     reader = spark.read.schema(schema) if schema is not None else spark.read
     try:
-        return reader.parquet(f"{out_dir}/{name}")
+        found = reader.parquet(f"{out_dir}/{name}").schema
+        # Spark guesses the types of columns that stand in folder names.
+        kinds = {"batch_id": T.LongType(), "stream_id": T.StringType()}
+        typed = T.StructType([T.StructField(f.name, kinds.get(f.name, f.dataType)) for f in found])
+        return spark.read.schema(typed).parquet(f"{out_dir}/{name}")
     except AnalysisException as e:
         schema = schema or _OUTPUTS.get(name)
         if schema is None or e.getCondition() != "PATH_NOT_FOUND":

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tidemark.operators.shape import field_list_schema
 from tidemark.sources.topics import after_ends, end_offsets, from_positions
 from tidemark.streaming.ingest import BatchIngest, read_output
-from tidemark.streaming.once import FirstDelivery
+from tidemark.streaming.once import SeenOffsets
+from tidemark.streaming.starts import StoredStarts
 from tidemark.streaming.runner import RunReport, run_until_idle
 
 # Processing-time trigger intervals of the two job families, in seconds.
@@ -96,8 +97,9 @@ def ingest(spark: SparkSession, source: DataFrame, out_dir: str, checkpoint: str
     ``options`` configure the batch writer (strict parsing, ids, side outputs).
     ``wrap`` may wrap the batch function (for instance to observe each batch).
     """
-    handler = BatchIngest(out_dir=out_dir, stream_id=stream_key(checkpoint), **options)
-    fn = FirstDelivery(handler, f"{out_dir}/positions", handler.stream_id) if handler.dedupe else handler
+    fn = BatchIngest(out_dir=out_dir, stream_id=stream_key(checkpoint), **options)
+    if fn.dedupe:
+        fn.seen = SeenOffsets(f"{out_dir}/seen/{fn.stream_id}")
     fn = wrap(fn) if wrap else fn
     return run_batches(spark, source, fn, checkpoint, trigger_seconds, idle_triggers, max_triggers)
 
@@ -107,6 +109,17 @@ def ingest_topic(spark, source, out_dir, checkpoint, **kw) -> RunReport:
     return ingest(spark, source, out_dir, checkpoint, strict=False, with_ids=True, **kw)
 
 
+def ingest_with_offset_store(spark, source, out_dir, checkpoint, store, consumer: str, topic: str, starts, **kw) -> RunReport:
+    """:func:`ingest_topic` that also adds every micro-batch's start positions to the offset store at ``store``.
+
+    ``starts(batch_id)`` gives them: :class:`~tidemark.streaming.starts.LoggedStarts` for a
+    live topic, :class:`~tidemark.streaming.starts.WindowStarts` for an archive. Another run can
+    take over from any stored vector (see :func:`tidemark.streaming.starts.stored_starts`).
+    """
+    return ingest_topic(spark, source, out_dir, checkpoint, wrap=lambda fn: StoredStarts(
+        fn, store, stream_key(checkpoint), consumer, topic, starts), **kw)
+
+
 def load_topic_resumable(spark, source, out_dir, checkpoint, **kw) -> RunReport:
     """Strict load with ids, ledger, metrics and idle stop; a rejected payload fails the run."""
     return ingest(spark, source, out_dir, checkpoint, strict=True, with_ids=True, rejects=False, **kw)

@@ -1,50 +1,113 @@
-"""Let every message of a stream count once, whichever batches its copies arrive in."""
+"""Let every message of a stream count once, whichever batches its copies arrive in.
+
+What a stream has read is kept as ranges of offsets, not message by message. The
+ranges are grouped by blocks of offsets. A batch rewrites those of the blocks it touches
+and refers to the batch that last wrote each other block, so its work follows from its
+own messages and not from how much was read before, gaps in a topic's offsets included.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.schemas import POSITION
-from tidemark.streaming.sinks import replace_batch
+
+BLOCK = 1 << 20  # offsets in one block
+_AT = ["topic", "partition", "block"]
+_STATE = "topic string, partition int, block long, version long, from_offset long, until_offset long"
+_OWN, _EARLIER = 1, 2
+
+
+def overlay(own: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Cut the ranges of both sides where either begins or ends; ``level`` says which sides cover each piece.
+
+    Both have ``topic, partition, block, from_offset, until_offset``, each without overlaps
+    of its own. ``level`` is 1, 2 or 3: own, earlier or both.
+    """
+    def edges(ranges, weight):
+        return ranges.select(*_AT, F.explode(F.array(
+            F.struct(F.col("from_offset").alias("at"), F.lit(weight).alias("step")),
+            F.struct(F.col("until_offset").alias("at"), F.lit(-weight).alias("step")))).alias("e")).select(*_AT, "e.at", "e.step")
+
+    order = Window.partitionBy(*_AT).orderBy("at")
+    steps = edges(own, _OWN).union(edges(earlier, _EARLIER)).groupBy(*_AT, "at").agg(F.sum("step").alias("step")).where("step <> 0")
+    return steps.select(*_AT, F.col("at").alias("from_offset"), F.lead("at").over(order).alias("until_offset"),
+                        F.sum("step").over(order).alias("level")).where("level > 0")
+
+
+def joined(pieces: DataFrame) -> DataFrame:
+    """Ranges with those that follow one another directly made one."""
+    order = Window.partitionBy(*_AT).orderBy("from_offset")
+    begins = F.coalesce(F.lag("until_offset").over(order) < F.col("from_offset"), F.lit(True))
+    return (pieces.withColumn("begins", begins).withColumn("range", F.count_if("begins").over(order)).groupBy(*_AT, "range")
+            .agg(F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset")).drop("range"))
 
 
 @dataclass
-class FirstDelivery:
-    """Wraps a batch function ``fn`` so that it never sees a message an earlier batch held.
+class SeenOffsets:
+    """The offsets that one stream has read, kept under ``path`` with one small table per batch.
 
-    The positions of each batch are kept in a table at ``path``. A batch reads
-    only the files whose offsets overlap its own, so a live topic, whose offsets
-    always move on, reads next to nothing. A replayed batch is compared with the
-    batches before it, not with itself. Copies within one batch are left to ``fn``.
+    A replayed batch is compared with the batches before it, not with itself. A
+    stream that begins to keep them later knows what it has read since then.
     """
 
-    fn: object
     path: str
-    stream_id: str
 
-    def _earlier(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        schema = "topic string, partition int, offset long, stream_id string, batch_id long"
+    def _read(self, spark: SparkSession, *batch_ids: int) -> DataFrame:
         try:
-            taken = spark.read.schema(schema).parquet(self.path)
-        except AnalysisException as e:  # the first batch
+            return spark.read.schema(_STATE).parquet(*[f"{self.path}/{b}" for b in batch_ids])
+        except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None
-        return taken.where((F.col("stream_id") == self.stream_id) & (F.col("batch_id") < batch_id))
+            return spark.createDataFrame([], _STATE)
+
+    @contextmanager
+    def copies(self, messages: DataFrame, batch_id: int) -> Iterator[DataFrame | None]:
+        """The positions among this batch's ``messages`` that earlier batches held, None if there are none.
+
+        Notes all of them as read. The result can be used until the context ends.
+        """
+        spark = messages.sparkSession
+        block = F.floor(F.col("offset") / BLOCK).alias("block")
+        own = messages.select("topic", "partition", block, F.col("offset").alias("from_offset"), (F.col("offset") + 1).alias("until_offset")).distinct()
+        before, touched = self._read(spark, batch_id - 1), own.select(*_AT).distinct()
+        held = before.join(touched, _AT, "left_semi")
+        known = held.where("from_offset is not null")
+        older = [r[0] for r in held.where("from_offset is null").select("version").distinct().collect()]
+        if older:
+            known = known.union(self._read(spark, *older).where("from_offset is not null").join(
+                held.where("from_offset is null").select(*_AT, "version"), [*_AT, "version"], "left_semi"))
+        pieces = overlay(own, known.select(*_AT, "from_offset", "until_offset")).persist()
+        try:
+            rest = before.join(touched, _AT, "left_anti").select(*_AT, "version").distinct()
+            now = joined(pieces).select(*_AT, F.lit(batch_id).cast("long").alias("version"), "from_offset", "until_offset")
+            nowhere = F.lit(None).cast("long")
+            now.union(rest.select("*", nowhere, nowhere)).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/{batch_id}")
+            again = pieces.where(F.col("level") == _OWN + _EARLIER)
+            yield None if again.isEmpty() else again.select(
+                "topic", "partition", F.explode(F.sequence("from_offset", F.col("until_offset") - 1)).alias("offset"))
+        finally:
+            pieces.unpersist()
+
+
+@dataclass
+class FirstDelivery:
+    """Wraps a batch function ``fn`` so that it never sees a message an earlier batch held; copies within a batch are left to it."""
+
+    fn: object
+    path: str
+    stream_id: str
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()  # the source is read once, however often the batch is used
         try:
-            fresh, earlier = batch, self._earlier(batch.sparkSession, batch_id)
-            low, high = batch.agg(F.min("offset"), F.max("offset")).first() if earlier is not None else (None, None)
-            if low is not None:
-                taken = earlier.where(F.col("offset").between(low, high)).select(*POSITION)
-                fresh = batch.join(taken, list(POSITION), "left_anti")
-            replace_batch(fresh.select(*POSITION).distinct(), self.path, self.stream_id, batch_id)
-            self.fn(fresh, batch_id)
+            with SeenOffsets(f"{self.path}/{self.stream_id}").copies(batch, batch_id) as copies:
+                self.fn(batch if copies is None else batch.join(copies, list(POSITION), "left_anti"), batch_id)
         finally:
             batch.unpersist()

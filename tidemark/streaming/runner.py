@@ -27,31 +27,28 @@ class RunReport:
     stopped_idle: bool = False
 
 
-def _watch(query: StreamingQuery, idle_triggers: int, max_triggers: int | None,
-           timeout_seconds: float | None, poll_seconds: float) -> RunReport:
-    report = RunReport()
-    seen: set = set()
-    streak = 0
-    deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
-    while query.isActive:
-        for p in query.recentProgress:
+class Watch:
+    """Follows a query's progress reports and says when to stop it."""
+
+    def __init__(self, idle_triggers: int, max_triggers: int | None = None):
+        self.idle_triggers, self.max_triggers = idle_triggers, max_triggers
+        self.report, self.seen, self.idle = RunReport(), set(), 0
+
+    def done(self, progress: list) -> bool:
+        """Take in the reports that are new among ``progress``; true once the run is over."""
+        for p in progress:
             stamp = (p["batchId"], p["timestamp"])
-            if stamp in seen:
+            if stamp in self.seen:
                 continue
-            seen.add(stamp)
-            report.triggers += 1
-            report.input_rows.append(p["numInputRows"])
-            report.batch_ids.append(p["batchId"])
-            streak = streak + 1 if p["numInputRows"] == 0 else 0
-            if streak >= idle_triggers:
-                report.stopped_idle = True
-                return report
-            if max_triggers is not None and report.triggers >= max_triggers:
-                return report
-        if deadline is not None and time.monotonic() > deadline:
-            return report
-        time.sleep(poll_seconds)
-    return report
+            self.seen.add(stamp)
+            self.report.triggers += 1
+            self.report.input_rows.append(p["numInputRows"])
+            self.report.batch_ids.append(p["batchId"])
+            self.idle = 0 if p["numInputRows"] else self.idle + 1
+            self.report.stopped_idle = self.idle >= self.idle_triggers
+            if self.report.stopped_idle or self.report.triggers == self.max_triggers:
+                return True
+        return False
 
 
 def run_until_idle(spark: SparkSession, start, idle_triggers: int = 2, timeout_seconds: float | None = None,
@@ -64,15 +61,17 @@ def run_until_idle(spark: SparkSession, start, idle_triggers: int = 2, timeout_s
     the query are raised here.
     """
     spark.conf.set("spark.sql.streaming.noDataProgressEventInterval", "0")
+    watch, deadline = Watch(idle_triggers, max_triggers), time.monotonic() + (timeout_seconds or float("inf"))
     query: StreamingQuery = start()
     try:
-        report = _watch(query, idle_triggers, max_triggers, timeout_seconds, poll_seconds)
+        while query.isActive and not watch.done(query.recentProgress) and time.monotonic() <= deadline:
+            time.sleep(poll_seconds)
     finally:
         query.stop()
     error = query.exception()
     if error is not None:
         raise StreamFailed(_cause(str(error))) from error
-    return report
+    return watch.report
 
 
 class StreamFailed(RuntimeError):
