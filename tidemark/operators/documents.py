@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.xml import with_groups
+from tidemark.functions.typed import judged_fields
+from tidemark.functions.xml import with_groups, with_record
+from tidemark.sources.record_files import scan_records
 
 ORDER = (T.StructType().add("o_orderkey", T.LongType()).add("o_custkey", T.LongType())
          .add("o_orderdate", T.DateType()).add("o_orderpriority", T.StringType()))
@@ -32,3 +34,25 @@ def load_order_documents(spark: SparkSession, documents: DataFrame, out_dir: str
         *ORDER.fieldNames(), "line.*")
     lines.write.parquet(f"{out_dir}/lines")
     return spark.read.schema(lines.schema).parquet(f"{out_dir}/lines")
+
+
+def load_record_files(spark: SparkSession, directory: str, out_dir: str, root: str, parent: str, schema: T.StructType) -> DataFrame:
+    """Load files that hold many ``root`` records each, one row per record, whatever the file around it is like.
+
+    Each record is judged as a document of its own; its fields take the types of ``schema``.
+    Accepted ones go to ``<out_dir>/records`` with ``path`` and ``position`` (bytes before the record in
+    its file), the others to ``<out_dir>/rejects`` with their text and a reason. ``out_dir`` must
+    not exist yet. Returns the accepted records.
+    """
+    fields = {f.name: f.dataType for f in schema}
+    read = with_record(scan_records(spark, directory, f"{out_dir}/pieces", root, parent), root=root, fields=tuple(fields))
+    found = {name: c.alias(name) for name, c in judged_fields(F.col("record"), fields).items()}
+    text = F.when(~found["accepted"], F.col("value")).alias("_text")
+    # Written first, so that each record is parsed once.
+    read.select("path", "position", text, found.pop("accepted").alias("_accepted"), found.pop("reason").alias("_reason"),
+                *found.values()).write.parquet(f"{out_dir}/parsed")
+    parsed = spark.read.parquet(f"{out_dir}/parsed")
+    parsed.where("not _accepted").select("path", "position", F.col("_text").alias("value"), F.col("_reason").alias("reason")).write.parquet(
+        f"{out_dir}/rejects")
+    parsed.where("_accepted").select("path", "position", *fields).write.parquet(f"{out_dir}/records")
+    return spark.read.parquet(f"{out_dir}/records")

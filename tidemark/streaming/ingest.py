@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.ids import insert_id
 from tidemark.functions.times import utc_date
+from tidemark.functions.typed import judged_fields
 from tidemark.functions.xml import with_record
 from tidemark.operators.shape import conform
 from tidemark.schemas import LEDGER, METRICS, POSITION, REJECTS
@@ -50,7 +51,8 @@ class BatchIngest:
     ``dedupe``       one row per message position (archive copies count once).
     ``keep_topic``   also write the topic, for tables fed by several topics.
     ``schema``       the declared output table; accepted rows are conformed to
-                     its columns, order and types (overrides ``columns``). A
+                     its columns, order and types (overrides ``columns``), and a message
+                     with a value that doesn't fit its field's type is rejected. A
                      declared ``ingest_date`` is the UTC date of the message time,
                      which a replay does not change, and partitions the table.
     ``seen``         what the stream has read before: copies of it count as input but
@@ -90,8 +92,9 @@ class BatchIngest:
         dates = [utc_date(F.col("timestamp")).alias(c) for c in self.dates]
         parsed = with_record(batch.select(*POSITION, "value", *dates), out="record",
                              root=self.root, fields=self.fields)
-        slim = parsed.select(*POSITION, "value", *self.dates, "record.accepted", "record.reason",
-                             *[F.col(f"record.{f}").alias(f) for f in self.fields])
+        kinds = {f.name: f.dataType for f in self.schema or []}
+        found = judged_fields(F.col("record"), {f: kinds.get(f, T.StringType()) for f in self.fields})
+        slim = parsed.select(*POSITION, "value", *self.dates, *[c.alias(name) for name, c in found.items()])
         # One row per position, with the number of archived copies delivered.
         if self.dedupe:
             firsts = [F.first(c).alias(c) for c in slim.columns if c not in POSITION]
