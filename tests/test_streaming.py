@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.schemas import ENVELOPE
 from tidemark.sources.topics import stream_archive
 from tidemark.streaming import jobs
-from tidemark.streaming.ingest import read_output
+from tidemark.streaming.ingest import BatchIngest, read_output, read_whole_batches
 from tidemark.streaming.runner import Watch
 
 T0 = dt.datetime(2026, 3, 1)
@@ -233,3 +233,24 @@ def test_session_gap_boundary_and_hot_key(spark):
     got = sorted((r.key, r.n_messages) for r in
                  windows.session_rollup(windows.session_fragments(df, chunk="1 minute")).collect())
     assert got == [("e", 2), ("hot", 600), ("o", 1), ("o", 1)]
+
+
+@pytest.mark.parametrize("failing", ["accepted", "rejects", "ledger", "metrics"])
+def test_readers_see_whole_batches_only(spark, scratch, failing):
+    class Fails(BatchIngest):
+        def save(self, name, df, batch_id, **declared):
+            if batch_id == 1 and name == failing:
+                raise RuntimeError("made-up crash for the test")
+            return super().save(name, df, batch_id, **declared)
+
+    def seen():
+        return {name: sorted(r["batch_id"] for r in read_whole_batches(spark, f"{scratch}/out", name).collect())
+                for name in ("accepted", "rejects", "ledger", "metrics")}
+
+    for b in range(2):
+        _add_batch(spark, f"{scratch}/in", f"b{b}", [_msg(0, 2 * b, GOOD.format(b)), _msg(0, 2 * b + 1, "bad")], b)
+    with pytest.raises(Exception, match="made-up crash"):
+        _ingest(spark, scratch, writer=Fails)
+    assert seen() == dict.fromkeys(("accepted", "rejects", "ledger", "metrics"), [0])
+    _ingest(spark, scratch)
+    assert seen() == dict.fromkeys(("accepted", "rejects", "ledger", "metrics"), [0, 1])

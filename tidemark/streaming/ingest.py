@@ -143,21 +143,20 @@ class BatchIngest:
                 F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
                 F.count_distinct("offset").alias("n_messages"))
         # The outputs are independent reads of the persisted batch: write them side by side.
-        # The metrics row needs only the accepted write's time, so it starts once that is done.
+        # The metrics row comes last: it tells readers that the batch is complete.
         with ThreadPoolExecutor(max_workers=len(writes) + 1) as pool:
             declared = dict(fmt=self.fmt, partition_by=self.dates, **self.options)
-            futures = {name: pool.submit(replace_batch, df, self.path(name), self.stream_id, batch_id,
-                                         **(declared if name == "accepted" else {}))
+            futures = {name: pool.submit(self.save, name, df, batch_id, **(declared if name == "accepted" else {}))
                        for name, df in writes.items()}
-            seconds = futures["accepted"].result() if "accepted" in futures else None
-            if self.metrics:
-                row = spark.createDataFrame(
-                    [(int(batch_id), counts.n_input, counts.n_parsed, n_written, counts.n_rejected, seconds)],
-                    METRICS).drop("batch_id")
-                futures["metrics"] = pool.submit(replace_batch, row.coalesce(1), self.path("metrics"),
-                                                 self.stream_id, batch_id)
-            for f in futures.values():
-                f.result()
+            seconds = {name: f.result() for name, f in futures.items()}
+        if self.metrics:
+            row = spark.createDataFrame([(int(batch_id), counts.n_input, counts.n_parsed, n_written, counts.n_rejected,
+                                          seconds.get("accepted"))], METRICS).drop("batch_id")
+            self.save("metrics", row.coalesce(1), batch_id)
+
+    def save(self, name: str, df: DataFrame, batch_id: int, **declared) -> float:
+        """Write one of the batch's outputs; returns the seconds it took."""
+        return replace_batch(df, self.path(name), self.stream_id, batch_id, **declared)
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
@@ -177,3 +176,17 @@ def read_output(spark: SparkSession, out_dir: str, name: str, schema: T.StructTy
         if schema is None or e.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
+
+
+def read_whole_batches(spark: SparkSession, out_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Like :func:`read_output`, but only batches whose outputs are all written.
+
+    A batch is complete once it has its metrics, which are written last. What a failed
+    attempt left in an output that the batch turned out not to have is never seen.
+    """
+    rows, metrics = read_output(spark, out_dir, name, schema), read_output(spark, out_dir, "metrics")
+    if "stream_id" not in rows.columns or "stream_id" not in metrics.columns:  # no batch is complete yet
+        return rows.limit(0)
+    has = {"accepted": F.col("n_written") > 0, "rejects": F.col("n_rejected") > 0, "metrics": F.lit(True)}
+    complete = metrics.where(has.get(name, F.col("n_written") + F.col("n_rejected") > 0))
+    return rows.join(complete.select("stream_id", "batch_id"), ["stream_id", "batch_id"], "left_semi")

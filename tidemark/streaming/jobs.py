@@ -91,13 +91,14 @@ def drain(source: DataFrame, fn, checkpoint: str):
 
 def ingest(spark: SparkSession, source: DataFrame, out_dir: str, checkpoint: str,
            trigger_seconds: float = LOADING_TRIGGER_SECONDS, idle_triggers: int = IDLE_TRIGGERS,
-           max_triggers: int | None = None, wrap=None, **options) -> RunReport:
+           max_triggers: int | None = None, wrap=None, writer: type[BatchIngest] = BatchIngest, **options) -> RunReport:
     """Run a :class:`~tidemark.streaming.ingest.BatchIngest` over ``source`` until it goes idle.
 
     ``options`` configure the batch writer (strict parsing, ids, side outputs).
-    ``wrap`` may wrap the batch function (for instance to observe each batch).
+    ``wrap`` may wrap the batch function (for instance to observe each batch), and
+    ``writer`` name a class that writes its outputs in another way.
     """
-    fn = BatchIngest(out_dir=out_dir, stream_id=stream_key(checkpoint), **options)
+    fn = writer(out_dir=out_dir, stream_id=stream_key(checkpoint), **options)
     if fn.dedupe:
         fn.seen = SeenOffsets(f"{out_dir}/seen/{fn.stream_id}")
     fn = wrap(fn) if wrap else fn
