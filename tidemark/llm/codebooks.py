@@ -18,7 +18,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import Rewritten, stored
@@ -89,6 +89,13 @@ def _lists(rows: np.ndarray, kind) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.ascontiguousarray(rows, kind).ravel()))
 
 
+def whole_numbers(vectors: np.ndarray, scale: int) -> np.ndarray:
+    """Components times ``scale``, rounded down; so large ones that squares would overflow are cut."""
+    most = min(2.0 ** 30, np.floor(np.sqrt(2.0 ** 58 / max(1, vectors.shape[1])) / 2))
+    with np.errstate(over="ignore"):
+        return np.floor(np.clip(vectors * float(scale), -most, most)).astype(np.int32)
+
+
 class Codebooks:
     """The entries of every part position for vectors of one length."""
 
@@ -112,16 +119,18 @@ class Codebooks:
         return hashlib.sha256(",".join(str(x) for part in self.entries for x in part.ravel().tolist()).encode()).hexdigest()
 
 
-def _assigned(books: Codebooks, moved: list[np.ndarray] | None, listed: int, had: int):
-    """Rows with their parts' entries and bounds, found anew or carried on from the round before."""
+def _assigned(books: Codebooks, moved: list[np.ndarray] | None, listed: int, had: int, scale: int):
+    """Rows with their parts' entries and bounds, found anew from the vectors or carried on from the round before."""
     def assigned(batches):
         for b in batches:
             n = b.num_rows
-            points = _matrix(b.column("point")).astype(np.int64)
-            if moved is not None:
+            if moved is None:
+                small = whole_numbers(_matrix(b.column("vec")), scale)
+            else:
+                small = _matrix(b.column("point"))
                 own, upper, outer = (_matrix(b.column(c)) for c in ("own", "upper", "outer"))
                 near, low = (_matrix(b.column(c)).reshape(n, len(books.cuts), had) for c in ("near", "low"))
-            out = []
+            points, out = small.astype(np.int64), []
             for p, cut in enumerate(books.cuts):
                 if moved is None:
                     out.append((*search(points[:, cut], books.entries[p], listed), np.zeros(n)))
@@ -132,7 +141,7 @@ def _assigned(books: Codebooks, moved: list[np.ndarray] | None, listed: int, had
                                   near[:, p, :listed].astype(np.int64), low[:, p, :listed], rest))
             columns = [np.stack(c, axis=1).reshape(n, -1) for c in zip(*out)]
             kinds = (np.int8, np.float32, np.int8, np.float32, np.float32, np.int8)
-            yield pa.RecordBatch.from_arrays([b.column("row"), b.column("point"), *map(_lists, columns, kinds)],
+            yield pa.RecordBatch.from_arrays([b.column("row"), _lists(small, np.int32), *map(_lists, columns, kinds)],
                                              ["row", "point", "own", "upper", "near", "low", "outer", "looked"])
     return assigned
 
@@ -177,15 +186,16 @@ def _fitting(counts: dict[int, int], listed: int, least: int) -> int:
     return listed
 
 
-def _one_length(rows: DataFrame, length: int, parts: int, entries: int, rounds: int) -> tuple[DataFrame, Codebooks]:
-    first = rows.orderBy(F.isnull("row.id"), "row.id", "point").limit(entries).select("point").collect()
-    books, moved = Codebooks(np.array([r[0] for r in first], np.int64).reshape(len(first), length), parts), None
+def _one_length(rows: DataFrame, length: int, parts: int, entries: int, rounds: int, scale: int) -> tuple[DataFrame, Codebooks]:
+    first = rows.orderBy(F.isnull("row.id"), "row.id", "vec").limit(entries).select("vec").collect()
+    points = whole_numbers(np.array([r[0] for r in first], float).reshape(len(first), length), scale)
+    books, moved = Codebooks(points.astype(np.int64), parts), None
     listed = had = min(len(first) - 1, max(1, entries // 4))
     kind = rows.schema["row"].dataType.simpleString()
     schema = f"row {kind}, point array<int>, {_STATE}"
     state = Rewritten(rows.sparkSession, "vector-bounds")
     for _ in range(rounds):
-        rows = state.write(rows.mapInArrow(_assigned(books, moved, listed, had), schema))
+        rows = state.write(rows.mapInArrow(_assigned(books, moved, listed, had, scale), schema))
         sums = rows.select("point", "own", "looked").mapInArrow(_totals(books), "part int, entry int, place int, total long")
         totals = {tuple(r[:3]): int(r[3]) for r in sums.groupBy("part", "entry", "place").agg(
             F.sum(F.col("total").cast("decimal(38,0)"))).collect()}
@@ -193,17 +203,12 @@ def _one_length(rows: DataFrame, length: int, parts: int, entries: int, rounds:
         if moved is not None:  # the first round compares everything
             listed = _fitting({z: n for (p, z, _), n in totals.items() if p == -1}, listed, entries // 8)
         books, moved = books.updated(totals)
-    last = rows.mapInArrow(_assigned(books, moved, listed, had), schema)
+    last = rows.mapInArrow(_assigned(books, moved, listed, had, scale), schema)
     result = stored(last.mapInArrow(_coded(books), f"row {kind}, code string, error long"), "vector-codes")
     state.remove()
     return result, books
 
 
-def whole_numbers(vector: Column, scale: int, most: Column) -> Column:
-    """Components times ``scale``, rounded down, as integers of at most ``most`` either way."""
-    return F.transform(vector, lambda x: F.floor(F.greatest(F.least(x * scale, most), -most)).cast("int"))
-
-
 def vector_codes(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", carried: tuple = (), parts: int = 8,
                  entries: int = 16, rounds: int = 6, scale: int = 4096) -> tuple[DataFrame, dict[int, Codebooks]]:
     """Codes for all usable vectors, and the codebooks by vector length.
@@ -222,13 +227,12 @@ def vector_codes(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str
     to the largest that does.
     """
     vec = F.col(vector_col).cast("array<double>")
-    usable = F.forall("vec", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    most = F.floor(F.least(F.sqrt(F.lit(2.0 ** 58) / F.greatest(F.size("vec"), F.lit(1))) / 2, F.lit(2.0 ** 30))).cast("double")
-    rows = (embeddings.select(F.struct(F.col(id_col).alias("id"), *carried).alias("row"), vec.alias("vec")).where(usable)
-            .select("row", whole_numbers(F.col("vec"), scale, most).alias("point")))
+    rows = embeddings.select(F.struct(F.col(id_col).alias("id"), *carried).alias("row"), vec.alias("vec"))
+    for x in ("inf", "-inf", "nan"):  # what is missing may be any of these, so nulls don't pass either
+        rows = rows.where(~F.array_contains("vec", float(x)))
     done, books = None, {}
-    for r in rows.groupBy(F.size("point").alias("length")).count().orderBy("length").collect():
-        coded, books[r["length"]] = _one_length(rows.where(F.size("point") == r["length"]), r["length"], parts, entries, rounds)
+    for r in rows.groupBy(F.size("vec").alias("length")).count().orderBy("length").collect():
+        coded, books[r["length"]] = _one_length(rows.where(F.size("vec") == r["length"]), r["length"], parts, entries, rounds, scale)
         coded = coded.withColumn("length", F.lit(r["length"]))
         done = coded if done is None else done.union(coded)
     if done is None:
