@@ -34,8 +34,8 @@ def test_given_documents(spark, sf001):
     assert sorted((tuple(r) for r in repeated_passages(spark, sf001).collect()), key=str) == expected(rows)
 
 
-@pytest.mark.parametrize("crowd", [3, 4096])
-def test_odd_documents(spark, crowd):
+@pytest.mark.parametrize("crowd, bucket_bytes", [(3, 64 << 20), (4096, 64 << 20), (3, 0), (4096, 500)])
+def test_odd_documents(spark, crowd, bucket_bytes):
     rng = random.Random(4)
     noise = lambda n: "".join(rng.choice("abcdefgh é") for _ in range(n))
     passage, other = noise(150), noise(101)
@@ -43,7 +43,7 @@ def test_odd_documents(spark, crowd):
     rows += [(50, None), (51, ""), (52, "x" * 5000), (53, "x" * 99), (54, "x" * 100), (55, "abc " * 400), (56, other), (57, other[1:] + "z"),
              (58, passage[:99]), (59, passage[20:120]), (60, rows[3][1] + rows[4][1]), (None, other + passage), (61, "ab" * 700_000)]
     docs = spark.createDataFrame([(*r, 1, 2) for r in rows], "doc_id long, text string, doc int, mark int").repartition(3)
-    assert result(without_repeats(docs, crowd=crowd)) == expected(rows)
+    assert result(without_repeats(docs, crowd=crowd, bucket_bytes=bucket_bytes)) == expected(rows)
 
 
 def test_repeated_rows_and_empty_table(spark):

@@ -5,6 +5,7 @@ with the least hash. Neighbouring stretches mostly share an anchor, so a text
 falls into runs, and equal stretches always meet under one anchor:
 
 1. Runs are grouped by anchor and hash. All but the earliest of equal runs repeat.
+   Whole copies end here, so the index below never holds them.
 2. Where an anchor has several different runs, their text is fetched, and each
    group of anchors gets an index: the Burrows-Wheeler transform's runs, with the
    suffix positions and match lengths at their heads. Streaming through the text
@@ -122,6 +123,23 @@ def _file_runs(buckets: int):
     return file
 
 
+def _each_run(batches):
+    for b in batches:
+        runs = np.frombuffer(b"".join(b["runs"]), _RUN)
+        yield pd.DataFrame({c: runs[c] for c in _RUN.names})
+
+
+def _spread(runs: DataFrame, crowd: int) -> DataFrame:
+    """What :func:`_classify` finds, by aggregations that combine before the shuffle, for anchors with very many runs."""
+    each = runs.mapInPandas(_each_run, "anchor long, run long, doc long, mark long, start long, size int")
+    place = F.struct("doc", "mark", "start")
+    first = each.groupBy("anchor", "run").agg(F.min(place).alias("first"), F.min("size").alias("size"), F.count("*").alias("n"))
+    repeats = (each.join(first.where("n > 1").select("anchor", "run", "first"), ["anchor", "run"]).where(place > F.col("first"))
+               .select("doc", "mark", "start", "size", F.lit(None).cast("long").alias("anchor"), F.lit(False).alias("crowded")))
+    kinds = first.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    return repeats.union(first.join(kinds, "anchor").select("first.*", "size", "anchor", F.col("kinds") > crowd))
+
+
 def _known_repeats(batches):
     for b in batches:
         runs = np.frombuffer(b"".join(b["runs"]), _RUN)
@@ -156,9 +174,11 @@ def _fetch(batches):
 def repeated_stretches(texts: list[bytes], length: int = LENGTH) -> np.ndarray:
     """Positions, in the texts laid end to end, whose next ``length`` bytes also occur earlier.
 
-    Builds the suffix order by doubling, keeps of it the heads of the
-    Burrows-Wheeler transform's runs, and streams match lengths from those:
-    inside a run, a position's match is the previous position's, one byte shorter.
+    Builds the suffix order by doubling and keeps of it the heads of the
+    Burrows-Wheeler transform's runs, each with the suffix before it and their match
+    length. Streaming through the text from these samples gives every position's
+    neighbour in that order (the previous position's, one byte on) and match length
+    (one byte less). Following neighbours that match far enough joins equal stretches.
     """
     text, size = np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts])
     n, begin = len(text), np.repeat(np.cumsum(size) - size, size)
@@ -185,17 +205,20 @@ def repeated_stretches(texts: list[bytes], length: int = LENGTH) -> np.ndarray:
     for _ in range(6):
         a, b = np.minimum(here + match, n - 1), np.minimum(there + match, n - 1)
         match += (match < room) & (text[a] == text[b])
-    sampled = np.full(n, -1)
-    sampled[order[0]] = order[0]
-    sampled[here] = here
+    sampled, before_it = np.full(n, -1), np.zeros(n, np.int64)
+    sampled[order[0]] = before_it[order[0]] = order[0]
+    sampled[here], before_it[here] = here, there
     lengths = np.zeros(n, np.int64)
     lengths[here] = np.minimum(match, room)
+    del order, levels  # from here on, only what was sampled at the heads is used
     sample = np.maximum.accumulate(sampled)
     reach = lengths[sample] - (at - sample)  # every position's match with the suffix before it
-    fresh = np.concatenate([[True], reach[order[1:]] < length])
-    groups = np.flatnonzero(fresh)
-    earliest = np.minimum.reduceat(order, groups)[np.cumsum(fresh) - 1]
-    return np.sort(order[order != earliest])
+    twin = np.where(reach >= length, before_it[sample] + at - sample, at)
+    while np.any((further := twin[twin]) != twin):
+        twin = further
+    earliest = np.zeros(n, np.int64)
+    earliest[twin[::-1]] = at[::-1]  # the last one written is the first in the text
+    return np.flatnonzero(earliest[twin] != at)
 
 
 def _index(rows: pd.DataFrame) -> pd.DataFrame:
@@ -255,7 +278,7 @@ def _marked(rows: DataFrame) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", index_bytes: int = 2 << 20,
-                    crowd: int = 4096) -> DataFrame:
+                    crowd: int = 4096, bucket_bytes: int = 64 << 20) -> DataFrame:
     """Remove every byte that lies in a ``LENGTH``-byte string which also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further ahead in the same
@@ -265,6 +288,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     row per input row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed
     runs) and ``kept``, the remaining bytes. Null texts count as empty. Other
     columns are not read.
+
+    One task compares the runs of a bucket of anchors; where they take more than
+    ``bucket_bytes``, as under a line that most documents share, all tasks do.
     """
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     rows = _marked(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)).alias("doc"),
@@ -272,8 +298,12 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     total = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     runs = stored(rows.select("doc", "mark", "text").mapInPandas(_file_runs(64 + total // (16 << 20)), "bucket int, runs binary"), "runs")
     known = runs.where("bucket = -1").mapInPandas(_known_repeats, _SPANS)
-    judged = stored(runs.where("bucket >= 0").groupBy("bucket").applyInPandas(
-        _classify(crowd), f"{_SPANS}, anchor long, crowded boolean"), "judged-runs")
+    filed = runs.where("bucket >= 0")
+    # One id for every bucket_bytes of runs at most, so the table of large buckets is small beside a task's share of the runs.
+    large = F.broadcast(filed.groupBy("bucket").agg(F.sum(F.octet_length("runs")).alias("n")).where(F.col("n") > bucket_bytes).select("bucket"))
+    judged = stored(filed.join(large, "bucket", "left_anti").groupBy("bucket").applyInPandas(
+        _classify(crowd), f"{_SPANS}, anchor long, crowded boolean").union(
+            _spread(filed.join(large, "bucket", "left_semi").select("runs"), crowd)), "judged-runs")
     open_ = judged.where("anchor is not null")
     wanted = open_.groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "size", "anchor", "crowded")).alias("wanted"))
     passages = stored(rows.select("doc", "mark", "text").dropDuplicates(["doc", "mark"]).join(wanted, ["doc", "mark"]).mapInPandas(
