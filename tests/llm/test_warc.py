@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tidemark.llm.warc import archive_pages, chunked, page_archive_audit, read_archives, unchunked, write_archives
+from tidemark.llm.warc import archive_pages, chunked, page_archive_audit, read_archives, records_of, unchunked, write_archives
 
 
 def expected(rows):
@@ -45,6 +45,30 @@ def test_payloads_come_back_and_damage_is_found(spark, scratch):
     assert [(r["record_id"], r["payload"]) for r in read_archives(spark, f"{scratch}/cut").collect()] == [("urn:a", None)]
 
 
+def record(version, name, block, kind="response", length=None):
+    return (f"WARC/{version}\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{name}>\r\nWARC-Target-URI: <http://a/WARC/1.0>\r\n"
+            f"Content-Length: {len(block) if length is None else length}\r\n\r\n").encode() + block + b"\r\n\r\n"
+
+
+def test_archives_from_elsewhere(spark, scratch):
+    """Both versions in one archive, payloads that hold whole records, other record types, and a wrong length."""
+    page = b"HTTP/1.1 200 OK\r\nX-Crawler-Transfer-Encoding: chunked\r\n\r\n"  # kept by crawlers, already decoded
+    inner = record("1.0", "inner", b"text") * 3 + b"WARC/1.1\r\nWARC/1."
+    archive = b"".join([record("1.0", "info", b"software: x\r\n", "warcinfo"), record("1.0", "a", page + b"first"), record("1.1", "b", page + inner),
+                        record("1.0", "cut", page, length=len(page) + 7), record("1.0", "huge", page, length=10 ** 15), record("1.1", "c", page)])
+    for codec in ("none", "gzip"):
+        (spark.createDataFrame([(archive,), (record("1.0", "d", page + b"last"),)], "value binary").coalesce(1)
+         .selectExpr("cast(value as string)").write.option("lineSep", "\n").option("compression", codec).text(f"{scratch}/{codec}"))
+        got = {r["record_id"]: r["payload"] and bytes(r["payload"]) for r in read_archives(spark, f"{scratch}/{codec}").collect()}
+        assert got == {"urn:a": b"first", "urn:b": inner, "urn:cut": None, "urn:huge": None, "urn:c": b"", "urn:d": b"last"}
+
+
+@given(st.lists(st.lists(st.sampled_from([b"WARC/1.", b"0\r\n", b"\r\n\r\n", b"Content-Length: 3", b"x"]), max_size=8).map(b"".join), max_size=6))
+def test_records_end_where_their_length_says(blocks):
+    archive = b"".join(record("1.0", i, block) for i, block in enumerate(blocks))
+    assert [block for _, block in records_of([*archive.split(b"WARC/1."), None])] == blocks
+
+
 def test_empty_table(spark, scratch):
     schema = "record_id string, target_uri string, payload binary, payload_digest string, refers_to string"
     write_archives(spark.createDataFrame([], schema), f"{scratch}/none")

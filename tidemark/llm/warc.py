@@ -7,15 +7,19 @@ them by number, verifies the length and decodes the chunked transfer framing of
 the HTTP response inside. Equal payloads are stored once; the others are revisit
 records that refer to the one stored.
 
-Archives are plain Spark text files split at record starts, so they can live in
-any store and a large archive is read by many tasks. The writer breaks chunks so
-that no payload ever shows the mark of a record start. An archive from elsewhere
-whose payload holds that mark fails the length check and is reported as damaged.
+Archives are plain Spark text files split at the mark of a record start, so they
+can live in any store and many tasks read a large archive. The reader takes
+versions 1.0 and 1.1, also mixed. A record ends where its stated length says, so
+one whose payload holds the mark, as archives from elsewhere may, is put together
+again. Only an uncompressed archive larger than one scan partition can be split
+inside such a record, which is then reported as damaged; compressed ones are never
+split. The writer breaks its chunks so that no payload shows the mark.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import islice
 from urllib.parse import quote
 
 import pandas as pd
@@ -25,7 +29,9 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import stored
 from tidemark.session import new_work_dir
 
+_MARK = b"WARC/1."
 _START = "WARC/1.1\r\n"
+_LONGEST = (1 << 31) - 1  # bytes that one value can hold
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PARSED = ("record_id string, record_type string, target_uri string, payload_digest string, refers_to string, "
@@ -99,33 +105,81 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = 64 << 10, c
      .select(F.col("value").cast("string")).write.option("lineSep", "\r\n").option("compression", "gzip").text(path))
 
 
+def _fields(head: bytes) -> dict[str, str]:
+    lines = (line.split(":", 1) for line in head.decode("utf-8", "replace").split("\r\n") if ":" in line)
+    return {k.strip().lower(): v.strip() for k, v in lines}
+
+
+def records_of(pieces):
+    """Header fields and block of each record, from an archive cut at every record mark.
+
+    ``pieces`` yields what follows each mark, in order, then ``None``. A record takes
+    as many pieces as its length asks for. The block is null where no piece ends
+    there; reading then goes on at the next mark.
+    """
+    held, starts = bytearray(), []  # the pieces not yet used, and where they start
+    fields, begin = None, 0  # of the record at the first start
+    for piece in pieces:
+        if piece is not None:
+            held += _MARK if starts else b""
+            starts.append(len(held))
+            held += piece
+        while starts:
+            if fields is None:
+                begin = held.find(b"\r\n\r\n", starts[0]) + 4
+                if begin < 4 and piece is not None and re.match(rb"[01]\r\n", held[starts[0]:starts[0] + 3]):
+                    break  # the mark stands in a header line
+                fields = _fields(bytes(held[starts[0]:begin])) if begin >= 4 else {}
+            length = fields.get("content-length", "")
+            end = begin + int(length) if length.isdecimal() and len(length) < 11 else _LONGEST
+            known = "warc-record-id" in fields and end - begin < _LONGEST
+            if known and end > len(held) and piece is not None:
+                break
+            # The record is whole if only line ends lie between its end and the next mark, or the end of what is held.
+            after = next((i for i, at in enumerate(starts) if i and at - len(_MARK) >= end), len(starts))
+            gap = held[end:starts[after] - len(_MARK) if after < len(starts) else len(held)]
+            whole = known and end <= len(held) and not gap.strip(b"\r\n")
+            if "warc-record-id" in fields:
+                yield fields, bytes(held[begin:end]) if whole else None
+            used = after if whole else 1
+            cut = starts[used] if used < len(starts) else len(held)
+            del held[:cut]
+            starts, fields = [at - cut for at in starts[used:]], None
+
+
+def _row(fields: dict[str, str], block: bytes | None) -> tuple:
+    name = lambda k: fields[k].strip("<>") if k in fields else None
+    number = lambda k: int(fields[k]) if fields.get(k, "").isdecimal() else None
+    return (name("warc-record-id"), fields.get("warc-type"), name("warc-target-uri"), fields.get("warc-payload-digest"), name("warc-refers-to"),
+            name("warc-segment-origin-id") or name("warc-record-id"), number("warc-segment-number"), number("warc-segment-total-length"), block)
+
+
 def _parse(batches):
-    for b in batches:
-        out = []
-        for raw in b["value"]:
-            head, found, rest = raw.partition(b"\r\n\r\n")
-            fields = {k.strip().lower(): v.strip() for k, v in (line.split(":", 1) for line in head.decode("utf-8", "replace").split("\r\n") if ":" in line)}
-            if not found or "warc-record-id" not in fields:
-                continue  # what precedes the first record
-            n = int(fields.get("content-length", -1))
-            block = rest[:n] if 0 <= n <= len(rest) and rest[n:].strip(b"\r\n") == b"" else None
-            name = {k: fields[k].strip("<>") for k in ("warc-record-id", "warc-refers-to", "warc-segment-origin-id") if k in fields}
-            number, total = fields.get("warc-segment-number"), fields.get("warc-segment-total-length")
-            out.append((name["warc-record-id"], fields.get("warc-type"), fields.get("warc-target-uri"), fields.get("warc-payload-digest"),
-                        name.get("warc-refers-to"), name.get("warc-segment-origin-id", name["warc-record-id"]),
-                        None if number is None else int(number), None if total is None else int(total), block))
-        names = [c.split()[0] for c in _PARSED.split(", ")]
-        yield pd.DataFrame(out, columns=names).astype({"segment": "Int32", "total": "Int64"})
+    """Records of the archives in one partition, whose pieces come file by file and in order."""
+    def pieces():
+        last = None
+        for b in batches:
+            for file, raw in zip(b["file"], b["value"]):
+                if last not in (None, file):
+                    yield None
+                last = file
+                yield raw
+        yield None
+
+    names = [c.split()[0] for c in _PARSED.split(", ")]
+    rows = (_row(*r) for r in records_of(pieces()))
+    while some := list(islice(rows, 200)):
+        yield pd.DataFrame(some, columns=names).astype({"segment": "Int32", "total": "Int64"})
 
 
 def _payloads(batches):
     for b in batches:
         payloads = []
-        for kind, block in zip(b["record_type"], b["block"]):
-            head, _, body = (block or b"").partition(b"\r\n\r\n")
-            chunks = b"transfer-encoding: chunked" in head.lower()
-            payloads.append(None if block is None or kind == "revisit" else unchunked(body) if chunks else body)
-        yield b.drop(columns="block").assign(payload=payloads)
+        for kind, parts in zip(b["record_type"], b["blocks"]):
+            head, _, body = b"".join(() if parts is None else parts).partition(b"\r\n\r\n")
+            chunks = re.search(rb"(?im)^transfer-encoding:[^\r\n]*chunked", head)
+            payloads.append(None if parts is None or kind == "revisit" else unchunked(body) if chunks else body)
+        yield b.drop(columns="blocks").assign(payload=payloads)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -134,9 +188,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Returns ``record_id``, ``record_type``, ``target_uri``, ``payload_digest``
     (as written), ``refers_to`` and ``payload``, which is null for revisits and for
     damaged records: a missing segment, a wrong length or broken framing. Records
-    written more than once with the same identifier come back as often.
+    written more than once with the same identifier come back as often. Records of
+    other types, such as requests, are left out.
     """
-    raw = spark.read.option("lineSep", _START).text(path).select(F.col("value").cast("binary"))
+    raw = spark.read.option("lineSep", _MARK.decode()).text(path).select(
+        F.concat_ws(":", "_metadata.file_path", "_metadata.file_block_start").alias("file"), F.col("value").cast("binary"))
     records = raw.mapInPandas(_parse, _PARSED)
     facts = ["record_id", "record_type", "target_uri", "payload_digest", "refers_to"]
     first = F.col("segment") == 1
@@ -147,11 +203,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                   *(F.min(F.when(first, F.col(c))).alias(c) for c in facts), F.max("total").alias("total"), F.max("segment").alias("last"),
                   F.count("block").alias("found"), F.max(F.when(first, F.col("copies"))).alias("copies"),
                   F.array_sort(F.collect_list(F.struct("segment", "block"))).alias("parts"))
-              .withColumn("block", F.expr("aggregate(parts, X'', (a, p) -> concat(a, p.block))"))
               .where("record_id is not null")
-              .withColumn("block", F.when((F.col("last") == F.col("found")) & (F.octet_length("block") == F.col("total")), F.col("block")))
+              .withColumn("length", F.expr("aggregate(parts, 0L, (n, p) -> n + octet_length(p.block))"))
+              .withColumn("blocks", F.when((F.col("last") == F.col("found")) & (F.col("length") == F.col("total")), F.col("parts.block")))
               .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))))
-    whole = records.where("segment is null").select(*facts, "block").union(joined.select(*facts, "block"))
+    whole = (records.where("segment is null").select(*facts, F.when(F.col("block").isNotNull(), F.array("block")).alias("blocks"))
+             .union(joined.select(*facts, "blocks")).where("record_type in ('response', 'revisit')"))
     return whole.mapInPandas(_payloads, ", ".join(f"{c} string" for c in facts) + ", payload binary")
 
 
