@@ -1,8 +1,15 @@
-"""The command-line report runner."""
+"""The command line: reports and topic jobs."""
 
+import datetime as dt
+import json
 import os
 
+import pytest
+
 from tidemark.__main__ import main, reports
+from tidemark.schemas import ENVELOPE
+from tidemark.streaming import commands, jobs
+from tidemark.streaming.starts import COMMITS
 
 
 def test_lists_reports(capsys):
@@ -21,3 +28,53 @@ def test_runs_a_report(spark, sf001, scratch):
     out = spark.read.parquet(scratch)
     assert out.count() == reports()["partition_offset_ranges"](spark, sf001).count()
     assert os.path.basename(sf001) == "sf0.001"
+
+
+def test_ingests_an_archived_topic(spark, scratch):
+    at = dt.datetime(2026, 3, 1)
+    rows = [("k", f"<exampleXML><property1>{i}</property1></exampleXML>", topic, 0, i, at, 0) for topic in ("a", "b") for i in range(4)]
+    spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.parquet(f"{scratch}/in")
+    for _ in range(2):  # the second run finds nothing new
+        assert main(["stream", "ingest", "--topic", "a", "--archive", f"{scratch}/in", "--out", f"{scratch}/out", "--checkpoint", f"{scratch}/ck",
+                     "--start", "0:1", "--trigger-seconds", "0.5", "--idle-triggers", "1"]) == 0
+    assert sorted(r.insertId for r in jobs.accepted_table(spark, f"{scratch}/out").collect()) == ["0-1", "0-2", "0-3"]
+
+
+class _Report:
+    input_rows = [1]
+
+
+def _options_of(monkeypatch, job, *argv):
+    """The Kafka options and further arguments that a command passes on."""
+    seen = {}
+    monkeypatch.setattr(commands, "kafka_stream", lambda spark, options: options)
+    run = lambda spark, source, *more, **kw: seen.update(source=source, more=more, kw=kw) or _Report
+    monkeypatch.setitem(commands.JOBS, job, (run, ""))
+    monkeypatch.setattr(jobs, "ingest_with_offset_store", run)
+    assert main(["stream", job, "--topic", "t", "--servers", "h:9092", "--out", "o", "--checkpoint", "c", *argv]) == 0
+    return seen
+
+
+def test_counts_as_a_consumer_group(spark, monkeypatch):
+    seen = _options_of(monkeypatch, "count", "--group", "readers")
+    assert seen["source"] == {"kafka.bootstrap.servers": "h:9092", "subscribe": "t", "startingOffsets": "latest", "kafka.group.id": "readers"}
+    assert seen["more"] == ("o", "c") and seen["kw"] == {"idle_triggers": 2}
+
+
+def test_starts_at_the_stored_vector(spark, monkeypatch, scratch):
+    store = f"{scratch}/store"
+    argv = ["--group", "readers", "--store", store, "--start", "earliest"]
+    assert _options_of(monkeypatch, "ingest", *argv)["source"]["startingOffsets"] == "earliest"
+    (spark.createDataFrame([("readers", "t", dt.datetime(2026, 3, d), f"0:{d},1:7", "s", d) for d in (1, 2)],
+                           f"{COMMITS.split(', ', 1)[1]}, stream_id string, batch_id long").write.parquet(store))
+    seen = _options_of(monkeypatch, "ingest", *argv)
+    assert json.loads(seen["source"]["startingOffsets"]) == {"t": {"0": 2, "1": 7}}
+    assert seen["source"]["subscribe"] == "t" and seen["more"][2:5] == (store, "readers", "t")
+    added = _options_of(monkeypatch, "ingest", *argv[:-1], "0:9,2:0")["source"]  # partition 2 is newer than the vector
+    assert json.loads(added["startingOffsets"]) == {"t": {"0": 2, "1": 7, "2": 0}}
+
+
+@pytest.mark.parametrize("argv", [["--archive", "a", "--group", "g"], ["--archive", "a", "--start", "latest"], ["--servers", "h", "--store", "s"]])
+def test_refuses_options_that_do_not_go_together(argv):
+    with pytest.raises(SystemExit):
+        main(["stream", "ingest", "--topic", "t", "--out", "o", "--checkpoint", "c", *argv])

@@ -1,6 +1,7 @@
-"""Run one batch report over a data folder and write its result as Parquet.
+"""Run one batch report over a data folder and write its result as Parquet, or a topic job.
 
     python -m tidemark <report> <data_dir> <out_dir>
+    python -m tidemark stream <job> --help
 
 ``<report>`` names a function of :mod:`tidemark.plans` taking
 ``(spark, data_dir)``, for example ``partition_offset_gaps`` or
@@ -15,6 +16,7 @@ import sys
 
 from tidemark.plans import audit_reports, commit_reports, file_reports, history_reports, record_jobs, topic_reports
 from tidemark.plans import warehouse_reports
+from tidemark.streaming import commands
 
 _MODULES = [topic_reports, commit_reports, warehouse_reports, file_reports, record_jobs, audit_reports,
             history_reports]
@@ -33,6 +35,8 @@ def reports() -> dict:
 
 
 def main(argv: list[str]) -> int:
+    if argv[:1] == ["stream"]:
+        return commands.main(argv[1:])
     known = reports()
     if argv[:1] == ["--list"]:
         print("\n".join(sorted(known)))
