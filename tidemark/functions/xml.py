@@ -158,6 +158,18 @@ def with_groups(df: DataFrame, head: T.StructType, group: str, rows: T.StructTyp
                                  "rows": F.transform(repeated, lambda r: typed(r, rows))}).drop("__document")
 
 
+def with_elements(df: DataFrame, root: str, payload: str = "value") -> DataFrame:
+    """One row per element of every accepted payload: ``path``, ``place`` and ``text``.
+
+    ``path`` joins the local names below the root by ``/`` (the root's own is empty), ``place`` counts the
+    parent's children of that name from 1, and ``text`` is null for an element with children.
+    """
+    kind = "path array<string>, place array<int>, text array<string>"
+    read = F.pandas_udf(xmlrecord.element_reader(root), kind).asNondeterministic()
+    found = df.select(read(F.col(payload)).alias("found"))
+    return found.select(F.inline(F.arrays_zip("found.path", "found.place", "found.text"))).toDF("path", "place", "text")
+
+
 def element(name: str, value: Column) -> Column:
     """``value`` as the text of an XML element, or null when it is null."""
     return F.concat(F.lit(f"<{name}>"), escaped(value), F.lit(f"</{name}>"))

@@ -109,6 +109,34 @@ class _GroupHandler(_RecordHandler):
         super().end(name)
 
 
+class _ElementHandler(_RecordHandler):
+    """Notes every element: its path below the root, which child of that name it is, and its text if it has no children."""
+
+    def __init__(self, root: str):
+        super().__init__(root, ())
+        self.open: list[tuple] = []  # path, place, children by name and text so far
+        self.elements: list[tuple] = []
+
+    def start(self, name, attrs):
+        if not self.open:
+            super().start(name, attrs)
+            self.open.append(("", 1, {}, []))
+            return
+        path, _, children, _ = self.open[-1]
+        local = name.rsplit(_NS_SEP, 1)[-1]
+        children[local] = children.get(local, 0) + 1
+        self.open.append((f"{path}/{local}" if path else local, children[local], {}, []))
+
+    def end(self, name):
+        path, place, children, text = self.open.pop()
+        self.elements.append((path, place, None if children else "".join(text)))
+        if not self.open:
+            super().end(name)
+
+    def chars(self, data):
+        self.open[-1][3].append(data)
+
+
 def _well_formed(payload, handler: _RecordHandler) -> bool:
     """Run ``handler`` over the payload; False when it is not one document by the rules above."""
     if payload is None or payload.startswith(_BOM):
@@ -163,6 +191,23 @@ def group_reader(root: str, fields: tuple[str, ...], group: str, group_fields: t
     return read_batch
 
 
+def element_reader(root: str):
+    """A function from a pandas Series of payloads to the ``path``, ``place`` and ``text`` of all their elements.
+
+    Each is a list with one entry per element, the root (path ``''``) included; null for a rejected payload.
+    """
+    import pandas as pd
+
+    def read_batch(payloads):
+        out = []
+        for p in payloads:
+            handler = _ElementHandler(root)
+            out.append([list(column) for column in zip(*handler.elements)] if _well_formed(p, handler) else [None] * 3)
+        return pd.DataFrame(out, columns=["path", "place", "text"])
+
+    return read_batch
+
+
 def batch_reader(root, fields: tuple[str, ...], namespaces: bool = True):
     """A function from a pandas Series of payloads to a DataFrame of parse results.
 

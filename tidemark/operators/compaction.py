@@ -101,7 +101,7 @@ def compact(spark: SparkSession, path: str, file_bytes: int = 256 << 20, schema:
     files = rows.groupBy("ingest_date", "_file").agg(F.first("_bytes").alias("bytes"))
     before = F.sum("bytes").over(Window.partitionBy("ingest_date").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))
     packed = files.select("_file", F.floor(F.coalesce(before, F.lit(0)) / file_bytes).alias("_bin"))
-    new = f"{int(generation.split('-')[0]) + 1}-{uuid.uuid4().hex[:8]}"
+    new = _next(generation)
     (rows.join(packed, "_file").repartition("ingest_date", "_bin").select(*schema.fieldNames())
      .write.partitionBy("ingest_date").parquet(f"{path}/merged/generation={new}"))
     counts = {r["ingest_date"]: r["count"] for r in files.groupBy("ingest_date").count().collect()}
@@ -109,6 +109,32 @@ def compact(spark: SparkSession, path: str, file_bytes: int = 256 << 20, schema:
     return counts
 
 
+def remove_ids(spark: SparkSession, path: str, ids: DataFrame, schema: T.StructType = WAREHOUSE) -> list:
+    """Remove every row whose ``insert_id`` is in ``ids``, which has that column alone; rows without an id stay.
+
+    New loads are merged first; then only dates that hold such rows are written
+    again. Like a compaction it runs between loads, and readers change over in one step. The rows
+    remain in the old files until the folders that :func:`superseded` names are deleted. Returns the dates rewritten.
+    """
+    compact(spark, path, schema=schema)
+    generation = live_generation(spark, path)
+    dates = _dates(spark, path, generation)
+    rows, _ = _parts(spark, path, generation, schema)
+    touched = sorted(r[0] for r in rows.join(ids, "insert_id", "left_semi").select("ingest_date").distinct().collect())
+    if touched:
+        new = _next(generation)
+        (rows.where(F.col("ingest_date").isin(touched)).join(ids, "insert_id", "left_anti").repartition("ingest_date", "_file")
+         .select(*schema.fieldNames()).write.partitionBy("ingest_date").parquet(f"{path}/merged/generation={new}"))
+        left = {p.getName() for p in _found(spark, f"{path}/merged/generation={new}/ingest_date=*")}
+        _switch(spark, path, new, {d: new if d in touched else g for d, g in dates.items() if d not in touched or f"ingest_date={d}" in left})
+    return touched
+
+
+def _next(generation: str) -> str:
+    """A new name for the generation after ``generation``."""
+    return f"{int(generation.split('-')[0]) + 1}-{uuid.uuid4().hex[:8]}"
+
+
 def _switch(spark: SparkSession, path: str, new: str, dates: dict) -> None:
     """Make generation ``new`` the one that readers follow."""
     rows = spark.createDataFrame(sorted(dates.items()), "ingest_date date, generation string").coalesce(1)
