@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from tidemark.llm.exact_dedup import exact_duplicates, exact_groups, split_buckets
+from tidemark.llm.exact_dedup import bucket_size, exact_duplicates, exact_groups, split_buckets
 
 UPPER = {ord(c): ord(c) + 32 for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 
@@ -50,3 +50,10 @@ def test_large_ids_next_to_missing_ones_stay_exact(spark):
     rows = [(2 ** 60 + 1, "a"), (2 ** 60 + 2, "A"), (None, "a"), (-2 ** 62 - 1, "b"), (None, "c")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
     assert sorted((tuple(r) for r in exact_groups(docs).collect()), key=str) == expected(rows)
+
+
+def test_the_directory_stays_small_for_any_corpus():
+    assert bucket_size(0, 8) == (8, 3) and bucket_size(1000, 8) == (8, 10)
+    for total in (10 ** 12, 10 ** 14, 2 ** 60 - 1):
+        capacity, bits = bucket_size(total, 8 << 20)
+        assert bits <= 20 and capacity << 17 > total

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tidemark.llm.sharding import document_shards, minimax_cuts, shard_by_bytes
+from tidemark.llm.sharding import document_shards, minimax_cuts, range_count, shard_by_bytes
 
 
 def check(rows, got, shards):
@@ -64,3 +64,8 @@ def test_largest_shard_is_the_smallest_possible(sizes, shards):
     cuts = minimax_cuts(Totals(sizes), shards)
     assert cuts[-1] == sum(sizes)
     assert max(b - a for a, b in zip([0, *cuts], cuts)) == best(sizes, shards)
+
+
+def test_ranges_stay_few_for_any_corpus():
+    assert [range_count(n, 20_000) for n in (0, 19_999, 20_000, 10 ** 6)] == [1, 1, 2, 51]
+    assert all(20_000 <= range_count(n, 20_000) <= 20_002 for n in (10 ** 9, 10 ** 10, 10 ** 12))

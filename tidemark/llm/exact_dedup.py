@@ -104,6 +104,16 @@ def _resolve(batches):
     yield pd.DataFrame(closed(current, chain), columns=names)
 
 
+def bucket_size(total: int, least: int) -> tuple[int, int]:
+    """How many bytes a bucket may hold, and the leading key bits by which texts are counted.
+
+    Buckets are read in order and never held whole, so they may grow with the ``total``:
+    there are about 2**16 at most, and no more than 2**20 counts reach the driver.
+    """
+    capacity = max(least, total >> 16)
+    return capacity, (total // capacity).bit_length() + 3
+
+
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  bucket_bytes: int = 8 << 20) -> DataFrame:
     """Group documents whose texts are equal up to the case of A-Z.
@@ -113,16 +123,17 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``keep_id``) and ``text_sha256`` of the normalised text. Null texts count as
     empty. Rows without an id never displace one with an id; a group without any
     id has a null ``keep_id`` and keeps its rows. Rows that repeat an id and its
-    text share one decision. Other columns are not read.
+    text share one decision. Other columns are not read. ``bucket_bytes`` is the
+    least size of a full bucket (see :func:`bucket_size`).
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     members = stored(with_ids(rows, _members, "key long, n_bytes long, text_sha256 string"),
                      "exact-members")
     distinct = members.select("key", "n_bytes").distinct()
     total = distinct.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
-    bits = min(26, (total // bucket_bytes).bit_length() + 3)
+    capacity, bits = bucket_size(total, bucket_bytes)
     load = distinct.groupBy(F.shiftrightunsigned("key", 64 - bits).alias("prefix")).agg(F.sum("n_bytes").alias("size"))
-    directory = split_buckets({r["prefix"]: r["size"] for r in load.toLocalIterator()}, bits, bucket_bytes)
+    directory = split_buckets({r["prefix"]: r["size"] for r in load.toLocalIterator()}, bits, capacity)
     index = stored(rows.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(_entries(directory, bits), _ENTRY)
                    .repartition("bucket").sortWithinPartitions("bucket", "key")
                    .mapInPandas(_resolve, "key long, text_sha256 string, keep_id string, group_size long")

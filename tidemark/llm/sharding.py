@@ -75,6 +75,11 @@ def minimax_cuts(ends, shards: int) -> list[int]:
     return cuts
 
 
+def range_count(rows: int, range_rows: int) -> int:
+    """How many ranges to sort ``rows`` in: one for each ``range_rows``, but never more than about 20,000."""
+    return 1 + rows // max(range_rows, rows // 20_000)
+
+
 def shard_by_bytes(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text",
                    range_rows: int = 20_000) -> DataFrame:
     """Put every document into one of ``shards`` shards of near-equal bytes; equal texts stay together.
@@ -95,7 +100,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", tex
     heavy = F.when(F.col("bytes") * (1000 * shards) >= total, F.col("bytes")).otherwise(0)
     order = [F.desc("heavy"), F.asc("first_id"), F.asc("digest")]
     ranges = stored(members.groupBy("digest").agg(F.sum("size").alias("bytes"), F.min("doc_id").alias("first_id"))
-                    .withColumn("heavy", heavy).repartitionByRange(1 + count // range_rows, *order)
+                    .withColumn("heavy", heavy).repartitionByRange(range_count(count, range_rows), *order)
                     .withColumn("range_id", F.spark_partition_id()), "shard-ranges")
     earlier = Window.orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)
     bases = ranges.groupBy("range_id").agg(F.sum("bytes").alias("sum")).select(
