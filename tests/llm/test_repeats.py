@@ -72,3 +72,18 @@ def test_rows_without_an_id_are_told_apart(spark):
     pair = texts.groupBy(F.hash("text").alias("h")).agg(F.collect_list("text").alias("texts")).where(F.size("texts") > 1).first()["texts"]
     rows = [(None, pair[0]), (None, pair[1]), (1, pair[0])]
     assert result(without_repeats(spark.createDataFrame(rows, "doc_id long, text string"))) == expected(rows)
+
+
+def test_rows_made_at_once_stay_few(spark, monkeypatch):
+    """Steps that make many rows of one hand them on in parts, whatever a batch holds."""
+    import numpy as np
+    import pandas as pd
+    from tidemark.llm import repeats
+    texts = pd.DataFrame({"doc": range(2000), "mark": 0, "start": 0, "text": [b"x" * 169] * 2000})
+    parts = [len(p) for p in repeats._single_stretches([texts])]
+    assert sum(parts) == 2000 * 70 and max(parts) <= 500 * 70
+    runs = np.zeros(1000, repeats._RUN).tobytes()
+    assert [len(p) for p in repeats._known_repeats([pd.DataFrame({"runs": [runs] * 3})])] == [1000] * 3
+    monkeypatch.setattr(repeats, "_SLICE", 1000)
+    filed = list(repeats._file_runs(4)([texts[["doc", "mark", "text"]]]))
+    assert max(sum(map(len, p["runs"])) for p in filed) <= 1200 * repeats._RUN.itemsize

@@ -32,6 +32,7 @@ from tidemark.llm.tables import stored, with_ids
 LENGTH, ANCHOR = 100, 32
 _SPAN = LENGTH - ANCHOR + 1  # anchors in one stretch
 _PIECE = 1 << 16  # working arrays stay in the processor's cache
+_SLICE = 8 << 20  # bytes of text whose runs one task holds at once
 _BASE = 0x9E3779B97F4A7C15 | 1
 _RUN = np.dtype([("anchor", "<i8"), ("run", "<i8"), ("doc", "<i8"), ("mark", "<i8"), ("start", "<i8"), ("size", "<i2")])
 _LAST = (1 << 63) - 1
@@ -96,12 +97,20 @@ def _pieces(rows):
         yield held
 
 
+def _slices(batches):
+    """Batches in corpus order, cut where their texts pass ``_SLICE`` bytes: runs take more room than the text they stand for."""
+    for b in batches:
+        b = b.drop_duplicates(["doc", "mark"]).sort_values(["doc", "mark"])
+        before = b["text"].str.len().cumsum() - b["text"].str.len()
+        for _, part in b.groupby(before // _SLICE):
+            yield part
+
+
 def _file_runs(buckets: int):
     """Runs by bucket of anchors, each distinct run of a batch once; its later copies are known repeats (bucket -1)."""
     def file(batches):
         hashes = _Hashes(2 * _PIECE + 2 * LENGTH)
-        for b in batches:
-            b = b.drop_duplicates(["doc", "mark"]).sort_values(["doc", "mark"])
+        for b in _slices(batches):
             found = []
             for held in _pieces(zip(b["doc"], b["mark"], b["text"])):
                 ends = np.cumsum([len(p) for *_, p in held])
@@ -125,8 +134,9 @@ def _file_runs(buckets: int):
 
 def _each_run(batches):
     for b in batches:
-        runs = np.frombuffer(b"".join(b["runs"]), _RUN)
-        yield pd.DataFrame({c: runs[c] for c in _RUN.names})
+        for runs in b["runs"]:
+            runs = np.frombuffer(runs, _RUN)
+            yield pd.DataFrame({c: runs[c] for c in _RUN.names})
 
 
 def _spread(runs: DataFrame, crowd: int) -> DataFrame:
@@ -142,8 +152,9 @@ def _spread(runs: DataFrame, crowd: int) -> DataFrame:
 
 def _known_repeats(batches):
     for b in batches:
-        runs = np.frombuffer(b"".join(b["runs"]), _RUN)
-        yield pd.DataFrame({c: runs[c] for c in ("doc", "mark", "start", "size")})
+        for runs in b["runs"]:
+            runs = np.frombuffer(runs, _RUN)
+            yield pd.DataFrame({c: runs[c] for c in ("doc", "mark", "start", "size")})
 
 
 def _classify(crowd: int):
@@ -164,13 +175,6 @@ def _classify(crowd: int):
     return classify
 
 
-def _fetch(batches):
-    for b in batches:
-        out = [(r["anchor"], r["crowded"], doc, mark, r["start"], text[r["start"]:r["start"] + r["size"]])
-               for doc, mark, text, wanted in zip(b["doc"], b["mark"], b["text"], b["wanted"]) for r in wanted]
-        yield pd.DataFrame(out, columns=["anchor", "crowded", "doc", "mark", "start", "text"])
-
-
 def repeated_stretches(texts: list[bytes], length: int = LENGTH) -> np.ndarray:
     """Positions, in the texts laid end to end, whose next ``length`` bytes also occur earlier.
 
@@ -245,18 +249,20 @@ def _spans(rows: pd.DataFrame, size: np.ndarray) -> pd.DataFrame:
 
 def _single_stretches(batches):
     for b in batches:
-        out = [(hashlib.blake2b(text[k:k + LENGTH], digest_size=16).digest(), doc, mark, start + k)
-               for doc, mark, start, text in zip(b["doc"], b["mark"], b["start"], b["text"]) for k in range(len(text) - LENGTH + 1)]
-        yield pd.DataFrame(out, columns=["key", "doc", "mark", "start"])
+        for at in range(0, len(b), 500):  # every text becomes up to _SPAN rows
+            part = b.iloc[at:at + 500]
+            out = [(hashlib.blake2b(text[k:k + LENGTH], digest_size=16).digest(), doc, mark, start + k)
+                   for doc, mark, start, text in zip(part["doc"], part["mark"], part["start"], part["text"]) for k in range(len(text) - LENGTH + 1)]
+            yield pd.DataFrame(out, columns=["key", "doc", "mark", "start"])
 
 
 def _cut(batches):
     """Remove the marked spans from each text."""
     for b in batches:
         out = []
-        for doc_id, text, spans in zip(b["doc_id"], b["text"], b["spans"]):
+        for doc_id, text, starts, sizes in zip(b["doc_id"], b["text"], b["starts"], b["sizes"]):
             kept, at, removed, n, reach = [], 0, 0, 0, -1
-            for start, size in sorted((s["start"], s["size"]) for s in (spans if spans is not None else [])):
+            for start, size in sorted(zip(starts.tolist(), sizes.tolist())) if starts is not None else ():
                 if start > reach:  # spans that touch are one
                     n += 1
                 if start > at:
@@ -306,8 +312,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             _spread(filed.join(large, "bucket", "left_semi").select("runs"), crowd)), "judged-runs")
     open_ = judged.where("anchor is not null")
     wanted = open_.groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "size", "anchor", "crowded")).alias("wanted"))
-    passages = stored(rows.select("doc", "mark", "text").dropDuplicates(["doc", "mark"]).join(wanted, ["doc", "mark"]).mapInPandas(
-        _fetch, "anchor long, crowded boolean, doc long, mark long, start long, text binary"), "passages")
+    cut = F.transform("wanted", lambda r: F.struct(r["anchor"].alias("anchor"), r["crowded"].alias("crowded"), r["start"].alias("start"), F.substring(
+        F.col("text"), (r["start"] + 1).cast("int"), r["size"]).alias("text")))
+    passages = stored(rows.select("doc", "mark", "text").dropDuplicates(["doc", "mark"]).join(wanted, ["doc", "mark"]).select(
+        "doc", "mark", F.inline(cut)).select("anchor", "crowded", "doc", "mark", "start", "text"), "passages")
     indexes = 64 + (open_.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0] // index_bytes)
     indexed = (passages.where("not crowded").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(indexes)).alias("part"))
                .applyInPandas(_index, _SPANS))
@@ -317,7 +325,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     later = single.join(first, "key").where(place > F.col("first")).select("doc", "mark", "start", F.lit(LENGTH).alias("size"))
     repeats = known.union(judged.where("anchor is null").select("doc", "mark", "start", "size")).union(indexed).union(later)
     spans = repeats.groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
-    return with_ids(rows.join(spans, ["doc", "mark"], "left").select("doc_id", "text", "spans"), _cut, "n_bytes long, n_removed long, n_spans long, kept binary")
+    return with_ids(rows.join(spans, ["doc", "mark"], "left").select(
+        "doc_id", "text", F.col("spans.start").alias("starts"), F.col("spans.size").alias("sizes")), _cut, "n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeated_passages(spark, data_dir: str) -> DataFrame:
