@@ -78,3 +78,19 @@ def test_streamed_directory_restarts_without_repeats(spark, scratch):
     got = sorted((r.path, r.value) for r in delivered_files(spark, f"{scratch}/out").collect())
     assert got == [("a.xml", "<exampleXML/>"), ("b.xml", "<exampleXML><property1>b</property1></exampleXML>"),
                    ("empty.xml", "")]
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, scratch):
+    """However many small files there are, a load runs and writes one part per core."""
+    from tidemark.streaming import jobs
+    from tidemark.streaming.ingest import read_output
+    cores = spark.sparkContext.defaultParallelism
+    n = 40 * cores
+    rows = spark.range(0, n, 1, n).selectExpr("concat('<exampleXML><property1>', id, '</property1></exampleXML>') as value")
+    rows.write.text(f"{scratch}/tree")
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    jobs.ingest_files(spark, f"{scratch}/tree", f"{scratch}/out", f"{scratch}/checkpoint")
+    accepted = read_output(spark, f"{scratch}/out", "accepted")
+    assert accepted.select("property1").distinct().count() == n
+    assert len(accepted.inputFiles()) <= cores
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
