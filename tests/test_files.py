@@ -94,3 +94,21 @@ def test_many_small_files_are_read_by_few_tasks(spark, scratch):
     assert accepted.select("property1").distinct().count() == n
     assert len(accepted.inputFiles()) <= cores
     assert spark.conf.get("spark.sql.files.openCostInBytes") == before
+
+
+def test_a_task_reads_many_small_files(spark, scratch):
+    import os
+    from tidemark.sources import files
+    root = scratch[len("file:"):] if scratch.startswith("file:") else scratch
+    os.makedirs(f"{root}/many")
+    n = 40 * 4 * spark.sparkContext.defaultParallelism
+    for i in range(n):
+        with open(f"{root}/many/{i}.xml", "w") as fh:
+            fh.write(str(i))
+    found = files.scan_whole_files(spark, f"{scratch}/many")
+    assert sorted(int(r["value"]) for r in found.collect()) == list(range(n))
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    with files.many_small_files(spark):
+        assert int(spark.conf.get(name)) == 4 * spark.sparkContext.defaultParallelism < int(before)
+    assert spark.conf.get(name) == before
