@@ -1,3 +1,4 @@
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -43,3 +44,12 @@ def test_loops_share_features_whatever_the_word():
 def test_updates_leave_useless_features_at_zero():
     weights = learn([(np.array([1, 3]), 1), (np.array([2, 3]), 0)] * 50, 3)
     assert weights[1] > 0 > weights[2] and abs(weights[3]) < weights[1] / 5 and weights[4] == 0
+
+
+def test_learning_needs_little_memory_beside_the_examples():
+    examples = [(np.arange(k, k + 5000, dtype=np.uint32), k % 2) for k in range(300)]  # 6 MB
+    tracemalloc.start()
+    learn(examples, 14)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 << 20

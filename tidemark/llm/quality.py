@@ -59,13 +59,11 @@ def learn(examples: list[tuple[np.ndarray, int]], bits: int, alpha: float = 2.0,
     def weight(at):
         return np.where(np.abs(z[at]) <= l1, 0.0, -(z[at] - np.sign(z[at]) * l1) / ((beta + np.sqrt(n[at])) / alpha + l2))
 
-    ready = []
-    for slots, label in examples:
-        at, counts = np.unique(slots, return_counts=True)
-        ready.append((np.append(at, 1 << bits), np.append(counts / np.sqrt(max(1, len(slots))), 1.0), label))
     for k in range(passes):
-        for i in np.random.default_rng(k).permutation(len(ready)):
-            at, x, label = ready[i]
+        for i in np.random.default_rng(k).permutation(len(examples)):
+            slots, label = examples[i]
+            at, counts = np.unique(slots, return_counts=True)
+            at, x = np.append(at, 1 << bits), np.append(counts / np.sqrt(max(1, len(slots))), 1.0)
             w = weight(at)
             gradient = (1 / (1 + np.exp(-np.clip(w @ x, -30, 30))) - label) * x
             z[at] += gradient - (np.sqrt(n[at] + gradient ** 2) - np.sqrt(n[at])) / alpha * w
@@ -79,10 +77,18 @@ def fit(labelled: DataFrame, bits: int = 20, n: int = 2, rows: int = 8000) -> np
     Rows without a label are left out. With no rows at all every text scores 0.5.
     """
     sample = bounded_sample(labelled.where("label is not null"), rows, F.col("doc_id"))
-    parts = PartHashes()
-    found = sample.select("doc_id", F.col("text").cast("binary"), F.col("label").cast("int")).toLocalIterator()
-    examples = sorted((r[0], r[2], ngram_slots(r[1], parts, bits, n).tobytes()) for r in found)
-    return learn([(np.frombuffer(slots, np.int64), label) for _, label, slots in examples], bits)
+    found = sample.select("doc_id", F.col("label").cast("int"), _slots(F.col("text"), bits, n)).toLocalIterator()
+    examples = sorted(tuple(r) for r in found)
+    return learn([(np.frombuffer(slots, np.uint32), label) for _, label, slots in examples], bits)
+
+
+def _slots(text: Column, bits: int, n: int) -> Column:
+    """Column with the text's :func:`ngram_slots` as bytes, so that the texts themselves stay with the tasks."""
+    def slots(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        parts = PartHashes()
+        for texts in batches:
+            yield pd.Series([ngram_slots(t, parts, bits, n).astype(np.uint32).tobytes() for t in texts], dtype="object")
+    return F.pandas_udf(slots, "binary")(text.cast("binary"))
 
 
 def score_text(text: bytes | None, weights: np.ndarray, parts: PartHashes, n: int) -> float:
