@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from tidemark.llm.packing import pack, packed_pieces, sequences
+from tidemark.llm.packing import WordIds, pack, packed_pieces, sequences
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TOKENIZER = Tokenizer.from_file(FILE)
@@ -70,3 +70,13 @@ def test_letters_from_everywhere(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
     found = {r["doc_id"]: r for r in pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2, length=1 << 20).collect()}
     assert all(np.frombuffer(found[i]["ids"], "<u4").tolist() == ids_of(text) for i, text in rows)
+
+
+def test_texts_share_the_work_for_their_words(monkeypatch):
+    words, asked = WordIds(TOKENIZER), []
+    monkeypatch.setattr(words, "_word", lambda w: asked.append(w) or WordIds._word(words, w))
+    texts = ["Plain words, plain WORDS.", "", "words: Über über! it's \x1c plain"] * 3
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in words.of_texts([t.encode() for t in texts])] == [ids_of(t)[:-1] for t in texts]
+    assert sorted(asked) == sorted(w.encode() for w in ("plain", "words", "über"))
+    assert list(words.of_texts([b"\xff\xfea b"])) == [words[b"\xff\xfea"] + words[b"b"]]
+    assert list(words.of_texts([])) == []

@@ -13,9 +13,13 @@ import os
 import re
 from array import array
 from codecs import charmap_decode
+from collections.abc import Iterator
+from itertools import groupby, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import stored, with_ids
 
 _LONGEST_KEPT, _MOST_KEPT = 48, 400_000
+_AT_ONCE = 1 << 25  # bytes of text whose words are looked up together, about
 _LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # ASCII punctuation but the apostrophe, which may belong to the word before it.
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -78,6 +83,43 @@ class WordIds(dict):
             self[run] = ids
         return ids
 
+    def of_texts(self, texts: list[bytes]) -> Iterator[bytes]:
+        """Token ids of each text. Texts share the work for every run that they have in common."""
+        ends = np.cumsum([len(t) for t in texts])
+        for _, some in groupby(range(len(texts)), lambda i: ends[i] // _AT_ONCE):
+            some = pa.array([texts[i] for i in some], pa.large_binary())
+            words = pc.ascii_split_whitespace(pa.Array.from_buffers(pa.large_string(), len(some), some.buffers()))
+            runs = words.values.dictionary_encode()
+            found = self._of_runs(runs.dictionary)
+            sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+            flat, first = np.frombuffer(b"".join(found), "<u4"), np.cumsum(sizes) - sizes
+            which, edges = runs.indices.to_numpy(), words.offsets.to_numpy()
+            for a, z in zip(edges[:-1], edges[1:]):
+                own = which[a:z]
+                n = sizes[own]
+                at = np.cumsum(n)
+                yield flat[np.repeat(first[own] - at + n, n) + np.arange(at[-1] if len(at) else 0)].tobytes()
+
+    def _of_runs(self, runs: pa.Array) -> list[bytes]:
+        """Token ids of different runs; Latin words, with or without marks behind them, by their small letters."""
+        raw = pa.Array.from_buffers(pa.large_binary(), len(runs), runs.buffers())
+        if not (self.plain and self.parts):
+            return [self[r] if r else b"" for r in raw.to_pylist()]
+        words = pc.ascii_rtrim(runs, characters=_MARKS)
+        simple = pc.match_substring_regex(words, f"^{_LATIN_WORD.pattern}$")
+        small = pc.utf8_lower(words.filter(simple)).dictionary_encode()
+        ids = [self._word(w.encode()) for w in small.dictionary.to_pylist()]
+        simple, found = simple.to_numpy(zero_copy_only=False), np.empty(len(runs), object)
+        found[simple] = np.array([*ids, None], object)[small.indices.to_numpy()]
+        odd = np.flatnonzero(~simple)
+        found[odd] = [self[r] if r else b"" for r in raw.take(pa.array(odd)).to_pylist()]
+        sizes = pc.binary_length(words).to_numpy()
+        marked = np.flatnonzero(simple & (sizes < pc.binary_length(runs).to_numpy()))
+        found = found.tolist()
+        for i, size, run in zip(marked.tolist(), sizes[marked].tolist(), raw.take(pa.array(marked)).to_pylist()):
+            found[i] += self[run[size:]]
+        return found
+
 
 def _tokenised(vocabulary: str, end_id: int):
     """``vocabulary`` is the tokenizer file's content, so executors need no access to the file."""
@@ -86,9 +128,9 @@ def _tokenised(vocabulary: str, end_id: int):
         words, at, part = WordIds(Tokenizer.from_str(vocabulary)), 0, TaskContext.get().partitionId()
         end = np.array([end_id], "<u4").tobytes()
         for b in batches:
+            found = words.of_texts([t or b"" for t in b["text"]])
             for lo in range(0, len(b), 500):
-                texts = b["text"].iloc[lo:lo + 500]
-                ids = [b"".join(map(words.__getitem__, (t or b"").split())) + end for t in texts]
+                ids = [x + end for x in islice(found, 500)]
                 n = np.array([len(x) // 4 for x in ids], np.int64)
                 starts = at + np.cumsum(n) - n
                 at += int(n.sum())
