@@ -254,3 +254,13 @@ def test_readers_see_whole_batches_only(spark, scratch, failing):
     assert seen() == dict.fromkeys(("accepted", "rejects", "ledger", "metrics"), [0])
     _ingest(spark, scratch)
     assert seen() == dict.fromkeys(("accepted", "rejects", "ledger", "metrics"), [0, 1])
+
+
+def test_streams_keep_their_tasks_small(spark, tmp_path):
+    name, found = "spark.sql.adaptive.advisoryPartitionSizeInBytes", []
+    before = spark.conf.get(name)
+    _add_batch(spark, str(tmp_path / "in"), "b0", [_msg(0, 0, GOOD.format("x"))], 0)
+    source = stream_archive(spark, str(tmp_path / "in"))
+    jobs.drain(source, lambda batch, _: found.append(batch.sparkSession.conf.get(name)), str(tmp_path / "drained"))
+    jobs.run_batches(spark, source, lambda batch, _: found.append(batch.sparkSession.conf.get(name)), str(tmp_path / "run"), 0.1)
+    assert found == ["8m", "8m"] and spark.conf.get(name) == before
