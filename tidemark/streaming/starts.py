@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.commits import resume_positions
+from tidemark.session import local_table
 from tidemark.streaming.sinks import replace_batch
 
 COMMITS = "commit_id long, consumer string, topic string, committed_at timestamp, offsets string"
@@ -38,8 +39,8 @@ class StoredStarts:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         vector = ",".join(f"{p}:{o}" for p, o in sorted(self.starts(batch_id).items()))
-        row = batch.sparkSession.createDataFrame(
-            [(self.consumer, self.topic, dt.datetime.now(dt.timezone.utc), vector)], COMMITS.split(", ", 1)[1])
+        row = local_table(batch.sparkSession, [(self.consumer, self.topic, dt.datetime.now(dt.timezone.utc), vector)],
+                          COMMITS.split(", ", 1)[1])
         replace_batch(row.coalesce(1), self.store, self.stream_id, batch_id)
         self.fn(batch, batch_id)
 
