@@ -2,10 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import files as file_ops
-from tidemark.sources.files import scan_whole_files
+from tidemark.sources.files import empty_files, scan_whole_files
 
 
 def _write(root, rel, data: bytes):
@@ -112,3 +113,10 @@ def test_a_task_reads_many_small_files(spark, scratch):
     with files.many_small_files(spark):
         assert int(spark.conf.get(name)) == 4 * spark.sparkContext.defaultParallelism < int(before)
     assert spark.conf.get(name) == before
+
+
+def test_large_listings_are_fetched_as_one_text(spark, tmp_path, monkeypatch):
+    for name, text in (("a +%20é.xml", "x"), ("b +%20é.xml", ""), ("c.xml", "")):
+        (tmp_path / name).write_text(text)
+    monkeypatch.setattr(type(spark.range(1)), "inputFiles", lambda files: pytest.fail("a call for each path"))
+    assert {r["path"] for r in empty_files(spark, str(tmp_path)).collect()} == {"b +%20é.xml", "c.xml"}
